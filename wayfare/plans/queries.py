@@ -26,6 +26,7 @@ from wayfare.session import run_folder
 from wayfare.sources.delimited import export_query, read_delimited, write_delimited
 from wayfare.sources.periods import read_period, write_by_period
 from wayfare.sources.tables import Sources
+from wayfare.streaming import arrivals as streams
 
 
 def _model(spark: SparkSession, folder: str) -> ArrivalModel:
@@ -367,3 +368,50 @@ def read_fact_period(spark: SparkSession, path: str, year: int, month: int) -> D
     """One stored period of a period-partitioned fact, by partition filter."""
     return read_period(spark, path, year, month).drop("period_year", "period_month")
 
+
+
+# --- streaming jobs over the arrivals file as it lands ----------------------------
+
+
+def _stream_paths(spark: SparkSession, name: str) -> streams.StreamPaths:
+    root = run_folder(spark, name)
+    return streams.StreamPaths(f"{root}/out", f"{root}/_checkpoint")
+
+
+def _raw_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.raw_arrival_stream(spark, folder, file_glob="arrivals.parquet")
+
+
+def stream_clean_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean arrivals as they land, appending to the fact exactly once."""
+    paths = _stream_paths(spark, "stream_fact")
+    streams.clean_stream(_raw_stream(spark, folder), paths)
+    return streams.read_stream_output(spark, paths.output, schema=schemas.FACT)
+
+
+def stream_publish_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish documents as arrivals land, exactly once."""
+    paths = _stream_paths(spark, "stream_documents")
+    streams.publish_stream(_raw_stream(spark, folder), Sources.from_folder(spark, folder), paths)
+    return streams.read_stream_output(spark, paths.output, "json", schemas.DOCUMENT)
+
+
+def stream_trend_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running dashboard counts by gender, purpose, weekday and airline."""
+    paths = _stream_paths(spark, "stream_trends")
+    streams.trend_counts_stream(_raw_stream(spark, folder), Sources.from_folder(spark, folder), paths)
+    return streams.read_stream_output(spark, paths.output)
+
+
+def stream_dedupe_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Pass each distinct raw arrival row downstream once."""
+    paths = _stream_paths(spark, "stream_dedupe")
+    streams.dedupe_stream(_raw_stream(spark, folder), paths)
+    return streams.read_stream_output(spark, paths.output)
+
+
+def stream_daily_counts_watermark(spark: SparkSession, folder: str, lateness: str = "7 days") -> DataFrame:
+    """Daily arrival counts, each day final after the lateness allowance."""
+    paths = _stream_paths(spark, "stream_daily")
+    streams.daily_counts_stream(_raw_stream(spark, folder), paths, lateness)
+    return streams.read_stream_output(spark, paths.output)
