@@ -106,37 +106,60 @@ def text_length_violations(columns: list[tuple[str, str, DataFrame, int]]) -> Da
 
 
 def raw_null_profile(raw: DataFrame) -> DataFrame:
-    """Missing-value profile of every raw column in one aggregation.
+    """Missing-value profile of every raw column.
 
     Per column: rows, nulls, NaNs (numbers only), blanks (text that is empty or
     only blanks) and distinct non-null values, NaN counted as one value.
+
+    Counts of missing values come from one single-row aggregate. Distinct
+    values come from unpivoting the table into (column, value) pairs, one
+    stream for numbers and one for text, and counting the groups: the
+    grouping key is always two columns wide, and each task de-duplicates its
+    own pairs before the shuffle.
     """
-    aggs: list[Column] = [_rows().alias("rows")]
     fields = raw.schema.fields
+    numeric = [f.name for f in fields if isinstance(f.dataType, T.NumericType)]
+    text = [f.name for f in fields if not isinstance(f.dataType, T.NumericType)]
+    aggs: list[Column] = [_rows().alias("rows")]
     for i, f in enumerate(fields):
         c = F.col(f.name)
-        numeric = isinstance(f.dataType, T.NumericType)
-        aggs.append(F.sum(F.when(c.isNull(), 1).otherwise(0)).alias(f"n{i}"))
-        aggs.append(F.sum(F.when(F.isnan(c), 1).otherwise(0)).alias(f"x{i}") if numeric else F.lit(0).alias(f"x{i}"))
-        aggs.append(
-            F.lit(0).alias(f"b{i}")
-            if numeric
-            else F.sum(F.when(F.rtrim(c) == "", 1).otherwise(0)).alias(f"b{i}")
-        )
-        aggs.append(F.count_distinct(c).alias(f"d{i}"))
-    wide = raw.agg(*aggs)
+        aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
+        aggs.append(F.count_if(F.isnan(c)).alias(f"x{i}") if f.name in numeric else F.lit(0).alias(f"x{i}"))
+        aggs.append(F.lit(0).alias(f"b{i}") if f.name in numeric else F.count_if(F.rtrim(c) == "").alias(f"b{i}"))
+    missing = raw.agg(*aggs)
     rows = [
         F.struct(
             F.lit(f.name).alias("column_name"),
             F.col("rows").alias("rows"),
-            F.coalesce(F.col(f"n{i}"), F.lit(0)).cast("bigint").alias("nulls"),
-            F.coalesce(F.col(f"x{i}"), F.lit(0)).cast("bigint").alias("nans"),
-            F.coalesce(F.col(f"b{i}"), F.lit(0)).cast("bigint").alias("blanks"),
-            F.col(f"d{i}").cast("bigint").alias("distinct_values"),
+            F.col(f"n{i}").cast("bigint").alias("nulls"),
+            F.col(f"x{i}").cast("bigint").alias("nans"),
+            F.col(f"b{i}").cast("bigint").alias("blanks"),
         )
         for i, f in enumerate(fields)
     ]
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    missing_long = missing.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+    def distinct_counts(cols: list[str]) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])
+        return (
+            raw.select(F.explode(pairs).alias("p"))
+            .where(F.col("p.value").isNotNull())
+            .groupBy("p.column_name", "p.value")
+            .agg(F.lit(1).alias("_one"))
+            .groupBy("column_name")
+            .agg(_rows().alias("distinct_values"))
+        )
+
+    parts = [distinct_counts(c) for c in (numeric, text) if c]
+    distinct = _union(parts)
+    return missing_long.join(distinct, "column_name", "left").select(
+        "column_name",
+        "rows",
+        "nulls",
+        "nans",
+        "blanks",
+        F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
+    )
 
 
 def code_domain_check(raw: DataFrame, known: dict[str, DataFrame]) -> DataFrame:
