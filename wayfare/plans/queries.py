@@ -10,15 +10,17 @@ read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare import schemas
-from wayfare.operators import analytics, quality, records, sketches, trends
+from wayfare.operators import analytics, learning, quality, records, sketches, trends
 from wayfare.operators.cleaning import clean_arrivals as clean_fact
 from wayfare.operators.cleaning import clean_arrivals_with_period, reject_arrivals
 from wayfare.operators.enrich import baseline_rows, fetch_baseline
-from wayfare.operators.star import build_happiness_dim
+from wayfare.operators.star import build_happiness_dim, name_key
 from wayfare.plans import jobs
 from wayfare.plans.model import ArrivalModel
 from wayfare.plans.warehouse import Warehouse
@@ -28,6 +30,8 @@ from wayfare.sources.periods import read_period, write_by_period
 from wayfare.sources.tables import Sources
 from wayfare.streaming import arrivals as streams
 
+log = logging.getLogger(__name__)
+
 
 def _model(spark: SparkSession, folder: str) -> ArrivalModel:
     return ArrivalModel.from_folder(spark, folder)
@@ -415,3 +419,44 @@ def stream_daily_counts_watermark(spark: SparkSession, folder: str, lateness: st
     paths = _stream_paths(spark, "stream_daily")
     streams.daily_counts_stream(_raw_stream(spark, folder), paths, lateness)
     return streams.read_stream_output(spark, paths.output)
+
+
+# --- learning ------------------------------------------------------------------------
+
+
+def predict_stay_duration(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted stay of each held-out labelled arrival; the model is saved."""
+    root = run_folder(spark, "stay_model")
+    fitted = learning.predict_stay_duration(_model(spark, folder).result(), f"{root}/model")
+    log.info("stay model: %s", fitted.metrics)
+    return fitted.rows
+
+
+def classify_visit_purpose(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted purpose of each held-out labelled arrival; the model is saved."""
+    root = run_folder(spark, "purpose_model")
+    fitted = learning.classify_visit_purpose(_model(spark, folder).result(), f"{root}/model")
+    log.info("purpose model: %s", fitted.metrics)
+    return fitted.rows
+
+
+def traveler_segments(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
+    """Segments of arrivals by age and stay; each arrival's segment is stored
+    beside the result table."""
+    root = run_folder(spark, "segments")
+    result = _model(spark, folder).result()
+    segments, points = learning.traveler_segments(result, k)
+    learning.assign_segments(result, points).write.mode("overwrite").parquet(f"{root}/result_segments")
+    return segments
+
+
+def country_score_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
+    """Clusters of scored countries by well-being components, with arrivals."""
+    m = _model(spark, folder)
+    s = m.sources
+    per_code = m.result().groupBy("arrival_country").agg(F.count(F.lit(1)).alias("n"))
+    names = s.country_codes.select(F.col("id").alias("arrival_country"), name_key("country", m.match).alias("_k")).join(
+        s.happiness_report.select("country", name_key("country", m.match).alias("_k")), "_k"
+    )
+    per_country = per_code.join(names, "arrival_country").groupBy("country").agg(F.sum("n").alias("n"))
+    return learning.country_score_clusters(s.happiness_report, per_country, k)

@@ -1,0 +1,60 @@
+"""Decoding SAS7BDAT arrival files into a typed DataFrame, in parallel.
+
+Files are listed with Spark's ``binaryFile`` source and decoded inside tasks
+with pandas' SAS reader, one file per task and a bounded number of rows per
+batch, so no file passes through the driver. Columns are bound to a declared
+schema by name; columns missing from a file come back null. Decode once and
+keep the Parquet copy: every later job reads the columnar table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from wayfare import schemas
+
+
+def _decoder(names: list[str], numeric: set[str], encoding: str, chunksize: int):
+    def decode(batches):
+        import io
+
+        import pandas as pd
+
+        for pdf in batches:
+            for content in pdf["content"]:
+                reader = pd.read_sas(
+                    io.BytesIO(content), format="sas7bdat", encoding=encoding, chunksize=chunksize
+                )
+                for chunk in reader:
+                    out = pd.DataFrame(index=chunk.index)
+                    for name in names:
+                        col = chunk[name] if name in chunk.columns else None
+                        if name in numeric:
+                            out[name] = pd.to_numeric(col, errors="coerce") if col is not None else float("nan")
+                        else:
+                            out[name] = col.astype(object).where(col.notna(), None) if col is not None else None
+                    yield out
+
+    return decode
+
+
+def read_sas(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType = schemas.RAW_ARRIVALS,
+    encoding: str = "latin-1",
+    chunksize: int = 100_000,
+    file_glob: str = "*.sas7bdat",
+) -> DataFrame:
+    """Decode every SAS7BDAT file under ``path``; missing values become null."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", file_glob).load(path)
+    numeric = {f.name for f in schema.fields if isinstance(f.dataType, T.NumericType)}
+    files = files.select("content").repartition(max(1, files.rdd.getNumPartitions()))
+    return files.mapInPandas(_decoder(schema.names, numeric, encoding, chunksize), schema)
+
+
+def convert_sas_to_parquet(spark: SparkSession, path: str, out: str, **options) -> DataFrame:
+    """Decode SAS files once and store them as Parquet; returns the stored table."""
+    read_sas(spark, path, **options).write.mode("overwrite").parquet(out)
+    return spark.read.schema(options.get("schema", schemas.RAW_ARRIVALS)).parquet(out)
