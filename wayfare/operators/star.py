@@ -63,7 +63,7 @@ def build_happiness_dim(codes: DataFrame, scores: DataFrame, match: str = "rtrim
         F.col("happiness_score"),
         F.col("economy"),
     )
-    return c.join(s, "_key", "inner").select(
+    return c.join(broadcast_bounded(s), "_key", "inner").select(
         "id", "country", "region", "happiness_score", "economy"
     )
 

@@ -50,8 +50,7 @@ def read_sas(
     """Decode every SAS7BDAT file under ``path``; missing values become null."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", file_glob).load(path)
     numeric = {f.name for f in schema.fields if isinstance(f.dataType, T.NumericType)}
-    files = files.select("content").repartition(max(1, files.rdd.getNumPartitions()))
-    return files.mapInPandas(_decoder(schema.names, numeric, encoding, chunksize), schema)
+    return files.select("content").mapInPandas(_decoder(schema.names, numeric, encoding, chunksize), schema)
 
 
 def convert_sas_to_parquet(spark: SparkSession, path: str, out: str, **options) -> DataFrame:
