@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayfare.functions import as_number
+from wayfare.session import checkpoint_root
 
 
 def _rows() -> Column:
@@ -103,6 +104,7 @@ def upsert_latest(spark: SparkSession, table_path: str, batch: DataFrame, column
         if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
             raise
         merged_input = incoming
+    checkpoint_root(spark)
     merged = latest_versions(merged_input, columns).checkpoint(eager=True)
     merged.write.mode("overwrite").parquet(table_path)
     return spark.read.parquet(table_path)
