@@ -148,3 +148,24 @@ def test_classifier_beats_majority_share(spark):
     assert fitted.metrics["recall_Student"] > 0.5
     row = fitted.rows.first()
     assert row["predicted"] in ("Business", "Pleasure", "Student") and 0 <= row["confidence"] <= 1
+
+
+def test_daily_counts_drop_records_later_than_the_watermark(spark):
+    d0 = 20545.0  # 2016-04-01
+    first = [raw_row(float(i), d0 + i, d0 + i + 3, 101.0, 30.0, "F", 2.0, 1.0, "A1") for i in range(21)]
+    # day d0 + 2 again, but only after events up to d0 + 20 were seen: too late
+    late = [raw_row(100.0, d0 + 2, d0 + 5, 101.0, 30.0, "F", 2.0, 1.0, "A1")]
+    later = [raw_row(101.0, d0 + 40, d0 + 41, 101.0, 30.0, "F", 2.0, 1.0, "A1")]
+    root = scratch()
+    landing = os.path.join(root, "landing")
+    _land(spark, spark.createDataFrame(first, schemas.RAW_ARRIVALS), landing, 0)
+    _land(spark, spark.createDataFrame(later, schemas.RAW_ARRIVALS), landing, 1)
+    _land(spark, spark.createDataFrame(late, schemas.RAW_ARRIVALS), landing, 2)
+    paths = streams.StreamPaths(os.path.join(root, "daily"), os.path.join(root, "ckpt"))
+    streams.daily_counts_stream(streams.raw_arrival_stream(spark, landing, max_files_per_trigger=1), paths, "7 days")
+    days = {r["day"]: r["n"] for r in streams.read_stream_output(spark, paths.output).collect()}
+    import datetime
+    start = datetime.date(2016, 4, 1)
+    assert days[start + datetime.timedelta(days=2)] == 1
+    assert all(days[start + datetime.timedelta(days=i)] == 1 for i in range(21) if start + datetime.timedelta(days=i) in days)
+    assert start + datetime.timedelta(days=40) not in days  # still open

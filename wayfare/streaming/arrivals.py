@@ -163,7 +163,13 @@ def dedupe_stream(raw: DataFrame, paths: StreamPaths, once: bool = True) -> Stre
 
 
 def daily_count_stream(raw: DataFrame, lateness: str = "7 days") -> DataFrame:
-    """Arrivals per arrival day, each day final once the watermark passes it."""
+    """Arrivals per arrival day, each day final once the watermark passes it.
+
+    The watermark trails the latest arrival day seen by ``lateness``. A day is
+    emitted, once, when the watermark passes its end. Spark drops a row as
+    late when its day ended before the watermark of the previous micro-batch;
+    a row for a still-open day is always counted.
+    """
     fact = clean_arrivals(raw).select(F.col("arrival_date").cast("timestamp").alias("ts"))
     return (
         fact.withWatermark("ts", lateness)
