@@ -8,7 +8,6 @@ from collections import Counter
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import sources
 from wayfare import schemas
@@ -18,7 +17,7 @@ from wayfare.plans import jobs
 from wayfare.plans.model import ArrivalModel
 from wayfare.plans.warehouse import Warehouse
 from wayfare.sources.delimited import load_delimited, read_delimited, write_delimited
-from wayfare.sources.documents import count_bulk_documents, read_documents, write_bulk_lines, write_documents
+from wayfare.sources.documents import count_bulk_documents, read_documents, write_bulk_lines
 from wayfare.sources.periods import read_period, write_by_period
 
 
@@ -163,3 +162,30 @@ def test_monthly_run_rerun_and_backfill(spark):
     assert jobs.finished_periods(spark, root) == {(2016, 4), (2016, 5)}
     docs = read_documents(spark, os.path.join(root, "documents"), extra=jobs.PERIOD_FIELDS)
     assert docs.count() == 5
+
+
+def test_append_and_create_if_absent(spark):
+    wh = Warehouse(spark, os.path.join(scratch(), "wh"))
+    wh.create_tables(["visa_dim"])
+    rows = spark.createDataFrame([(1, "Business")], schemas.VISA_PURPOSES)
+    wh.append("visa_dim", rows)
+    wh.append("visa_dim", rows)
+    assert wh.table("visa_dim").count() == 2
+    wh.replace("visa_dim", rows)
+    assert wh.table("visa_dim").count() == 1
+    wh.create_as("result_copy", rows, mode="ignore")
+    wh.create_as("result_copy", spark.createDataFrame([(2, "Student"), (3, "Pleasure")], schemas.VISA_PURPOSES), mode="ignore")
+    assert wh.table("result_copy").count() == 1
+    wh.create_as("result_copy", spark.createDataFrame([(2, "Student"), (3, "Pleasure")], schemas.VISA_PURPOSES))
+    assert wh.table("result_copy").count() == 2
+
+
+def test_export_named_table_and_query(spark):
+    from wayfare.sources.delimited import export_query, export_table
+    wh = Warehouse(spark, os.path.join(scratch(), "wh"))
+    wh.create_as("result", spark.createDataFrame(TRICKY, schemas.RESULT))
+    out = os.path.join(scratch(), "unload")
+    export_table(spark, wh.name("result"), out)
+    assert sorted(read_delimited(spark, out, schemas.RESULT).collect()) == sorted(wh.table("result").collect())
+    back = export_query(spark, f"SELECT id, country FROM {wh.name('result')} WHERE duration > 0", os.path.join(scratch(), "q"), sep="|")
+    assert sorted(tuple(r) for r in back.collect()) == [(1, "Comma, Land"), (3, "Line\nbreak")]
