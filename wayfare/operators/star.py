@@ -48,6 +48,18 @@ def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def broadcast_all_bounded(frames: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
+    """``broadcast_bounded`` for several small frames, counted in one job."""
+    if not frames:
+        return []
+    tagged = [f.select(F.lit(i).alias("_frame")) for i, f in enumerate(frames)]
+    union = tagged[0]
+    for t in tagged[1:]:
+        union = union.unionByName(t)
+    counts = {r["_frame"]: r["n"] for r in union.groupBy("_frame").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [F.broadcast(f) if counts.get(i, 0) <= max_rows else f for i, f in enumerate(frames)]
+
+
 def build_happiness_dim(codes: DataFrame, scores: DataFrame, match: str = "rtrim") -> DataFrame:
     """Attach each country code to its country's scores by matching names.
 
@@ -101,18 +113,18 @@ class Star:
         with an unknown country, purpose or mode code are absent. With
         ``with_scores`` the country's happiness_score and economy follow.
         """
-        wrap = broadcast_bounded if bounded else (lambda d: d)
-        hd = wrap(
+        dims = [
             self.happiness_dim.select(
                 F.col("id").alias("_hd_id"),
                 "country",
                 "region",
                 "happiness_score",
                 "economy",
-            )
-        )
-        md = wrap(self.mode_dim.select(F.col("id").alias("_md_id"), F.col("mode").alias("_mode_label")))
-        vd = wrap(self.visa_dim.select(F.col("id").alias("_vd_id"), F.col("visa")))
+            ),
+            self.mode_dim.select(F.col("id").alias("_md_id"), F.col("mode").alias("_mode_label")),
+            self.visa_dim.select(F.col("id").alias("_vd_id"), F.col("visa")),
+        ]
+        hd, md, vd = broadcast_all_bounded(dims) if bounded else dims
         f = self.fact
         joined = (
             f.join(hd, f["arrival_country"] == hd["_hd_id"], "inner")
