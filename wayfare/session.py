@@ -52,13 +52,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote (Spark Connect) session has no local context
+        sc = None
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current.rstrip("/")
     root = tempfile.mkdtemp(prefix="wayfare-")
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir().rstrip("/")
+    if sc is not None:
+        sc.setCheckpointDir(root)
+        return sc.getCheckpointDir().rstrip("/")
+    spark.conf.set("spark.checkpoint.dir", root)
+    return root
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
