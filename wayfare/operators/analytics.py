@@ -376,3 +376,53 @@ def rank_countries_by_score(happiness_report: DataFrame) -> DataFrame:
             F.coalesce(F.col("reported_rank") == F.col("computed_rank"), F.lit(False)),
         )
     )
+
+
+def admitted_until(c: str = "dtaddto") -> Column:
+    """The admitted-until date from its MMddyyyy text; null for 'D/S'
+    (duration of status) and for text that is not such a date."""
+    text = F.col(c)
+    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_timestamp(text, F.lit("MMddyyyy")).cast("date"))
+
+
+def overstay_report(scored_with_limit: DataFrame) -> DataFrame:
+    """Per purpose: arrivals with a dated admission limit, and those who left after it.
+
+    Takes labelled arrivals with an ``admitted_until`` column. Arrivals
+    admitted for the duration of their status (no date) are counted apart.
+    """
+    over = F.datediff("departure_date", "admitted_until")
+    dated = F.col("admitted_until").isNotNull()
+    return (
+        scored_with_limit.groupBy("visa")
+        .agg(
+            _rows().alias("arrivals"),
+            F.count_if(~dated).alias("duration_of_status"),
+            F.count_if(dated).alias("dated"),
+            F.count_if(dated & (over > 0)).alias("overstays"),
+            F.avg(F.when(dated & (over > 0), over)).cast("double").alias("avg_overstay_days"),
+            F.max(F.when(dated & (over > 0), over)).alias("max_overstay_days"),
+        )
+        .withColumn(
+            "overstay_share",
+            F.when(F.col("dated") > 0, (F.col("overstays") / F.col("dated")).cast("double")),
+        )
+        .select(
+            "visa", "arrivals", "duration_of_status", "dated", "overstays", "overstay_share",
+            "avg_overstay_days", "max_overstay_days",
+        )
+    )
+
+
+def port_traffic_by_month(raw: DataFrame) -> DataFrame:
+    """Raw arrival records per port of entry and filing month, with the port's
+    share of that month and its rank (1 = busiest, ties share a rank)."""
+    counts = raw.groupBy(
+        F.col("i94yr").cast("int").alias("period_year"),
+        F.col("i94mon").cast("int").alias("period_month"),
+        F.col("i94port").alias("port"),
+    ).agg(_rows().alias("n"))
+    w = Window.partitionBy("period_year", "period_month").orderBy(F.col("n").desc())
+    return counts.withColumn("share", share_of_total("n", "period_year", "period_month")).withColumn(
+        "rank_in_month", F.rank().over(w).cast("int")
+    )

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from wayfare import schemas
 from wayfare.operators import analytics, learning, quality, records, sketches, trends
 from wayfare.operators.cleaning import clean_arrivals as clean_fact
-from wayfare.operators.cleaning import clean_arrivals_with_period, reject_arrivals
+from wayfare.operators.cleaning import clean_arrivals_with_period, keep_clean, reject_arrivals, to_fact_columns
 from wayfare.operators.enrich import baseline_rows, fetch_baseline
-from wayfare.operators.star import build_happiness_dim, name_key
+from wayfare.operators.star import Star, build_happiness_dim, name_key
 from wayfare.plans import jobs
 from wayfare.plans.model import ArrivalModel
 from wayfare.plans.warehouse import Warehouse
@@ -251,6 +251,19 @@ def economy_decile_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.economy_decile_arrivals(star.happiness_dim, star.result(with_scores=True))
 
 
+def overstay_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per purpose, arrivals who departed after their admitted-until date."""
+    s = Sources.from_folder(spark, folder)
+    fact = to_fact_columns(keep_clean(s.arrivals), [analytics.admitted_until().alias("admitted_until")])
+    scored = Star.from_sources(s, fact).result()
+    return analytics.overstay_report(scored)
+
+
+def port_traffic_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw arrival records per port of entry and filing month."""
+    return analytics.port_traffic_by_month(Sources.from_folder(spark, folder).arrivals)
+
+
 def rank_countries_by_score(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.rank_countries_by_score(Sources.from_folder(spark, folder).happiness_report)
 

@@ -505,3 +505,35 @@ SELECT table_name, row_count, row_count > 0 AS passed FROM (
 
 PUBLISHED_DOCUMENT_COUNT_SQL = _BASE + """
 SELECT count(*) AS documents, count(*) >= 1 AS passed FROM documents"""
+
+OVERSTAY_REPORT_SQL = _BASE + f"""
+, limited AS (
+  SELECT v.visa,
+         DATE '1960-01-01' + TRY_CAST(floor(a.depdate) AS INTEGER) AS departure_date,
+         CASE WHEN regexp_full_match(a.dtaddto, '[0-9]{{8}}')
+              THEN CAST(try_strptime(a.dtaddto, '%m%d%Y') AS DATE) END AS admitted_until
+  FROM arrivals a
+  JOIN happiness_dim d ON TRY_CAST(trunc(a.i94res) AS INTEGER) = d.id
+  JOIN visa_purposes v ON TRY_CAST(trunc(a.i94visa) AS INTEGER) = v.id
+  JOIN travel_modes m ON TRY_CAST(trunc(a.i94mode) AS INTEGER) = m.id
+  WHERE {_CLEAN}
+)
+SELECT visa, count(*) AS arrivals,
+       count(*) FILTER (WHERE admitted_until IS NULL) AS duration_of_status,
+       count(*) FILTER (WHERE admitted_until IS NOT NULL) AS dated,
+       count(*) FILTER (WHERE departure_date - admitted_until > 0) AS overstays,
+       CASE WHEN count(admitted_until) > 0
+            THEN count(*) FILTER (WHERE departure_date - admitted_until > 0) / count(admitted_until) END
+         AS overstay_share,
+       avg(CASE WHEN departure_date - admitted_until > 0 THEN departure_date - admitted_until END)
+         AS avg_overstay_days,
+       CAST(max(CASE WHEN departure_date - admitted_until > 0 THEN departure_date - admitted_until END)
+            AS INTEGER) AS max_overstay_days
+FROM limited GROUP BY visa"""
+
+PORT_TRAFFIC_BY_MONTH_SQL = """
+SELECT CAST(i94yr AS INTEGER) AS period_year, CAST(i94mon AS INTEGER) AS period_month,
+       i94port AS port, count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY i94yr, i94mon) AS share,
+       CAST(rank() OVER (PARTITION BY i94yr, i94mon ORDER BY count(*) DESC) AS INTEGER) AS rank_in_month
+FROM arrivals GROUP BY i94yr, i94mon, i94port"""
