@@ -71,13 +71,3 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def set_shuffle_partitions_for(spark: SparkSession, input_bytes: int, target_bytes: int = 128 << 20) -> int:
-    """Size ``spark.sql.shuffle.partitions`` to the input, at ~128 MiB per task.
-
-    Adaptive execution coalesces small partitions at run time, so the value is
-    an upper bound that keeps large shuffles from producing oversized tasks.
-    """
-    parts = max(8, min(20000, input_bytes // target_bytes + 1))
-    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
-    return parts
