@@ -87,3 +87,14 @@ def test_documents_need_no_shuffle_for_star_joins(spark):
     docs = build_documents(star.result(with_scores=True), fetch_baseline(star.happiness_dim))
     plan = docs._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_cleaning_plan_has_no_shuffle_or_python(spark):
+    from tests.conftest import data_dir
+    from wayfare.sources.tables import read_table
+
+    fact = clean_arrivals(read_table(spark, data_dir("sf0.001"), "arrivals"))
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    for step in ("Exchange", "EvalPython", "PythonUDF", "MapInPandas"):
+        assert step not in plan
+    assert "PushedFilters: [IsNotNull(arrdate)" in plan or "IsNotNull(arrdate)" in plan
