@@ -189,3 +189,16 @@ def test_export_named_table_and_query(spark):
     assert sorted(read_delimited(spark, out, schemas.RESULT).collect()) == sorted(wh.table("result").collect())
     back = export_query(spark, f"SELECT id, country FROM {wh.name('result')} WHERE duration > 0", os.path.join(scratch(), "q"), sep="|")
     assert sorted(tuple(r) for r in back.collect()) == [(1, "Comma, Land"), (3, "Line\nbreak")]
+
+
+def test_upsert_rewrites_only_touched_blocks(spark):
+    from tests.builders import raw_row
+    table = os.path.join(scratch(), "current")
+    first = [raw_row(float(i), 20545.0, 20550.0, 101.0, 30.0, "F", 2.0, 1.0, "A1") for i in (1, 2, 1_500_000)]
+    upsert_latest(spark, table, spark.createDataFrame(first, schemas.RAW_ARRIVALS))
+    untouched = sorted(os.listdir(os.path.join(table, "cicid_block=1")))
+    newer = [raw_row(2.0, 20545.0, 20560.0, 101.0, 30.0, "F", 2.0, 1.0, "A1", dtadfile="20160405")]
+    stored = upsert_latest(spark, table, spark.createDataFrame(newer, schemas.RAW_ARRIVALS))
+    assert sorted(os.listdir(os.path.join(table, "cicid_block=1"))) == untouched
+    deps = {r["cicid"]: r["depdate"] for r in stored.collect()}
+    assert deps == {1.0: 20550.0, 2.0: 20560.0, 1_500_000.0: 20550.0}

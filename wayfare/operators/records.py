@@ -89,22 +89,71 @@ def latest_versions(records: DataFrame, columns: list[str] = CURRENT_COLUMNS) ->
     )
 
 
-def upsert_latest(spark: SparkSession, table_path: str, batch: DataFrame, columns: list[str] = CURRENT_COLUMNS) -> DataFrame:
+# Record ids per block of the stored current table: a merge reads and
+# rewrites only the blocks its batch touches.
+ID_BLOCK_SIZE = 1_000_000
+BLOCK_COLUMN = "cicid_block"
+# Above this many touched blocks a merge reads the whole table instead of
+# listing the blocks in its filter.
+MAX_LISTED_BLOCKS = 10_000
+
+
+def _block(c: str = "cicid", size: int = ID_BLOCK_SIZE) -> Column:
+    return F.floor(F.col(c) / F.lit(float(size))).cast("long")
+
+
+def read_current(spark: SparkSession, table_path: str, columns: list[str] = CURRENT_COLUMNS) -> DataFrame:
+    """The stored current-version table, without its block column."""
+    return spark.read.parquet(table_path).select(*columns)
+
+
+def upsert_latest(
+    spark: SparkSession,
+    table_path: str,
+    batch: DataFrame,
+    columns: list[str] = CURRENT_COLUMNS,
+    block_size: int = ID_BLOCK_SIZE,
+) -> DataFrame:
     """Merge a batch of raw records into the stored current-version table.
 
-    The merged table is checkpointed to the session's checkpoint folder before
-    the stored table is replaced, so the overwrite never reads the files it
-    is replacing. Returns the stored table as read back.
+    The table is partitioned by blocks of record ids. Only the blocks the
+    batch touches are read, merged and replaced (dynamic partition
+    overwrite); all others stay as they are. The merged blocks are
+    checkpointed to the session's checkpoint folder first, so the overwrite
+    never reads the files it replaces. Returns the stored table as read back.
     """
-    incoming = batch.select(*columns)
+    incoming = batch.select(*columns).where(F.col("cicid").isNotNull())
+    schema = T.StructType(
+        [f for f in batch.select(*columns).schema.fields] + [T.StructField(BLOCK_COLUMN, T.LongType())]
+    )
     try:
-        current = spark.read.parquet(table_path).select(*columns)
-        merged_input = current.unionByName(incoming)
-    except Exception as e:  # no table stored yet
+        current = spark.read.schema(schema).parquet(table_path)
+    except Exception as e:  # no table stored yet: the batch is the whole input
         if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
             raise
+        current = None
+    if current is None:
         merged_input = incoming
+    else:
+        # One pass over the batch lists the blocks it touches; the stored
+        # table is then read for those blocks only.
+        blocks = [
+            r[0]
+            for r in incoming.select(_block(size=block_size)).distinct().limit(MAX_LISTED_BLOCKS + 1).collect()
+        ]
+        if len(blocks) <= MAX_LISTED_BLOCKS:
+            current = current.where(F.col(BLOCK_COLUMN).isin(blocks))
+        merged_input = current.select(*columns).unionByName(incoming)
     checkpoint_root(spark)
-    merged = latest_versions(merged_input, columns).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    merged = (
+        latest_versions(merged_input, columns)
+        .withColumn(BLOCK_COLUMN, _block(size=block_size))
+        .checkpoint(eager=True)
+    )
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BLOCK_COLUMN)
+        .parquet(table_path)
+    )
+    return read_current(spark, table_path, columns)
