@@ -169,3 +169,20 @@ def test_daily_counts_drop_records_later_than_the_watermark(spark):
     assert days[start + datetime.timedelta(days=2)] == 1
     assert all(days[start + datetime.timedelta(days=i)] == 1 for i in range(21) if start + datetime.timedelta(days=i) in days)
     assert start + datetime.timedelta(days=40) not in days  # still open
+
+
+def test_stream_trend_counts_survive_a_restart(spark):
+    s = Sources.from_folder(spark, data_dir("sf0.001"))
+    root = scratch()
+    landing = os.path.join(root, "landing")
+    paths = streams.StreamPaths(os.path.join(root, "counts"), os.path.join(root, "ckpt"))
+    for i, part in enumerate(s.arrivals.randomSplit([1.0, 1.0], seed=9)):
+        _land(spark, part, landing, i)
+        # a new query per landed file: the totals must continue from the state
+        streams.trend_counts_stream(streams.raw_arrival_stream(spark, landing), s, paths)
+    table = {(r["trend"], r["bucket"]): r["n"] for r in streams.read_stream_output(spark, paths.output).collect()}
+    docs = ArrivalModel(s).documents()
+    want = {("weekday", str(r["day"])): r["count"] for r in docs.groupBy("day").count().collect()}
+    want.update({("airline", r["airline"]): r["count"] for r in docs.groupBy("airline").count().collect()})
+    assert all(table[k] == v for k, v in want.items())
+    assert sum(v for (t, _), v in table.items() if t == "gender") == docs.count()
