@@ -7,8 +7,6 @@ only the columns a query uses.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare import schemas
@@ -31,19 +29,63 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The five inputs of the arrival jobs, read lazily from one folder."""
+    """The five inputs of the arrival jobs.
+
+    Built from DataFrames, or from a folder with ``from_folder``, in which
+    case each table is opened only when a job first uses it.
+    """
 
-    arrivals: DataFrame
-    country_codes: DataFrame
-    happiness_report: DataFrame
-    travel_modes: DataFrame
-    visa_purposes: DataFrame
+    def __init__(
+        self,
+        arrivals: DataFrame | None = None,
+        country_codes: DataFrame | None = None,
+        happiness_report: DataFrame | None = None,
+        travel_modes: DataFrame | None = None,
+        visa_purposes: DataFrame | None = None,
+        *,
+        spark: SparkSession | None = None,
+        folder: str | None = None,
+    ):
+        self._frames = {
+            "arrivals": arrivals,
+            "country_codes": country_codes,
+            "happiness_report": happiness_report,
+            "travel_modes": travel_modes,
+            "visa_purposes": visa_purposes,
+        }
+        self._spark, self._folder = spark, folder
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Sources":
-        return cls(**{name: read_table(spark, folder, name) for name in TABLE_SCHEMAS})
+        return cls(spark=spark, folder=folder)
+
+    def _get(self, name: str) -> DataFrame:
+        if self._frames[name] is None:
+            if self._folder is None:
+                raise ValueError(f"no {name} table given")
+            self._frames[name] = read_table(self._spark, self._folder, name)
+        return self._frames[name]
+
+    @property
+    def arrivals(self) -> DataFrame:
+        return self._get("arrivals")
+
+    @property
+    def country_codes(self) -> DataFrame:
+        return self._get("country_codes")
+
+    @property
+    def happiness_report(self) -> DataFrame:
+        return self._get("happiness_report")
+
+    @property
+    def travel_modes(self) -> DataFrame:
+        return self._get("travel_modes")
+
+    @property
+    def visa_purposes(self) -> DataFrame:
+        return self._get("visa_purposes")
 
     def with_arrivals(self, arrivals: DataFrame) -> "Sources":
         return Sources(
