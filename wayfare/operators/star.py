@@ -48,8 +48,8 @@ def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
-def broadcast_all_bounded(frames: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
-    """``broadcast_bounded`` for several small frames, counted in one job."""
+def count_rows(frames: list[DataFrame]) -> list[int]:
+    """Row counts of several (small) frames, computed in one job."""
     if not frames:
         return []
     tagged = [f.select(F.lit(i).alias("_frame")) for i, f in enumerate(frames)]
@@ -57,10 +57,27 @@ def broadcast_all_bounded(frames: list[DataFrame], max_rows: int = BROADCAST_MAX
     for t in tagged[1:]:
         union = union.unionByName(t)
     counts = {r["_frame"]: r["n"] for r in union.groupBy("_frame").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return [F.broadcast(f) if counts.get(i, 0) <= max_rows else f for i, f in enumerate(frames)]
+    return [counts.get(i, 0) for i in range(len(frames))]
 
 
-def build_happiness_dim(codes: DataFrame, scores: DataFrame, match: str = "rtrim") -> DataFrame:
+def broadcast_all_bounded(
+    frames: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS, bounds: list[int | None] | None = None
+) -> list[DataFrame]:
+    """``broadcast_bounded`` for several small frames.
+
+    ``bounds`` may give a proven upper bound on a frame's rows; frames without
+    one are counted, all in one job.
+    """
+    bounds = list(bounds) if bounds is not None else [None] * len(frames)
+    unknown = [i for i, b in enumerate(bounds) if b is None]
+    for i, n in zip(unknown, count_rows([frames[i] for i in unknown])):
+        bounds[i] = n
+    return [F.broadcast(f) if b <= max_rows else f for f, b in zip(frames, bounds)]
+
+
+def build_happiness_dim(
+    codes: DataFrame, scores: DataFrame, match: str = "rtrim", broadcast_scores: bool | None = None
+) -> DataFrame:
     """Attach each country code to its country's scores by matching names.
 
     ``match`` is ``exact`` (byte for byte), ``rtrim`` (trailing blanks ignored
@@ -75,7 +92,11 @@ def build_happiness_dim(codes: DataFrame, scores: DataFrame, match: str = "rtrim
         F.col("happiness_score"),
         F.col("economy"),
     )
-    return c.join(broadcast_bounded(s), "_key", "inner").select(
+    if broadcast_scores is None:
+        s = broadcast_bounded(s)
+    elif broadcast_scores:
+        s = F.broadcast(s)
+    return c.join(s, "_key", "inner").select(
         "id", "country", "region", "happiness_score", "economy"
     )
 
@@ -96,14 +117,23 @@ class Star:
     happiness_dim: DataFrame
     mode_dim: DataFrame
     visa_dim: DataFrame
+    # Proven upper bounds on the rows of the three dimensions, when known.
+    row_bounds: tuple[int | None, int | None, int | None] = (None, None, None)
 
     @classmethod
     def from_sources(cls, sources: Sources, fact: DataFrame, match: str = "rtrim") -> "Star":
+        """The star of ``fact`` over the lookups, with the four lookups counted
+        in one job. A code matches at most every score row, so the country
+        dimension has at most codes x scores rows."""
+        codes, scores = sources.country_codes, sources.happiness_report
+        modes, visas = sources.travel_modes, sources.visa_purposes
+        n_codes, n_scores, n_modes, n_visas = count_rows([codes, scores, modes, visas])
         return cls(
             fact,
-            build_happiness_dim(sources.country_codes, sources.happiness_report, match),
-            mode_dim(sources.travel_modes),
-            visa_dim(sources.visa_purposes),
+            build_happiness_dim(codes, scores, match, broadcast_scores=n_scores <= BROADCAST_MAX_ROWS),
+            mode_dim(modes),
+            visa_dim(visas),
+            (n_codes * n_scores, n_modes, n_visas),
         )
 
     def result(self, with_scores: bool = False, bounded: bool = True) -> DataFrame:
@@ -124,7 +154,7 @@ class Star:
             self.mode_dim.select(F.col("id").alias("_md_id"), F.col("mode").alias("_mode_label")),
             self.visa_dim.select(F.col("id").alias("_vd_id"), F.col("visa")),
         ]
-        hd, md, vd = broadcast_all_bounded(dims) if bounded else dims
+        hd, md, vd = broadcast_all_bounded(dims, bounds=list(self.row_bounds)) if bounded else dims
         f = self.fact
         joined = (
             f.join(hd, f["arrival_country"] == hd["_hd_id"], "inner")
