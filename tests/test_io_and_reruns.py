@@ -202,3 +202,11 @@ def test_upsert_rewrites_only_touched_blocks(spark):
     assert sorted(os.listdir(os.path.join(table, "cicid_block=1"))) == untouched
     deps = {r["cicid"]: r["depdate"] for r in stored.collect()}
     assert deps == {1.0: 20550.0, 2.0: 20560.0, 1_500_000.0: 20550.0}
+
+
+def test_cleaning_rerun_replaces_output(spark):
+    s = sources(spark)
+    out = os.path.join(scratch(), "fact")
+    jobs.clean_arrivals_job(spark, s.arrivals, out)
+    again = jobs.clean_arrivals_job(spark, s.arrivals, out)
+    assert again.count() == 6

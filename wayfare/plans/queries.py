@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from wayfare import schemas
 from wayfare.operators import analytics, learning, quality, records, sketches, trends
-from wayfare.operators.cleaning import clean_arrivals as clean_fact
 from wayfare.operators.cleaning import clean_arrivals_with_period, keep_clean, reject_arrivals, to_fact_columns
 from wayfare.operators.enrich import baseline_rows, fetch_baseline
 from wayfare.operators.star import Star, build_happiness_dim, name_key
@@ -46,9 +45,7 @@ def _docs(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the raw arrivals into the fact table, replacing earlier output."""
-    out = run_folder(spark, "fact")
-    clean_fact(Sources.from_folder(spark, folder).arrivals).write.mode("overwrite").parquet(out)
-    return spark.read.schema(schemas.FACT).parquet(out)
+    return jobs.clean_arrivals_job(spark, Sources.from_folder(spark, folder).arrivals, run_folder(spark, "fact"))
 
 
 def build_happiness_dim_table(spark: SparkSession, folder: str, match: str = "rtrim") -> DataFrame:
