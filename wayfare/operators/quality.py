@@ -7,6 +7,7 @@ per value inside each task before anything is shuffled or joined to a lookup.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,9 @@ from wayfare.operators.cleaning import is_complete, keep_clean, mode_matches_air
 from wayfare.operators.star import MATCH_MODES, Star, name_key
 
 
+log = logging.getLogger(__name__)
+
+
 def _rows() -> Column:
     """Count of rows, nulls included."""
     return F.count(F.lit(1))
@@ -44,8 +48,12 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def raise_if_failed(report: DataFrame, what: str, flag: str = "passed") -> DataFrame:
-    """Raise ``CheckFailed`` when any row of a (small) report has ``flag`` false."""
-    failed = [r.asDict() for r in report.where(~F.col(flag)).collect()]
+    """Log a (small) report, then raise ``CheckFailed`` when any row has
+    ``flag`` false."""
+    rows = [r.asDict() for r in report.collect()]
+    for r in rows:
+        log.info("%s: %s", what, r)
+    failed = [r for r in rows if not r[flag]]
     if failed:
         raise CheckFailed(f"{what} failed for {failed}")
     return report

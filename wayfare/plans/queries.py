@@ -434,11 +434,18 @@ def stream_daily_counts_watermark(spark: SparkSession, folder: str, lateness: st
 # --- learning ------------------------------------------------------------------------
 
 
+def _store_metrics(spark: SparkSession, metrics: dict[str, float], path: str) -> None:
+    """Log test metrics and store them as one JSON row beside the model."""
+    log.info("model metrics: %s", metrics)
+    row = {k: float(v) for k, v in metrics.items()}
+    spark.createDataFrame([row]).coalesce(1).write.mode("overwrite").json(path)
+
+
 def predict_stay_duration(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted stay of each held-out labelled arrival; the model is saved."""
     root = run_folder(spark, "stay_model")
     fitted = learning.predict_stay_duration(_model(spark, folder).result(), f"{root}/model")
-    log.info("stay model: %s", fitted.metrics)
+    _store_metrics(spark, fitted.metrics, f"{root}/metrics")
     return fitted.rows
 
 
@@ -446,7 +453,7 @@ def classify_visit_purpose(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted purpose of each held-out labelled arrival; the model is saved."""
     root = run_folder(spark, "purpose_model")
     fitted = learning.classify_visit_purpose(_model(spark, folder).result(), f"{root}/model")
-    log.info("purpose model: %s", fitted.metrics)
+    _store_metrics(spark, fitted.metrics, f"{root}/metrics")
     return fitted.rows
 
 
