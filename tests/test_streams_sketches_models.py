@@ -186,3 +186,18 @@ def test_stream_trend_counts_survive_a_restart(spark):
     want.update({("airline", r["airline"]): r["count"] for r in docs.groupBy("airline").count().collect()})
     assert all(table[k] == v for k, v in want.items())
     assert sum(v for (t, _), v in table.items() if t == "gender") == docs.count()
+
+
+def test_daily_counts_match_batch_in_any_time_zone(spark):
+    from wayfare.plans import queries as q
+
+    folder = data_dir("sf0.001")
+    fact = clean_arrivals(Sources.from_folder(spark, folder).arrivals)
+    exact = {r["arrival_date"]: r["count"] for r in fact.groupBy("arrival_date").count().collect()}
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        days = {r["day"]: r["n"] for r in q.stream_daily_counts_watermark(spark, folder).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert days and all(exact[d] == n for d, n in days.items())

@@ -170,12 +170,17 @@ def daily_count_stream(raw: DataFrame, lateness: str = "7 days") -> DataFrame:
     late when its day ended before the watermark of the previous micro-batch;
     a row for a still-open day is always counted.
     """
-    fact = clean_arrivals(raw).select(F.col("arrival_date").cast("timestamp").alias("ts"))
+    # Event time is UTC midnight of the arrival day, and the day label comes
+    # back from the window start in days since the epoch, so neither depends
+    # on the session time zone.
+    ts = F.timestamp_seconds(F.unix_date("arrival_date").cast("long") * 86400)
+    fact = clean_arrivals(raw).select(ts.alias("ts"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("window.start")) / 86400).cast("int"))
     return (
         fact.withWatermark("ts", lateness)
         .groupBy(F.window("ts", "1 day"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("window.start").cast("date").alias("day"), "n")
+        .select(day.alias("day"), "n")
     )
 
 
