@@ -382,7 +382,7 @@ def admitted_until(c: str = "dtaddto") -> Column:
     """The admitted-until date from its MMddyyyy text; null for 'D/S'
     (duration of status) and for text that is not such a date."""
     text = F.col(c)
-    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_timestamp(text, F.lit("MMddyyyy")).cast("date"))
+    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, "MMddyyyy"))
 
 
 def overstay_report(scored_with_limit: DataFrame) -> DataFrame:
