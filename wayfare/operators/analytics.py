@@ -426,3 +426,33 @@ def port_traffic_by_month(raw: DataFrame) -> DataFrame:
     return counts.withColumn("share", share_of_total("n", "period_year", "period_month")).withColumn(
         "rank_in_month", F.rank().over(w).cast("int")
     )
+
+
+def destination_state_share(labelled: DataFrame) -> DataFrame:
+    """Per destination state (raw i94addr text, null as its own group):
+    labelled arrivals, their share, mean stay and distinct carriers.
+
+    Takes labelled arrivals carrying a ``state`` column. Aggregated first per
+    (state, carrier), so the carrier count needs no second pass.
+    """
+    per_pair = labelled.groupBy("state", "airline").agg(_rows().alias("n"), F.sum("duration").alias("dur"))
+    return (
+        per_pair.groupBy("state")
+        .agg(
+            F.sum("n").cast("bigint").alias("n"),
+            (F.sum("dur") / F.sum("n")).cast("double").alias("avg_duration"),
+            F.count("airline").alias("airlines"),
+        )
+        .withColumn("share", share_of_total())
+        .select("state", "n", "share", "avg_duration", "airlines")
+    )
+
+
+def visa_class_mix(labelled: DataFrame) -> DataFrame:
+    """Visa classes (raw visatype) per purpose of visit, with each class's
+    share within the purpose and the number of purposes the class appears
+    under (above 1 means the class and purpose codes disagree somewhere)."""
+    counts = labelled.groupBy("visa", "visatype").agg(_rows().alias("n"))
+    return counts.withColumn("share_in_visa", share_of_total("n", "visa")).withColumn(
+        "purposes", F.count(F.lit(1)).over(Window.partitionBy("visatype"))
+    )

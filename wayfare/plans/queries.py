@@ -256,6 +256,23 @@ def overstay_report(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.overstay_report(scored)
 
 
+def _labelled_with(spark: SparkSession, folder: str, extra: dict[str, str]) -> DataFrame:
+    """Labelled arrivals carrying extra raw columns (raw name -> new name)."""
+    s = Sources.from_folder(spark, folder)
+    fact = to_fact_columns(keep_clean(s.arrivals), [F.col(c).alias(a) for c, a in extra.items()])
+    return Star.from_sources(s, fact).result()
+
+
+def destination_state_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Where labelled arrivals are headed, by declared destination state."""
+    return analytics.destination_state_share(_labelled_with(spark, folder, {"i94addr": "state"}))
+
+
+def visa_class_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Visa classes per purpose of visit among labelled arrivals."""
+    return analytics.visa_class_mix(_labelled_with(spark, folder, {"visatype": "visatype"}))
+
+
 def port_traffic_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Raw arrival records per port of entry and filing month."""
     return analytics.port_traffic_by_month(Sources.from_folder(spark, folder).arrivals)

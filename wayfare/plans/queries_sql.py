@@ -537,3 +537,26 @@ SELECT CAST(i94yr AS INTEGER) AS period_year, CAST(i94mon AS INTEGER) AS period_
        count(*) / sum(count(*)) OVER (PARTITION BY i94yr, i94mon) AS share,
        CAST(rank() OVER (PARTITION BY i94yr, i94mon ORDER BY count(*) DESC) AS INTEGER) AS rank_in_month
 FROM arrivals GROUP BY i94yr, i94mon, i94port"""
+
+_LABELLED_EXTRA = _BASE + f"""
+, labelled AS (
+  SELECT v.visa, a.i94addr AS state, a.visatype, a.airline,
+         TRY_CAST(trunc(a.depdate - a.arrdate) AS INTEGER) AS duration
+  FROM arrivals a
+  JOIN happiness_dim d ON TRY_CAST(trunc(a.i94res) AS INTEGER) = d.id
+  JOIN visa_purposes v ON TRY_CAST(trunc(a.i94visa) AS INTEGER) = v.id
+  JOIN travel_modes m ON TRY_CAST(trunc(a.i94mode) AS INTEGER) = m.id
+  WHERE {_CLEAN}
+)
+"""
+
+DESTINATION_STATE_SHARE_SQL = _LABELLED_EXTRA + """
+SELECT state, count(*) AS n, count(*) / sum(count(*)) OVER () AS share,
+       avg(duration) AS avg_duration, count(DISTINCT airline) AS airlines
+FROM labelled GROUP BY state"""
+
+VISA_CLASS_MIX_SQL = _LABELLED_EXTRA + """
+SELECT visa, visatype, count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY visa) AS share_in_visa,
+       count(*) OVER (PARTITION BY visatype) AS purposes
+FROM labelled GROUP BY visa, visatype"""
