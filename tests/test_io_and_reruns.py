@@ -25,6 +25,8 @@ def scratch() -> str:
     return tempfile.mkdtemp(prefix="wayfare-io-")
 
 
+# Labelled rows made up for the tests, with delimiters, quotes, line breaks,
+# padding, empty text and a null carrier in their text values.
 TRICKY = [
     (1, datetime.date(2016, 4, 1), datetime.date(2016, 4, 2), 5, 30, "F", "Pleasure", "Air", "A1 ", 1, "Comma, Land", "R"),
     (2, datetime.date(2016, 4, 1), datetime.date(2016, 4, 1), 5, 30, "M", "Business", "Sea", None, 0, 'Quote "Q"', "  lead"),
