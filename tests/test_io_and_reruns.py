@@ -212,3 +212,16 @@ def test_cleaning_rerun_replaces_output(spark):
     jobs.clean_arrivals_job(spark, s.arrivals, out)
     again = jobs.clean_arrivals_job(spark, s.arrivals, out)
     assert again.count() == 6
+
+
+def test_lookup_file_load_with_several_header_lines(spark):
+    folder = scratch()
+    for name, body in (("a.csv", "title\nid,visa\n1,Business\n2,\n"), ("b.csv", "title\nid,visa\n3,Student\n")):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write(body)
+    df = load_delimited(spark, folder, schemas.VISA_PURPOSES, header_lines=2)
+    assert sorted(tuple(r) for r in df.collect()) == [(1, "Business"), (2, None), (3, "Student")]
+    with open(os.path.join(folder, "c.csv"), "w", encoding="utf-8") as f:
+        f.write("title\nid,visa\nx,Bad\n")
+    with pytest.raises(Exception):
+        load_delimited(spark, folder, schemas.VISA_PURPOSES, header_lines=2).collect()

@@ -10,6 +10,7 @@ columns by position; malformed fields fail the job instead of becoming null.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Null marker written for missing values; empty text stays empty.
@@ -89,11 +90,26 @@ def load_delimited(
     sep: str = ",",
     header_lines: int = 1,
 ) -> DataFrame:
-    """Load a lookup source file: ``header_lines`` header lines (0 or 1),
-    fields bound to ``schema`` by position, empty fields read as null."""
-    if header_lines not in (0, 1):
-        raise ValueError("only zero or one header line per file is supported")
-    return read_delimited(spark, path, schema, sep=sep, header=header_lines == 1, null_value="")
+    """Load a lookup source file: ``header_lines`` header lines skipped in
+    every file, fields bound to ``schema`` by position, empty fields read as
+    null, malformed fields failing the load.
+
+    Zero or one header line uses the CSV reader directly. More header lines
+    are dropped per file from the whole file's text, which suits lookup-sized
+    files (each file is one value) whose fields hold no line breaks.
+    """
+    if header_lines < 0:
+        raise ValueError("header_lines must be zero or more")
+    if header_lines <= 1:
+        return read_delimited(spark, path, schema, sep=sep, header=header_lines == 1, null_value="")
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    lines = (
+        spark.read.text(path, wholetext=True)
+        .select(F.explode(F.slice(F.split("value", "\r?\n"), header_lines + 1, 1 << 30)).alias("line"))
+        .where(F.col("line") != "")
+    )
+    options = {"sep": sep, "mode": "FAILFAST", "nullValue": "", "quote": '"', "escape": '"'}
+    return lines.select(F.from_csv("line", ddl, options).alias("r")).select("r.*")
 
 
 def export_table(spark: SparkSession, table: str, path: str, sep: str = ",", mode: str = "overwrite") -> None:
