@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayfare.functions import as_number
-from wayfare.session import checkpoint_root
+from wayfare.session import checkpoint_root, is_missing_path
 
 
 def _rows() -> Column:
@@ -129,7 +129,7 @@ def upsert_latest(
     try:
         current = spark.read.schema(schema).parquet(table_path)
     except Exception as e:  # no table stored yet: the batch is the whole input
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
+        if not is_missing_path(e):
             raise
         current = None
     if current is None:

@@ -71,3 +71,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
+
+
+def is_missing_path(error: Exception) -> bool:
+    """True when a read failed because its path does not exist."""
+    from pyspark.errors import AnalysisException
+
+    if not isinstance(error, AnalysisException):
+        return False
+    condition = error.getCondition() if hasattr(error, "getCondition") else error.getErrorClass()
+    return condition == "PATH_NOT_FOUND" or "does not exist" in str(error)
