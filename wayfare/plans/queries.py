@@ -127,34 +127,42 @@ def baseline_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trend_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and their share per gender; codes other than M and F stay separate."""
     return trends.trend_gender(_docs(spark, folder))
 
 
 def trend_purpose(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents per purpose of visit."""
     return trends.trend_purpose(_docs(spark, folder))
 
 
 def trend_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents per weekday of arrival, 1 Sunday to 7 Saturday."""
     return trends.trend_weekday(_docs(spark, folder))
 
 
 def trend_airline(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and share per carrier; non-air arrivals form the 'NA' group."""
     return trends.trend_airline(_docs(spark, folder))
 
 
 def trend_avg_stay(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and mean days stayed per purpose of visit."""
     return trends.trend_avg_stay(_docs(spark, folder))
 
 
 def trend_economy(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents from countries with a stronger economy than the baseline, and the rest."""
     return trends.trend_economy(_docs(spark, folder))
 
 
 def trend_happier(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents from countries happier than the baseline, and the rest."""
     return trends.trend_happier(_docs(spark, folder))
 
 
 def trend_purpose_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and their share per purpose of visit."""
     return trends.trend_purpose_share(_docs(spark, folder))
 
 
@@ -166,6 +174,7 @@ def trend_dashboard_all(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def arrivals_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Document counts over every combination of gender, purpose and mode, with subtotals."""
     return trends.arrivals_cube(_docs(spark, folder))
 
 
@@ -173,70 +182,87 @@ def arrivals_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gender_by_purpose(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents per (purpose, gender) with each gender's share within its purpose."""
     return analytics.gender_by_purpose(_docs(spark, folder))
 
 
 def weekday_by_purpose(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents per (purpose, weekday of arrival)."""
     return analytics.weekday_by_purpose(_docs(spark, folder))
 
 
 def top_airlines_per_country(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The k carriers bringing the most air arrivals from each country."""
     return analytics.top_airlines_per_country(_docs(spark, folder), k)
 
 
 def top_countries_per_purpose(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k countries sending the most arrivals for each purpose."""
     return analytics.top_countries_per_purpose(_docs(spark, folder), k)
 
 
 def stay_length_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Histogram of stay length per purpose in fixed day buckets."""
     return analytics.stay_length_buckets(_docs(spark, folder))
 
 
 def age_band_by_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and mean stay per (ten-year age band, gender)."""
     return analytics.age_band_by_gender(_docs(spark, folder))
 
 
 def region_arrival_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents, share, mean stay, happier arrivals and countries per region."""
     return analytics.region_arrival_share(_docs(spark, folder))
 
 
 def countries_ranked_by_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries ranked by arrivals, with their scores and baseline flags."""
     return analytics.countries_ranked_by_arrivals(_docs(spark, folder))
 
 
 def happiness_vs_stay_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation across countries between each score and mean stay."""
     return analytics.happiness_vs_stay_correlation(_docs(spark, folder))
 
 
 def duration_quantiles_by_purpose(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact minimum, quartiles, median and maximum stay per purpose."""
     return analytics.duration_quantiles_by_purpose(_docs(spark, folder))
 
 
 def happy_economy_quadrant(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents, share and mean stay per (happier, stronger economy) pair."""
     return analytics.happy_economy_quadrant(_docs(spark, folder))
 
 
 def same_day_share_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of same-day visits per travel mode."""
     return analytics.same_day_share_by_mode(_docs(spark, folder))
 
 
 def gender_share_by_airline(spark: SparkSession, folder: str) -> DataFrame:
+    """Gender mix of air passengers per carrier."""
     return analytics.gender_share_by_airline(_docs(spark, folder))
 
 
 def visitors_present_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily arrivals, departures and visitors present over the whole period."""
     return analytics.visitors_present_per_day(_model(spark, folder).result())
 
 
 def daily_arrivals_rolling_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily arrivals per mode with a trailing seven-day total and mean."""
     return analytics.daily_arrivals_rolling_week(_model(spark, folder).result())
 
 
 def monthly_arrivals_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrivals per country and month with the change from the previous month."""
     return analytics.monthly_arrivals_change(_model(spark, folder).result())
 
 
 def baseline_gap_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Each scored country's exact score gaps to the baseline, with its arrivals."""
     star = _model(spark, folder).star()
     return analytics.baseline_gap_per_country(
         star.happiness_dim, star.result(), fetch_baseline(star.happiness_dim)
@@ -244,6 +270,7 @@ def baseline_gap_per_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def economy_decile_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrivals and mean stay per band of equally many countries by economy."""
     star = _model(spark, folder).star()
     return analytics.economy_decile_arrivals(star.happiness_dim, star.result(with_scores=True))
 
@@ -279,6 +306,7 @@ def port_traffic_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_countries_by_score(spark: SparkSession, folder: str) -> DataFrame:
+    """The happiness ranking recomputed, flagging rows whose reported rank differs."""
     return analytics.rank_countries_by_score(Sources.from_folder(spark, folder).happiness_report)
 
 
@@ -313,17 +341,20 @@ def quarantine_rejected_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaning_funnel_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows surviving each stage, from raw arrivals to published documents."""
     m = _model(spark, folder)
     return quality.cleaning_funnel_counts(m.sources.arrivals, m.star())
 
 
 def unmatched_country_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Residence codes of cleaned arrivals with no scored country, and the rows lost."""
     m = _model(spark, folder)
     star = m.star()
     return quality.unmatched_country_codes(star.fact, star.happiness_dim, m.sources.country_codes)
 
 
 def name_match_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Which score-file names match the code book under each matching mode."""
     s = Sources.from_folder(spark, folder)
     return quality.name_match_report(s.country_codes, s.happiness_report)
 
@@ -344,10 +375,12 @@ def validate_text_lengths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values, blanks and distinct values of every raw column."""
     return quality.raw_null_profile(Sources.from_folder(spark, folder).arrivals)
 
 
 def code_domain_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw mode, purpose and residence codes outside their lookups, with row counts."""
     s = Sources.from_folder(spark, folder)
     return quality.code_domain_check(
         s.arrivals, {"i94mode": s.travel_modes, "i94visa": s.visa_purposes, "i94res": s.country_codes}
@@ -355,6 +388,7 @@ def code_domain_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_filed_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows filed in a later period than their month of arrival."""
     return quality.late_filed_arrivals(Sources.from_folder(spark, folder).arrivals)
 
 
@@ -362,20 +396,24 @@ def late_filed_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, p90 and p99 of stay per country, in one pass."""
     return sketches.approx_duration_quantiles(_docs(spark, folder))
 
 
 def approx_distinct_airlines_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct carriers and admission numbers per residence code."""
     return sketches.approx_distinct_per_country(Sources.from_folder(spark, folder).arrivals)
 
 
 def approx_heavy_hitter_ports(spark: SparkSession, folder: str) -> DataFrame:
+    """Ports and carriers holding at least one percent of raw arrivals."""
     return sketches.heavy_hitters(
         Sources.from_folder(spark, folder).arrivals, {"port": "i94port", "airline": "airline"}
     )
 
 
 def sampled_trend_shares(spark: SparkSession, folder: str, fraction: float = 0.01) -> DataFrame:
+    """Purpose and gender shares estimated from a Bernoulli sample of documents."""
     return sketches.sampled_trend_shares(_docs(spark, folder), fraction)
 
 
