@@ -98,3 +98,13 @@ def test_cleaning_plan_has_no_shuffle_or_python(spark):
     for step in ("Exchange", "EvalPython", "PythonUDF", "MapInPandas"):
         assert step not in plan
     assert "PushedFilters: [IsNotNull(arrdate)" in plan or "IsNotNull(arrdate)" in plan
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_rejected_plus_clean_rows_equal_raw_rows(spark, folder):
+    from tests.conftest import data_dir
+    from wayfare.operators.quality import quarantine_count_check
+    from wayfare.sources.tables import read_table
+
+    raw = read_table(spark, data_dir(folder), "arrivals")
+    assert quarantine_count_check(raw, reject_arrivals(raw))
