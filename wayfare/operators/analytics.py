@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfare.functions import age_band, stay_bucket
+from wayfare.functions import age_band, stay_bucket, truncate_to_int
 from wayfare.operators.enrich import Baseline
 from wayfare.operators.trends import share_of_total
 
@@ -418,8 +418,8 @@ def port_traffic_by_month(raw: DataFrame) -> DataFrame:
     """Raw arrival records per port of entry and filing month, with the port's
     share of that month and its rank (1 = busiest, ties share a rank)."""
     counts = raw.groupBy(
-        F.col("i94yr").cast("int").alias("period_year"),
-        F.col("i94mon").cast("int").alias("period_month"),
+        truncate_to_int("i94yr").alias("period_year"),
+        truncate_to_int("i94mon").alias("period_month"),
         F.col("i94port").alias("port"),
     ).agg(_rows().alias("n"))
     w = Window.partitionBy("period_year", "period_month").orderBy(F.col("n").desc())

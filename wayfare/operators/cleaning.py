@@ -115,8 +115,8 @@ def clean_arrivals_with_period(raw: DataFrame) -> DataFrame:
     return to_fact_columns(
         keep_clean(raw),
         [
-            F.col("i94yr").cast("int").alias("period_year"),
-            F.col("i94mon").cast("int").alias("period_month"),
+            truncate_to_int("i94yr").alias("period_year"),
+            truncate_to_int("i94mon").alias("period_month"),
         ],
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wayfare.functions import sas_days_to_date
+from wayfare.functions import sas_days_to_date, truncate_to_int
 from wayfare.operators.cleaning import is_complete, keep_clean, mode_matches_airline
 from wayfare.operators.star import MATCH_MODES, Star, name_key
 
@@ -197,7 +197,7 @@ def code_domain_check(raw: DataFrame, known: dict[str, DataFrame]) -> DataFrame:
 def late_filed_arrivals(raw: DataFrame) -> DataFrame:
     """Rows filed in a later period than their month of arrival, per month pair."""
     d = sas_days_to_date("arrdate")
-    fy, fm = F.col("i94yr").cast("int"), F.col("i94mon").cast("int")
+    fy, fm = truncate_to_int("i94yr"), truncate_to_int("i94mon")
     ay, am = F.year(d), F.month(d)
     late = (ay < fy) | ((ay == fy) & (am < fm))
     return (
