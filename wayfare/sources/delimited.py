@@ -5,6 +5,8 @@ double embedded quotes, keep leading and trailing blanks, and write null as a
 marker distinct from empty text, so every export reads back to the same rows
 with ``read_delimited``. Readers always take a declared schema and bind
 columns by position; malformed fields fail the job instead of becoming null.
+Text exactly equal to the null marker would read back as null, so pick a
+marker that the data never holds (the default is ``\\N``).
 """
 
 from __future__ import annotations
