@@ -4,10 +4,17 @@
     python -m wayfare run trend_dashboard_all --tables /data/arrivals [--out /data/out/trends]
     python -m wayfare monthly --tables /data/arrivals --root /data/warehouse --year 2016 --month 4
     python -m wayfare backfill --tables /data/arrivals --root /data/warehouse
+    python -m wayfare stream clean --landing /data/landing --out /data/fact --checkpoint /data/ckpt/fact
 
 ``--tables`` is the folder holding arrivals.parquet and the four lookups.
 Without ``--out`` a query's first rows are printed; with it the whole result
 is written as Parquet (or ``--format csv`` / ``json``), replacing the folder.
+``--explain`` prints the query's formatted physical plan instead.
+
+``stream`` runs a streaming job over raw files landing in a folder: ``clean``
+(fact rows), ``publish`` (documents; needs ``--tables`` for the lookups),
+``dedupe`` (distinct raw rows) or ``daily`` (watermarked daily counts). It
+runs until stopped, or with ``--once`` processes what has landed and stops.
 """
 
 from __future__ import annotations
@@ -19,6 +26,7 @@ import sys
 from wayfare.plans import jobs, queries
 from wayfare.session import build_session
 from wayfare.sources.tables import Sources
+from wayfare.streaming import arrivals as streams
 
 
 def query_names() -> list[str]:
@@ -42,6 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--show", type=int, default=20)
+    run.add_argument("--explain", action="store_true")
     monthly = sub.add_parser("monthly", help="clean, build, export and publish one filing month")
     monthly.add_argument("--tables", required=True)
     monthly.add_argument("--root", required=True)
@@ -51,6 +60,14 @@ def main(argv: list[str] | None = None) -> int:
     backfill.add_argument("--tables", required=True)
     backfill.add_argument("--root", required=True)
     backfill.add_argument("--periods-per-run", type=int)
+    stream = sub.add_parser("stream", help="run a streaming job over a landing folder")
+    stream.add_argument("job", choices=["clean", "publish", "dedupe", "daily"])
+    stream.add_argument("--landing", required=True)
+    stream.add_argument("--out", required=True)
+    stream.add_argument("--checkpoint", required=True)
+    stream.add_argument("--tables", help="folder of the lookup tables (publish)")
+    stream.add_argument("--lateness", default="7 days")
+    stream.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -61,7 +78,9 @@ def main(argv: list[str] | None = None) -> int:
         if args.name not in query_names():
             parser.error(f"unknown query {args.name!r}; see 'python -m wayfare list'")
         df = getattr(queries, args.name)(spark, args.tables)
-        if args.out:
+        if args.explain:
+            df.explain("formatted")
+        elif args.out:
             writer = df.write.mode("overwrite")
             if args.format == "csv":
                 writer.option("header", True).csv(args.out)
@@ -72,6 +91,21 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "monthly":
         docs = jobs.monthly_batch_run(spark, Sources.from_folder(spark, args.tables), args.root, args.year, args.month)
         print(f"published {docs.count()} documents for {args.year}-{args.month:02d}")
+    elif args.command == "stream":
+        raw = streams.raw_arrival_stream(spark, args.landing)
+        paths = streams.StreamPaths(args.out, args.checkpoint)
+        if args.job == "clean":
+            q = streams.clean_stream(raw, paths, once=args.once)
+        elif args.job == "publish":
+            if not args.tables:
+                parser.error("stream publish needs --tables for the lookups")
+            q = streams.publish_stream(raw, Sources.from_folder(spark, args.tables), paths, once=args.once)
+        elif args.job == "dedupe":
+            q = streams.dedupe_stream(raw, paths, once=args.once)
+        else:
+            q = streams.daily_counts_stream(raw, paths, args.lateness, once=args.once)
+        if not args.once:
+            q.awaitTermination()
     elif args.command == "backfill":
         report = jobs.backfill_year(spark, Sources.from_folder(spark, args.tables), args.root, args.periods_per_run)
         report.orderBy("period_year", "period_month").show(100, truncate=False)
