@@ -12,8 +12,9 @@ is written as Parquet (or ``--format csv`` / ``json``), replacing the folder.
 ``--explain`` prints the query's formatted physical plan instead.
 
 ``stream`` runs a streaming job over raw files landing in a folder: ``clean``
-(fact rows), ``publish`` (documents; needs ``--tables`` for the lookups),
-``dedupe`` (distinct raw rows) or ``daily`` (watermarked daily counts). It
+(fact rows), ``publish`` (documents) or ``trends`` (running dashboard
+counts), both needing ``--tables`` for the lookups, ``dedupe`` (distinct raw
+rows) or ``daily`` (watermarked daily counts). It
 runs until stopped, or with ``--once`` processes what has landed and stops.
 """
 
@@ -61,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     backfill.add_argument("--root", required=True)
     backfill.add_argument("--periods-per-run", type=int)
     stream = sub.add_parser("stream", help="run a streaming job over a landing folder")
-    stream.add_argument("job", choices=["clean", "publish", "dedupe", "daily"])
+    stream.add_argument("job", choices=["clean", "publish", "trends", "dedupe", "daily"])
     stream.add_argument("--landing", required=True)
     stream.add_argument("--out", required=True)
     stream.add_argument("--checkpoint", required=True)
@@ -96,10 +97,14 @@ def main(argv: list[str] | None = None) -> int:
         paths = streams.StreamPaths(args.out, args.checkpoint)
         if args.job == "clean":
             q = streams.clean_stream(raw, paths, once=args.once)
-        elif args.job == "publish":
+        elif args.job in ("publish", "trends"):
             if not args.tables:
-                parser.error("stream publish needs --tables for the lookups")
-            q = streams.publish_stream(raw, Sources.from_folder(spark, args.tables), paths, once=args.once)
+                parser.error(f"stream {args.job} needs --tables for the lookups")
+            lookups = Sources.from_folder(spark, args.tables)
+            if args.job == "publish":
+                q = streams.publish_stream(raw, lookups, paths, once=args.once)
+            else:
+                q = streams.trend_counts_stream(raw, lookups, paths, once=args.once)
         elif args.job == "dedupe":
             q = streams.dedupe_stream(raw, paths, once=args.once)
         else:
