@@ -225,3 +225,19 @@ def test_lookup_file_load_with_several_header_lines(spark):
         f.write("title\nid,visa\nx,Bad\n")
     with pytest.raises(Exception):
         load_delimited(spark, folder, schemas.VISA_PURPOSES, header_lines=2).collect()
+
+
+def test_period_runs_store_each_period_dashboard(spark):
+    from tests.builders import EDGE_ROWS, raw_row
+    rows = [r for r, _ in EDGE_ROWS] + [raw_row(50.0, 20576.0, 20580.0, 101.0, 30.0, "F", 2.0, 1.0, "A1", mon=5.0)]
+    root = os.path.join(scratch(), "runs")
+    jobs.backfill_year(spark, sources(spark, rows=rows), root)
+    dash = read_period(spark, os.path.join(root, "dashboard"))
+    per_period = {
+        (r["period_year"], r["period_month"]): r["n"]
+        for r in dash.where("trend = 'gender'").groupBy("period_year", "period_month").agg({"n": "sum"})
+        .withColumnRenamed("sum(n)", "n").collect()
+    }
+    assert per_period == {(2016, 4): 4, (2016, 5): 1}
+    shares = dash.where("trend = 'purpose_share'").groupBy("period_year", "period_month").agg({"share": "sum"}).collect()
+    assert all(abs(r["sum(share)"] - 1.0) < 1e-9 for r in shares)

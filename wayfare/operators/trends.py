@@ -78,16 +78,18 @@ def trend_purpose_share(docs: DataFrame) -> DataFrame:
     return count_by(docs, "visa").withColumn("share", share_of_total())
 
 
-def trend_dashboard_all(docs: DataFrame) -> DataFrame:
+def trend_dashboard_all(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """All eight trends from one aggregation, as (trend, bucket, n, share, avg_duration).
 
     One grouping-sets aggregation over the six grouped columns reads the
     documents once; the purpose, purpose-share and average-stay trends share
-    the purpose grouping. ``bucket`` is the group value as text.
+    the purpose grouping. ``bucket`` is the group value as text. With ``by``
+    (for example the filing period), every trend is computed within each
+    value of those columns, which lead the output.
     """
     group_cols = ["gender", "visa", "day", "airline", "is_better_economy", "is_more_happy"]
-    sets = [[F.col(c)] for c in group_cols]
-    agg = docs.groupingSets(sets, *group_cols).agg(
+    sets = [[*[F.col(b) for b in by], F.col(c)] for c in group_cols]
+    agg = docs.groupingSets(sets, *by, *group_cols).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("duration").alias("_dur"),
         F.grouping_id().alias("_gid"),
@@ -108,12 +110,13 @@ def trend_dashboard_all(docs: DataFrame) -> DataFrame:
         bucket = F.when(hit, val) if bucket is None else bucket.when(hit, val)
     with_share = [t for t, (_, s, _) in DASHBOARD_TRENDS.items() if s]
     with_avg = [t for t, (_, _, a) in DASHBOARD_TRENDS.items() if a]
-    long = agg.select(F.explode(names).alias("trend"), bucket.alias("bucket"), "n", "_dur")
+    long = agg.select(*by, F.explode(names).alias("trend"), bucket.alias("bucket"), "n", "_dur")
     return long.select(
+        *by,
         "trend",
         "bucket",
         "n",
-        F.when(F.col("trend").isin(*with_share), share_of_total("n", "trend")).alias("share"),
+        F.when(F.col("trend").isin(*with_share), share_of_total("n", "trend", *by)).alias("share"),
         F.when(F.col("trend").isin(*with_avg), (F.col("_dur") / F.col("n")).cast("double")).alias(
             "avg_duration"
         ),
