@@ -89,9 +89,14 @@ def trend_dashboard_all(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """
     group_cols = ["gender", "visa", "day", "airline", "is_better_economy", "is_more_happy"]
     sets = [[*[F.col(b) for b in by], F.col(c)] for c in group_cols]
-    agg = docs.groupingSets(sets, *by, *group_cols).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("duration").alias("_dur"),
+    # Aggregate by the full combination first: the grouping sets then expand
+    # a few hundred thousand combination rows instead of every document.
+    combos = docs.groupBy(*by, *group_cols).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("duration").alias("_d")
+    )
+    agg = combos.groupingSets(sets, *by, *group_cols).agg(
+        F.sum("_n").alias("n"),
+        F.sum("_d").alias("_dur"),
         F.grouping_id().alias("_gid"),
     )
     # grouping_id sets bit (n - 1 - i) for each column i that is NOT grouped,
@@ -130,8 +135,10 @@ def arrivals_cube(docs: DataFrame) -> DataFrame:
     order), or 'total' for the grand total; other columns are null.
     """
     cols = ["gender", "visa", "mode"]
-    cube = docs.cube(*cols).agg(
-        F.count(F.lit(1)).alias("n"), *[F.grouping(c).alias(f"_g_{c}") for c in cols]
+    # Count each combination first, then build the cube from those counts.
+    combos = docs.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    cube = combos.cube(*cols).agg(
+        F.sum("_n").alias("n"), *[F.grouping(c).alias(f"_g_{c}") for c in cols]
     )
     parts = [F.when(F.col(f"_g_{c}") == 0, F.lit(c)) for c in cols]
     level = F.concat_ws("+", *parts)
