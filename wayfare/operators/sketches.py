@@ -7,7 +7,8 @@
 - Heavy hitters are exact counts: the candidate values (ports, carriers)
   number in the thousands, so a partial aggregate per task shrinks the data
   to one row per value before the shuffle, which beats a sketch on both
-  accuracy and cost. Each row is counted under both dimensions in one scan.
+  accuracy and cost. Rows are counted per (port, carrier) combination in one
+  scan, and each combination then counts under both dimensions.
 - Sampled shares keep each document independently with a fixed probability
   (Bernoulli sampling, ``DataFrame.sample``).
 """
@@ -67,15 +68,18 @@ def heavy_hitters(raw: DataFrame, dimensions: dict[str, str], min_share: float =
     contributes one row-count entry.
     """
     names = list(dimensions)
+    # Count each combination of the candidate columns first; only those
+    # combination rows are then expanded into (dimension, value) pairs.
+    combos = raw.groupBy(*dimensions.values()).agg(_rows().alias("_n"))
     pairs = F.array(
         F.struct(F.lit("_rows").alias("dimension"), F.lit(None).cast("string").alias("value")),
         *[F.struct(F.lit(n).alias("dimension"), F.col(c).alias("value")) for n, c in dimensions.items()],
     )
     counts = (
-        raw.select(F.explode(pairs).alias("p"))
+        combos.select(F.explode(pairs).alias("p"), "_n")
         .where((F.col("p.dimension") == "_rows") | F.col("p.value").isNotNull())
         .groupBy("p.dimension", "p.value")
-        .agg(_rows().alias("n_est"))
+        .agg(F.sum("_n").alias("n_est"))
     )
     total = F.max(F.when(F.col("dimension") == "_rows", F.col("n_est"))).over(Window.partitionBy())
     return (
