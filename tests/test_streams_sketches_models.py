@@ -222,3 +222,16 @@ def test_country_clusters_cover_every_scored_country(spark):
     assert sum(r["countries"] for r in clusters) == s.happiness_report.count()
     assert len(clusters) == 4 and all(r["countries"] > 0 for r in clusters)
     assert sum(r["arrivals"] for r in clusters) == ArrivalModel(s).result().count()
+
+
+def test_stream_publish_restarts_without_loss_or_duplicates(spark):
+    s = Sources.from_folder(spark, data_dir("sf0.001"))
+    root = scratch()
+    landing = os.path.join(root, "landing")
+    paths = streams.StreamPaths(os.path.join(root, "documents"), os.path.join(root, "ckpt"))
+    for i, part in enumerate(s.arrivals.randomSplit([1.0, 1.0], seed=13)):
+        _land(spark, part, landing, i)
+        streams.publish_stream(streams.raw_arrival_stream(spark, landing), s, paths)
+    streams.publish_stream(streams.raw_arrival_stream(spark, landing), s, paths)
+    got = streams.read_stream_output(spark, paths.output, "json", schemas.DOCUMENT)
+    assert _rows(got) == _rows(ArrivalModel(s).documents())
