@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.llm import (
-    byte_bpe, exact_dedup, language_id, packing, quality_rules, secret_scan, sharding, token_counts,
+    byte_bpe, exact_dedup, language_id, near_dedup, packing, quality_rules, secret_scan, sharding, token_counts,
 )
 
 
@@ -77,3 +77,8 @@ def assign_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their five-word shingles."""
+    return near_dedup.group_near_duplicates(read_documents(spark, folder))
