@@ -88,6 +88,24 @@ def map_texts(
     return rows.mapInArrow(convert, full)
 
 
+def transform_rows(
+    docs: DataFrame, transform: Callable[[pa.RecordBatch, list[str]], pa.RecordBatch], text_column: str = "text"
+) -> DataFrame:
+    """Whole rows changed or dropped in view of their texts; a null text counts as empty.
+
+    ``transform`` gets some rows and their texts and returns rows of the same columns.
+    """
+    ship_package(docs.sparkSession)
+    place = docs.columns.index(text_column)
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, place):
+                yield transform(part, [text or "" for text in part.column(place).to_pylist()])
+
+    return docs.mapInArrow(convert, docs.schema)
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 

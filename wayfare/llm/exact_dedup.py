@@ -20,41 +20,47 @@ from wayfare.llm.common import Stages, text_or_empty
 FIRST_BYTES = 64
 GROWTH = 8
 
+#: The longest value that Spark holds.
+MOST_BYTES = (1 << 31) - 1
+
 
 def without_whitespace(text: Column) -> Column:
     return F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")
 
 
-def group_equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def group_equal_texts(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", with_rows: bool = False
+) -> DataFrame:
     """Equal texts and the one that stays, one row per row of ``docs``.
 
     Texts are equal when they are the same without white space; a null text is
     empty. The longest original text stays, then the smallest id; of fully
-    repeated rows exactly one has ``kept`` true.
+    repeated rows exactly one has ``kept`` true. ``with_rows`` adds the whole
+    input row as the column ``row``.
     """
     stages = Stages(docs.sparkSession, "equal-texts")
-    text = text_or_empty(text_column)
-    rows = docs.select(
-        F.col(id_column).alias("id"), F.length(text).alias("n_chars"), without_whitespace(text).cast("binary").alias("rest")
-    )
-    first = F.substring("rest", 1, FIRST_BYTES)
+    row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]) if with_rows else F.lit(None).cast("int")
+    rows = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"), row.alias("row"))
+    bare = without_whitespace(F.col("text")).cast("binary")
+    first = F.substring(bare, 1, FIRST_BYTES)
     shared = rows.groupBy(first.alias("group")).agg(F.count("*").alias("n")).where("n > 1")
+    more = F.col("n") > 1
     state = stages.write(
         rows.withColumn("group", first).join(shared, "group", "left").select(
-            "id", "n_chars", F.sha2("rest", 256).alias("text_sha256"),
-            F.when(F.col("n") > 1, F.col("group")).alias("group"),
-            F.when(F.col("n") > 1, F.expr(f"substring(rest, {FIRST_BYTES + 1})")).alias("rest"),
+            "id", "row", F.length("text").alias("n_chars"), F.sha2(bare, 256).alias("text_sha256"),
+            F.when(more, F.col("group")).alias("group"),
+            F.when(more, F.substring(bare, FIRST_BYTES + 1, MOST_BYTES)).alias("rest"),
             F.monotonically_increasing_id().alias("record"),
         ),
         "first-bytes",
     )
     done = [state.where("group is null").select(
-        F.col("id"), F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
-        F.lit(True).alias("kept"), "text_sha256",
+        "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
+        F.lit(True).alias("kept"), "text_sha256", "row",
     )]
     active, width = state.where("group is not null"), FIRST_BYTES * GROWTH
     while not active.isEmpty():
-        split = active.select("id", "n_chars", "text_sha256", "record", "group", "rest").withColumns({
+        split = active.select("id", "row", "n_chars", "text_sha256", "record", "group", "rest").withColumns({
             "digit": F.substring("rest", 1, width), "ended": F.octet_length("rest") <= width,
         })
         best = F.min(F.struct(-F.col("n_chars"), F.col("id").isNull(), F.col("id"), F.col("record")))
@@ -64,15 +70,21 @@ def group_equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: s
         finished = (F.col("n") == 1) | F.col("ended")
         state = stages.write(
             split.join(groups, ["group", "digit", "ended"]).select(
-                "id", "n_chars", "text_sha256", "record", "n", "best",
+                "id", "row", "n_chars", "text_sha256", "record", "n", "best",
                 F.when(~finished, F.col("next_group")).alias("group"),
-                F.when(~finished, F.expr(f"substring(rest, {width + 1})")).alias("rest"),
+                F.when(~finished, F.substring("rest", width + 1, MOST_BYTES)).alias("rest"),
             ),
             f"next-{width}-bytes",
         )
         done.append(state.where("group is null").select(
-            F.col("id"), F.col("best.id").alias("keep_id"), F.col("n").alias("group_size"),
-            (F.col("record") == F.col("best.record")).alias("kept"), "text_sha256",
+            "id", F.col("best.id").alias("keep_id"), F.col("n").alias("group_size"),
+            (F.col("record") == F.col("best.record")).alias("kept"), "text_sha256", "row",
         ))
         active, width = state.where("group is not null"), width * GROWTH
-    return reduce(DataFrame.unionByName, done).withColumnRenamed("id", id_column)
+    found = reduce(DataFrame.unionByName, done).withColumnRenamed("id", id_column)
+    return found if with_rows else found.drop("row")
+
+
+def drop_equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of equal texts."""
+    return group_equal_texts(docs, id_column, text_column, with_rows=True).where("kept").select("row.*")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.llm.common import arrow_schema, map_texts, ship_package, slices, text_or_empty
+from wayfare.llm.common import arrow_schema, map_texts, ship_package, slices, text_or_empty, transform_rows
 
 DIMENSIONS = 1024
 SEED = 20_160_401
@@ -163,3 +163,20 @@ def identify_languages(
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
     return map_texts(docs, lambda texts: shared.value.identify(texts), "lang_pred string, score double",
                      id_column, text_column)
+
+
+def keep_identified(docs: DataFrame, profiles: Profiles, least_score: float = 0.1, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text has letters and resembles a known language.
+
+    Running text scores far above ``least_score`` even when it is short.
+    Without any profile nothing can be told apart and all rows stay.
+    """
+    if not profiles.languages:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(profiles)
+
+    def keep(rows: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
+        languages, scores = shared.value.identify(texts)
+        return rows.filter(pa.array([n != "und" and s >= least_score for n, s in zip(languages, scores)], pa.bool_()))
+
+    return transform_rows(docs, keep, text_column)

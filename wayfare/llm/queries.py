@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.llm import (
-    byte_bpe, exact_dedup, language_id, near_dedup, packing, quality_rules, secret_scan, sharding, token_counts,
+    byte_bpe, exact_dedup, language_id, near_dedup, packing, passages, quality_rules, secret_scan, sharding, token_counts,
 )
 
 
@@ -82,3 +82,8 @@ def assign_shards(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 percent of their five-word shingles."""
     return near_dedup.group_near_duplicates(read_documents(spark, folder))
+
+
+def find_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that repeat across documents, one row per place where one occurs."""
+    return passages.find_repeated_passages(read_documents(spark, folder))

@@ -16,9 +16,10 @@ from functools import lru_cache
 from math import log10
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wayfare.llm.common import map_texts
+from wayfare.llm.common import map_texts, transform_rows
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A
@@ -173,13 +174,24 @@ def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     )
 
 
-def redact(text: str, spans: str) -> str:
-    """The text with each span of ``spans`` replaced by its kind in brackets."""
+def redact(text: str) -> str:
+    """The text with each secret replaced by its kind in brackets; overlapping ones become one."""
+    base = base_spans(text)
     parts, done = [], 0
-    for kind, start, end in (span.split(":") for span in spans.split(",") if span):
-        if int(start) >= done:
-            parts += [text[done : int(start)], f"[{kind}]"]
-        else:
-            parts.append(text[done:done])
-        done = max(done, int(end))
+    for kind, start, end in sorted(base + guessed_spans(text, base), key=lambda s: s.start):
+        if start >= done:
+            parts += [text[done:start], f"[{kind}]"]
+        done = max(done, end)
     return "".join(parts) + text[done:]
+
+
+def redact_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """``docs`` with the secrets in its texts replaced; null texts stay null."""
+    place = docs.columns.index(text_column)
+
+    def clean(rows: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
+        known = rows.column(place).is_valid().to_pylist()
+        cleaned = [redact(text) if ok else None for text, ok in zip(texts, known)]
+        return rows.set_column(place, rows.schema.field(place), pa.array(cleaned, rows.schema.field(place).type))
+
+    return transform_rows(docs, clean, text_column)

@@ -30,21 +30,32 @@ def _powers(base: np.uint64, count: int) -> np.ndarray:
     return np.multiply.accumulate(factors)
 
 
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """Where the words of some bytes start."""
+    inside = ~_SPACES[data]
+    inside[1:] &= _SPACES[data[:-1]]
+    return np.flatnonzero(inside)
+
+
+def byte_digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit digests of spans of some bytes, whatever their place in them."""
+    running = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * _powers(_STEP, len(data)), out=running[1:])
+    shifted = (running[ends] - running[starts]) * _powers(_STEP_BACK, len(data) + 1)[starts]
+    return mix(shifted + (ends - starts).astype(np.uint64))
+
+
 def shingle_set(text: str) -> np.ndarray:
     """Sorted distinct hashes of the text's five-word shingles, lower-cased in A-Z.
 
     Fewer words make one shingle together; a text without words has none.
     """
-    data = np.frombuffer(text.encode("utf-8", "surrogatepass").translate(_LOWERED), np.uint8)
-    inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_SPACES[data]
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
+    data = np.frombuffer(text.encode().translate(_LOWERED), np.uint8)
+    starts = word_starts(data)
     if not len(starts):
         return np.zeros(0, np.uint64)
-    running = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _powers(_STEP, len(data)), out=running[1:])
-    words = mix((running[ends] - running[starts]) * _powers(_STEP_BACK, len(data) + 1)[starts] + (ends - starts).astype(np.uint64))
+    ends = len(data) - word_starts(data[::-1])[::-1]
+    words = byte_digests(data, starts, ends)
     width = min(WORDS, len(words))
     count = len(words) - width + 1
     total = np.full(count, width, np.uint64)
