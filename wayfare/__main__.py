@@ -60,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
     backfill = sub.add_parser("backfill", help="rebuild every filing period, resuming after a stop")
     backfill.add_argument("--tables", required=True)
     backfill.add_argument("--root", required=True)
-    backfill.add_argument("--periods-per-run", type=int)
+    backfill.add_argument("--periods-per-run", type=int, default=1)
     stream = sub.add_parser("stream", help="run a streaming job over a landing folder")
     stream.add_argument("job", choices=["clean", "publish", "trends", "dedupe", "daily"])
     stream.add_argument("--landing", required=True)
@@ -113,7 +113,7 @@ def main(argv: list[str] | None = None) -> int:
             q.awaitTermination()
     elif args.command == "backfill":
         report = jobs.backfill_year(spark, Sources.from_folder(spark, args.tables), args.root, args.periods_per_run)
-        report.orderBy("period_year", "period_month").show(100, truncate=False)
+        report.orderBy("period_year", "period_month").show(report.count(), truncate=False)
     return 0
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from wayfare.functions import sas_days_to_date, truncate_to_int
 from wayfare.operators.cleaning import is_complete, keep_clean, mode_matches_airline
 from wayfare.operators.star import MATCH_MODES, Star, name_key
+from wayfare.session import run_folder
 
 
 log = logging.getLogger(__name__)
@@ -59,6 +60,17 @@ def raise_if_failed(report: DataFrame, what: str, flag: str = "passed") -> DataF
     return report
 
 
+def fail_on_rows(report: DataFrame, what: str) -> DataFrame:
+    """Raise when a report of offenders has rows, after storing it in full."""
+    if not report.isEmpty():
+        path = run_folder(report.sparkSession, "failed-check")
+        report.write.parquet(path)
+        stored = report.sparkSession.read.parquet(path)
+        first = stored.first().asDict()
+        raise CheckFailed(f"{what}: {stored.count()} found, all listed in {path}, such as {first}")
+    return report
+
+
 def check_has_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Count every table and raise when any is empty; returns the report."""
     report = table_row_counts(tables).cache()
@@ -81,11 +93,7 @@ def duplicate_keys(dimensions: dict[str, DataFrame], key: str = "id") -> DataFra
 
 def check_unique_keys(dimensions: dict[str, DataFrame], key: str = "id") -> DataFrame:
     """Raise when any dimension repeats an id; returns the (empty) report."""
-    report = duplicate_keys(dimensions, key)
-    dups = [r.asDict() for r in report.limit(20).collect()]
-    if dups:
-        raise CheckFailed(f"duplicate dimension keys: {dups}")
-    return report
+    return fail_on_rows(duplicate_keys(dimensions, key), "duplicate dimension keys")
 
 
 def text_length_violations(columns: list[tuple[str, str, DataFrame, int]]) -> DataFrame:
@@ -95,22 +103,19 @@ def text_length_violations(columns: list[tuple[str, str, DataFrame, int]]) -> Da
     Unicode characters, trailing blanks included. Values are filtered before
     they are grouped, so only offending values are shuffled.
     """
-    frames = []
+    tables: dict[str, tuple[DataFrame, list[Column]]] = {}
     for table, column, df, limit in columns:
-        v = F.col(column)
-        frames.append(
-            df.where(F.length(v) > limit)
-            .groupBy(v.alias("value"))
-            .agg(_rows().alias("rows"))
-            .select(
-                F.lit(table).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                "value",
-                F.length("value").alias("length"),
-                "rows",
-            )
-        )
-    return _union(frames)
+        value = F.col(column).cast("string")
+        offender = F.when(F.length(value) > limit, F.struct(F.lit(column).alias("column_name"), value.alias("value")))
+        tables.setdefault(table, (df, []))[1].append(offender)
+    return _union([
+        # All columns of a table in one scan; only offending values leave it.
+        df.select(F.explode(F.array_compact(F.array(*offenders))).alias("v"))
+        .groupBy("v.column_name", "v.value")
+        .agg(_rows().alias("rows"))
+        .select(F.lit(table).alias("table_name"), "column_name", "value", F.length("value").alias("length"), "rows")
+        for table, (df, offenders) in tables.items()
+    ])
 
 
 def raw_null_profile(raw: DataFrame) -> DataFrame:
@@ -174,24 +179,24 @@ def code_domain_check(raw: DataFrame, known: dict[str, DataFrame]) -> DataFrame:
     """Raw code values outside their lookup, with the rows carrying each.
 
     ``known`` maps a raw column to a lookup frame with an ``id`` column. A
-    value is known only when it equals an id exactly. Raw values are counted
-    first; the anti-join then meets one row per distinct value.
+    value is known only when it equals an id exactly. Combinations of the
+    columns are counted in one scan and then split by column, so the anti-join
+    meets one row per distinct value.
     """
-    frames = []
-    for column, lookup in known.items():
-        v = F.col(column)
-        counts = (
-            raw.where(v.isNotNull() & ~F.isnan(v))
-            .groupBy(v.alias("value"))
-            .agg(_rows().alias("rows"))
-        )
-        ids = lookup.select(F.col("id").cast("double").alias("value")).distinct()
-        frames.append(
-            counts.join(ids, "value", "left_anti").select(
-                F.lit(column).alias("column_name"), "value", "rows"
-            )
-        )
-    return _union(frames)
+    combinations = raw.groupBy(*known).agg(_rows().alias("rows"))
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in known])
+    counts = (
+        combinations.select(F.explode(pairs).alias("p"), "rows")
+        .select("p.*", "rows")
+        .where(F.col("value").isNotNull() & ~F.isnan("value"))
+        .groupBy("column_name", "value")
+        .agg(F.sum("rows").alias("rows"))
+    )
+    ids = _union([
+        lookup.select(F.lit(column).alias("column_name"), F.col("id").cast("double").alias("value")).distinct()
+        for column, lookup in known.items()
+    ])
+    return counts.join(ids, ["column_name", "value"], "left_anti")
 
 
 def late_filed_arrivals(raw: DataFrame) -> DataFrame:

@@ -93,9 +93,6 @@ def latest_versions(records: DataFrame, columns: list[str] = CURRENT_COLUMNS) ->
 # rewrites only the blocks its batch touches.
 ID_BLOCK_SIZE = 1_000_000
 BLOCK_COLUMN = "cicid_block"
-# Above this many touched blocks a merge reads the whole table instead of
-# listing the blocks in its filter.
-MAX_LISTED_BLOCKS = 10_000
 
 
 def _block(c: str = "cicid", size: int = ID_BLOCK_SIZE) -> Column:
@@ -135,14 +132,9 @@ def upsert_latest(
     if current is None:
         merged_input = incoming
     else:
-        # One pass over the batch lists the blocks it touches; the stored
-        # table is then read for those blocks only.
-        blocks = [
-            r[0]
-            for r in incoming.select(_block(size=block_size)).distinct().limit(MAX_LISTED_BLOCKS + 1).collect()
-        ]
-        if len(blocks) <= MAX_LISTED_BLOCKS:
-            current = current.where(F.col(BLOCK_COLUMN).isin(blocks))
+        # Only the stored blocks that the batch touches take part.
+        touched = incoming.select(_block(size=block_size).alias(BLOCK_COLUMN)).distinct()
+        current = current.join(touched, BLOCK_COLUMN, "left_semi")
         merged_input = current.select(*columns).unionByName(incoming)
     checkpoint_root(spark)
     merged = (
@@ -151,7 +143,7 @@ def upsert_latest(
         .checkpoint(eager=True)
     )
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", BLOCK_COLUMN).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BLOCK_COLUMN)
         .parquet(table_path)

@@ -122,18 +122,18 @@ class Star:
 
     @classmethod
     def from_sources(cls, sources: Sources, fact: DataFrame, match: str = "rtrim") -> "Star":
-        """The star of ``fact`` over the lookups, with the four lookups counted
-        in one job. A code matches at most every score row, so the country
-        dimension has at most codes x scores rows."""
+        """The star of ``fact`` over the lookups, with its three dimensions and
+        the scores counted in one job."""
         codes, scores = sources.country_codes, sources.happiness_report
         modes, visas = sources.travel_modes, sources.visa_purposes
-        n_codes, n_scores, n_modes, n_visas = count_rows([codes, scores, modes, visas])
+        joined = build_happiness_dim(codes, scores, match, broadcast_scores=False)
+        n_countries, n_scores, n_modes, n_visas = count_rows([joined, scores, modes, visas])
         return cls(
             fact,
             build_happiness_dim(codes, scores, match, broadcast_scores=n_scores <= BROADCAST_MAX_ROWS),
             mode_dim(modes),
             visa_dim(visas),
-            (n_codes * n_scores, n_modes, n_visas),
+            (n_countries, n_modes, n_visas),
         )
 
     def result(self, with_scores: bool = False, bounded: bool = True) -> DataFrame:

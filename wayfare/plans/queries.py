@@ -3,9 +3,10 @@ tables and returns a DataFrame.
 
 Reports are lazy plans over the source tables, so Catalyst prunes every scan
 to the columns a report needs. Queries whose job is to store something
-(tables, exports, documents, period partitions, model files) write under a
-fresh folder of the session's checkpoint root and return what they stored,
-read back.
+(tables, exports, documents, period partitions, model files) take a ``target``
+folder: a second call with the same one replaces, merges with or resumes what
+lies there. Without it they write under a fresh folder of the session's
+checkpoint root. They return what they stored, read back.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from wayfare.plans.model import ArrivalModel
 from wayfare.plans.warehouse import Warehouse
 from wayfare.session import run_folder
 from wayfare.sources.delimited import export_query, read_delimited, write_delimited
-from wayfare.sources.periods import read_period, write_by_period
+from wayfare.sources.periods import write_by_period
 from wayfare.sources.tables import Sources
 from wayfare.streaming import arrivals as streams
 
@@ -43,48 +44,48 @@ def _docs(spark: SparkSession, folder: str) -> DataFrame:
 # --- the cleaned fact, the star schema and the documents -------------------
 
 
-def clean_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+def clean_arrivals(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Clean the raw arrivals into the fact table, replacing earlier output."""
-    return jobs.clean_arrivals_job(spark, Sources.from_folder(spark, folder).arrivals, run_folder(spark, "fact"))
+    return jobs.clean_arrivals_job(spark, Sources.from_folder(spark, folder).arrivals, target or run_folder(spark, "fact"))
 
 
-def build_happiness_dim_table(spark: SparkSession, folder: str, match: str = "rtrim") -> DataFrame:
+def build_happiness_dim_table(spark: SparkSession, folder: str, match: str = "rtrim", target: str | None = None) -> DataFrame:
     """Build and store the country-score dimension; fail when it is empty."""
     s = Sources.from_folder(spark, folder)
-    out = run_folder(spark, "happiness_dim")
-    build_happiness_dim(s.country_codes, s.happiness_report, match).write.mode("overwrite").parquet(out)
-    stored = spark.read.schema(schemas.HAPPINESS_DIM).parquet(out)
-    quality.check_has_rows({"happiness_dim": stored})
-    return stored
+    out = target or run_folder(spark, "happiness_dim")
+    dim = build_happiness_dim(s.country_codes, s.happiness_report, match)
+    quality.check_has_rows({"happiness_dim": dim})
+    dim.write.mode("overwrite").parquet(out)
+    return spark.read.schema(schemas.HAPPINESS_DIM).parquet(out)
 
 
-def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+def build_star_schema(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load and check the star schema; materialize and export the result table."""
-    root = run_folder(spark, "star")
+    root = target or run_folder(spark, "star")
     wh = Warehouse(spark, f"{root}/warehouse")
     return jobs.build_star_schema(wh, Sources.from_folder(spark, folder), export_path=f"{root}/export")
 
 
-def publish_search_documents(spark: SparkSession, folder: str) -> DataFrame:
+def publish_search_documents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish one search document per labelled arrival and read them back."""
     m = _model(spark, folder)
-    return jobs.publish_search_documents(spark, m.star(), run_folder(spark, "documents"))
+    return jobs.publish_search_documents(spark, m.star(), target or run_folder(spark, "documents"))
 
 
-def load_lookup_tables(spark: SparkSession, folder: str) -> DataFrame:
+def load_lookup_tables(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load the four lookups into typed tables and report rows per table."""
-    wh = Warehouse(spark, f"{run_folder(spark, 'lookups')}/warehouse")
+    wh = Warehouse(spark, f"{target or run_folder(spark, 'lookups')}/warehouse")
     return jobs.load_lookup_tables(wh, jobs.lookup_frames(Sources.from_folder(spark, folder)))
 
 
-def export_result_csv(spark: SparkSession, folder: str) -> DataFrame:
+def export_result_csv(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Export the result rows as headerless CSV and read the folder back."""
-    out = run_folder(spark, "export")
+    out = target or run_folder(spark, "export")
     write_delimited(_model(spark, folder).result(), out, sep=",")
     return read_delimited(spark, out, schemas.RESULT, sep=",")
 
 
-def export_query_delimited(spark: SparkSession, folder: str, query: str | None = None, sep: str = "|") -> DataFrame:
+def export_query_delimited(spark: SparkSession, folder: str, query: str | None = None, sep: str = "|", target: str | None = None) -> DataFrame:
     """Export a query over the star tables as delimited text, read back.
 
     The star tables are visible to ``query`` as the temporary views
@@ -98,20 +99,20 @@ def export_query_delimited(spark: SparkSession, folder: str, query: str | None =
     star.mode_dim.createOrReplaceTempView("mode_dim")
     star.visa_dim.createOrReplaceTempView("visa_dim")
     star.result().createOrReplaceTempView("result")
-    return export_query(spark, query or "SELECT * FROM result", run_folder(spark, "export_query"), sep=sep)
+    return export_query(spark, query or "SELECT * FROM result", target or run_folder(spark, "export_query"), sep=sep)
 
 
-def check_table_counts(spark: SparkSession, folder: str) -> DataFrame:
+def check_table_counts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Build the star schema, then count its seven tables (fail on empty)."""
-    root = run_folder(spark, "star")
+    root = target or run_folder(spark, "star")
     wh = Warehouse(spark, f"{root}/warehouse")
     jobs.build_star_schema(wh, Sources.from_folder(spark, folder))
     return jobs.check_table_counts(wh)
 
 
-def check_published_documents(spark: SparkSession, folder: str) -> DataFrame:
+def check_published_documents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish the documents, then count them back (fail when none)."""
-    out = run_folder(spark, "documents")
+    out = target or run_folder(spark, "documents")
     jobs.publish_search_documents(spark, _model(spark, folder).star(), out)
     return jobs.check_published_documents(spark, out)
 
@@ -166,9 +167,9 @@ def trend_purpose_share(spark: SparkSession, folder: str) -> DataFrame:
     return trends.trend_purpose_share(_docs(spark, folder))
 
 
-def trend_dashboard_all(spark: SparkSession, folder: str) -> DataFrame:
+def trend_dashboard_all(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """All eight trends in one pass, stored as the dashboard's trend table."""
-    out = run_folder(spark, "dashboard")
+    out = target or run_folder(spark, "dashboard")
     trends.trend_dashboard_all(_docs(spark, folder)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -313,16 +314,16 @@ def rank_countries_by_score(spark: SparkSession, folder: str) -> DataFrame:
 # --- raw-record maintenance and data quality ------------------------------------
 
 
-def write_fact_by_period(spark: SparkSession, folder: str) -> DataFrame:
+def write_fact_by_period(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the fact partitioned by filing period; summarize each period."""
-    out = run_folder(spark, "fact_by_period")
+    out = target or run_folder(spark, "fact_by_period")
     write_by_period(clean_arrivals_with_period(Sources.from_folder(spark, folder).arrivals), out)
     return jobs.period_fact_summary(spark, out)
 
 
-def upsert_latest_records(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_latest_records(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge the raw arrivals into a current table of the latest record versions."""
-    out = run_folder(spark, "current")
+    out = target or run_folder(spark, "current")
     return records.upsert_latest(spark, out, Sources.from_folder(spark, folder).arrivals)
 
 
@@ -420,68 +421,63 @@ def sampled_trend_shares(spark: SparkSession, folder: str, fraction: float = 0.0
 # --- period runs ---------------------------------------------------------------------
 
 
-def monthly_batch_run(spark: SparkSession, folder: str, year: int | None = None, month: int | None = None) -> DataFrame:
+def monthly_batch_run(spark: SparkSession, folder: str, year: int | None = None, month: int | None = None, target: str | None = None) -> DataFrame:
     """Run one filing month end to end (by default the latest present)."""
     s = Sources.from_folder(spark, folder)
     if year is None or month is None:
         year, month = jobs.present_periods(s.arrivals)[-1]
-    return jobs.monthly_batch_run(spark, s, run_folder(spark, "monthly"), year, month)
+    return jobs.monthly_batch_run(spark, s, target or run_folder(spark, "monthly"), year, month)
 
 
-def backfill_year(spark: SparkSession, folder: str) -> DataFrame:
+def backfill_year(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Rebuild every filing period present in the arrivals."""
-    return jobs.backfill_year(spark, Sources.from_folder(spark, folder), run_folder(spark, "backfill"))
-
-
-def read_fact_period(spark: SparkSession, path: str, year: int, month: int) -> DataFrame:
-    """One stored period of a period-partitioned fact, by partition filter."""
-    return read_period(spark, path, year, month).drop("period_year", "period_month")
-
+    return jobs.backfill_year(spark, Sources.from_folder(spark, folder), target or run_folder(spark, "backfill"))
 
 
 # --- streaming jobs over the arrivals file as it lands ----------------------------
 
 
-def _stream_paths(spark: SparkSession, name: str) -> streams.StreamPaths:
-    root = run_folder(spark, name)
+def _stream_paths(spark: SparkSession, name: str, target: str | None) -> streams.StreamPaths:
+    root = target or run_folder(spark, name)
     return streams.StreamPaths(f"{root}/out", f"{root}/_checkpoint")
 
 
 def _raw_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return streams.raw_arrival_stream(spark, folder, file_glob="arrivals.parquet")
+    # A pattern, so that the table may be one file or a folder of part files.
+    return streams.raw_arrival_stream(spark, f"{folder.rstrip('/')}/arrivals.parque[t]")
 
 
-def stream_clean_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+def stream_clean_arrivals(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Clean arrivals as they land, appending to the fact exactly once."""
-    paths = _stream_paths(spark, "stream_fact")
+    paths = _stream_paths(spark, "stream_fact", target)
     streams.clean_stream(_raw_stream(spark, folder), paths)
     return streams.read_stream_output(spark, paths.output, schema=schemas.FACT)
 
 
-def stream_publish_documents(spark: SparkSession, folder: str) -> DataFrame:
+def stream_publish_documents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish documents as arrivals land, exactly once."""
-    paths = _stream_paths(spark, "stream_documents")
+    paths = _stream_paths(spark, "stream_documents", target)
     streams.publish_stream(_raw_stream(spark, folder), Sources.from_folder(spark, folder), paths)
     return streams.read_stream_output(spark, paths.output, "json", schemas.DOCUMENT)
 
 
-def stream_trend_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_trend_counts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Running dashboard counts by gender, purpose, weekday and airline."""
-    paths = _stream_paths(spark, "stream_trends")
+    paths = _stream_paths(spark, "stream_trends", target)
     streams.trend_counts_stream(_raw_stream(spark, folder), Sources.from_folder(spark, folder), paths)
     return streams.read_stream_output(spark, paths.output)
 
 
-def stream_dedupe_records(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dedupe_records(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Pass each distinct raw arrival row downstream once."""
-    paths = _stream_paths(spark, "stream_dedupe")
+    paths = _stream_paths(spark, "stream_dedupe", target)
     streams.dedupe_stream(_raw_stream(spark, folder), paths)
     return streams.read_stream_output(spark, paths.output)
 
 
-def stream_daily_counts_watermark(spark: SparkSession, folder: str, lateness: str = "7 days") -> DataFrame:
+def stream_daily_counts_watermark(spark: SparkSession, folder: str, lateness: str = "7 days", target: str | None = None) -> DataFrame:
     """Daily arrival counts, each day final after the lateness allowance."""
-    paths = _stream_paths(spark, "stream_daily")
+    paths = _stream_paths(spark, "stream_daily", target)
     streams.daily_counts_stream(_raw_stream(spark, folder), paths, lateness)
     return streams.read_stream_output(spark, paths.output)
 
@@ -496,26 +492,26 @@ def _store_metrics(spark: SparkSession, metrics: dict[str, float], path: str) ->
     spark.createDataFrame([row]).coalesce(1).write.mode("overwrite").json(path)
 
 
-def predict_stay_duration(spark: SparkSession, folder: str) -> DataFrame:
+def predict_stay_duration(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Predicted stay of each held-out labelled arrival; the model is saved."""
-    root = run_folder(spark, "stay_model")
+    root = target or run_folder(spark, "stay_model")
     fitted = learning.predict_stay_duration(_model(spark, folder).result(), f"{root}/model")
     _store_metrics(spark, fitted.metrics, f"{root}/metrics")
     return fitted.rows
 
 
-def classify_visit_purpose(spark: SparkSession, folder: str) -> DataFrame:
+def classify_visit_purpose(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Predicted purpose of each held-out labelled arrival; the model is saved."""
-    root = run_folder(spark, "purpose_model")
+    root = target or run_folder(spark, "purpose_model")
     fitted = learning.classify_visit_purpose(_model(spark, folder).result(), f"{root}/model")
     _store_metrics(spark, fitted.metrics, f"{root}/metrics")
     return fitted.rows
 
 
-def traveler_segments(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
+def traveler_segments(spark: SparkSession, folder: str, k: int = 6, target: str | None = None) -> DataFrame:
     """Segments of arrivals by age and stay; each arrival's segment is stored
     beside the result table."""
-    root = run_folder(spark, "segments")
+    root = target or run_folder(spark, "segments")
     result = _model(spark, folder).result()
     segments, points = learning.traveler_segments(result, k)
     learning.assign_segments(result, points).write.mode("overwrite").parquet(f"{root}/result_segments")

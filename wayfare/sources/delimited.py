@@ -5,13 +5,15 @@ double embedded quotes, keep leading and trailing blanks, and write null as a
 marker distinct from empty text, so every export reads back to the same rows
 with ``read_delimited``. Readers always take a declared schema and bind
 columns by position; malformed fields fail the job instead of becoming null.
-Text exactly equal to the null marker would read back as null, so pick a
-marker that the data never holds (the default is ``\\N``).
+With the default marker ``\\N``, text that starts with a backslash is written
+with one more, so that no text looks like the marker.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +38,11 @@ def _writer(df: DataFrame, sep: str, header: bool, null_value: str, mode: str):
     )
 
 
+def _change_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with every text column changed."""
+    return df.withColumns({f.name: change(F.col(f"`{f.name}`")) for f in df.schema if isinstance(f.dataType, T.StringType)})
+
+
 def write_delimited(
     df: DataFrame,
     path: str,
@@ -49,6 +56,10 @@ def write_delimited(
 
     With ``partition_by``, only the partitions present in ``df`` are replaced.
     """
+    if null_value == NULL_MARKER:
+        df = _change_text(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = _writer(df, sep, header, null_value, mode)
     if partition_by:
         w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
@@ -68,7 +79,7 @@ def read_delimited(
     ``header`` skips the first line of every file. A UTF-8 byte-order mark
     before the header is ignored with it. Quoted fields may span lines.
     """
-    return (
+    found = (
         spark.read.schema(schema)
         .option("sep", sep)
         .option("header", header)
@@ -83,6 +94,9 @@ def read_delimited(
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
+    if null_value != NULL_MARKER:
+        return found
+    return _change_text(found, lambda c: F.when(c.startswith("\\"), F.substring(c, 2, 1 << 30)).otherwise(c))
 
 
 def load_delimited(

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare import schemas
+from wayfare.session import is_missing_path
+from wayfare.sources.delimited import load_delimited
 
 TABLE_SCHEMAS = {
     "arrivals": schemas.RAW_ARRIVALS,
@@ -25,8 +27,17 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one of the arrival tables from ``folder`` with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read one of the arrival tables from ``folder`` with its declared schema.
+
+    A lookup without a Parquet file is read from ``<table>.csv``: comma
+    separated, with one header line and the columns in the schema's order.
+    """
+    try:
+        return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+    except Exception as error:
+        if name == "arrivals" or not is_missing_path(error):
+            raise
+        return load_delimited(spark, f"{folder.rstrip('/')}/{name}.csv", TABLE_SCHEMAS[name])
 
 
 class Sources:
@@ -86,8 +97,3 @@ class Sources:
     @property
     def visa_purposes(self) -> DataFrame:
         return self._get("visa_purposes")
-
-    def with_arrivals(self, arrivals: DataFrame) -> "Sources":
-        return Sources(
-            arrivals, self.country_codes, self.happiness_report, self.travel_modes, self.visa_purposes
-        )
