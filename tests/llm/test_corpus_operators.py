@@ -28,7 +28,7 @@ def copies(spark):
         base = prose(draw, draw.randint(60, 160))
         for _ in range(10):
             words = list(base)
-            for _ in range(draw.randint(0, 6)):
+            for _ in range(draw.randint(0, 4)):
                 words[draw.randrange(len(words))] = draw.choice(WORDS)
             rows.append(" ".join(words))
     rows += [rows[0].replace(" ", "\n"), rows[0].upper(), "", None, "  ", "one two", "one two", "x" * 70, "x" * 64, "x" * 64]

@@ -23,7 +23,10 @@ from wayfare.llm.common import map_texts, read_bytes, text_or_empty
 
 #: Entries of the broadcast table and of the sketch behind it. Both bound memory, not results.
 FREQUENT = 16_384
-TRACKED = 131_072
+TRACKED = 65_536
+
+#: Tasks that merge the sketches of all others.
+GROUPS = 256
 
 #: Distinct rare pre-tokens whose lengths a worker remembers before it starts afresh.
 CACHE_SIZE = 500_000
@@ -77,10 +80,16 @@ def _worker_lengths(tokenizer_file: bytes, frequent: tuple[tuple[str, int], ...]
 
 
 def frequent_pieces(docs: DataFrame, text_column: str = "text", most: int = FREQUENT) -> list[str]:
-    """The most frequent lower-case words of the whole corpus, by one mergeable sketch."""
-    words = docs.select(F.explode(F.split(F.lower(text_or_empty(text_column)), r"[^\p{L}]+")).alias("word"))
-    top = words.where("word != ''").agg(F.expr(f"approx_top_k(word, {most}, {TRACKED})").alias("top")).first()
-    return [row["item"] for row in top["top"] or []]
+    """The most frequent lower-case words of the whole corpus.
+
+    Each task sums up its words in one sketch; the sketches meet in GROUPS
+    tasks, whose candidates are then added up.
+    """
+    group = F.pmod(F.spark_partition_id(), F.lit(GROUPS)).alias("part")
+    words = docs.select(group, F.explode(F.split(F.lower(text_or_empty(text_column)), r"[^\p{L}]+")).alias("word"))
+    top = words.where("word != ''").groupBy("part").agg(F.expr(f"approx_top_k(word, {most}, {TRACKED})").alias("top"))
+    counts = top.select(F.explode("top").alias("t")).groupBy("t.item").agg(F.sum("t.count").alias("count"))
+    return [row["item"] for row in counts.orderBy(F.desc("count"), "item").limit(most).collect()]
 
 
 def count_tokens(
