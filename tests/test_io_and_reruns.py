@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime
 import os
-from collections import Counter
 import tempfile
+from collections import Counter
+from glob import glob
 
 import pytest
 
@@ -134,7 +135,7 @@ def test_upsert_is_idempotent_and_order_free(spark):
     ]
     df = spark.createDataFrame(rows, schemas.RAW_ARRIVALS)
     whole = sorted(tuple(r) for r in latest_versions(df).collect())
-    assert [r[5] for r in whole] == [20560.0, 20549.0, 20549.0]
+    assert [r[schemas.RAW_ARRIVALS.names.index("depdate")] for r in whole] == [20560.0, 20549.0, 20549.0]
     table = os.path.join(scratch(), "current")
     upsert_latest(spark, table, df.limit(2))
     upsert_latest(spark, table, spark.createDataFrame(rows[2:], schemas.RAW_ARRIVALS))
@@ -198,10 +199,10 @@ def test_upsert_rewrites_only_touched_blocks(spark):
     table = os.path.join(scratch(), "current")
     first = [raw_row(float(i), 20545.0, 20550.0, 101.0, 30.0, "F", 2.0, 1.0, "A1") for i in (1, 2, 1_500_000)]
     upsert_latest(spark, table, spark.createDataFrame(first, schemas.RAW_ARRIVALS))
-    untouched = sorted(os.listdir(os.path.join(table, "cicid_block=1")))
     newer = [raw_row(2.0, 20545.0, 20560.0, 101.0, 30.0, "F", 2.0, 1.0, "A1", dtadfile="20160405")]
     stored = upsert_latest(spark, table, spark.createDataFrame(newer, schemas.RAW_ARRIVALS))
-    assert sorted(os.listdir(os.path.join(table, "cicid_block=1"))) == untouched
+    versions = sorted(glob(os.path.join(table, "current", "version=*")))
+    assert [sorted(os.listdir(v)) for v in versions] == [["cicid_block=0", "cicid_block=1"], ["cicid_block=0"]]
     deps = {r["cicid"]: r["depdate"] for r in stored.collect()}
     assert deps == {1.0: 20550.0, 2.0: 20560.0, 1_500_000.0: 20550.0}
 

@@ -14,9 +14,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfare.functions import age_band, stay_bucket, truncate_to_int
+from wayfare.functions import SAS_EPOCH, age_band, as_number, stay_bucket, truncate_to_int
 from wayfare.operators.enrich import Baseline
 from wayfare.operators.trends import share_of_total
+from wayfare.session import checkpoint_root
 
 
 def _rows() -> Column:
@@ -456,3 +457,42 @@ def visa_class_mix(labelled: DataFrame) -> DataFrame:
     return counts.withColumn("share_in_visa", share_of_total("n", "visa")).withColumn(
         "purposes", F.count(F.lit(1)).over(Window.partitionBy("visatype"))
     )
+
+
+def stay_survival_curve(latest: DataFrame, visa_purposes: DataFrame) -> DataFrame:
+    """Share of travellers still present after each number of days, per purpose.
+
+    Takes the latest version of each record. The product-limit estimate counts
+    travellers without a departure up to the end of observation (the latest
+    real filing date) as present until then. One row per purpose and number of
+    days after which someone left; travellers with a negative stay are left out.
+    """
+    filed = F.when(F.col("dtadfile").rlike("^[0-9]{8}$"), F.try_to_date("dtadfile", "yyyyMMdd"))
+    per_day = (
+        latest.where(as_number("arrdate").isNotNull())
+        .groupBy(
+            F.col("i94visa").alias("id"),
+            F.floor("arrdate").alias("arrived"),
+            F.floor(as_number("depdate")).alias("left"),
+        )
+        .agg(_rows().alias("n"), F.max(filed).alias("filed"))
+        .join(visa_purposes.select(F.col("id").cast("double").alias("id"), "visa"), "id")
+    )
+    # The end is known only after all rows are read: keep the counts, not the rows.
+    checkpoint_root(latest.sparkSession)
+    per_day = per_day.checkpoint(eager=True)
+    end = F.lit(per_day.agg(F.datediff(F.max("filed"), F.lit(SAS_EPOCH))).first()[0]).cast("bigint")
+    departed = F.coalesce(F.col("left") <= end, F.lit(False))
+    stays = (
+        per_day.groupBy("visa", (F.when(departed, F.col("left")).otherwise(end) - F.col("arrived")).alias("days"))
+        .agg(F.sum("n").alias("n"), F.sum(F.when(departed, F.col("n")).otherwise(0)).alias("departed"))
+        .where(F.col("days") >= 0)
+    )
+    longest_first = Window.partitionBy("visa").orderBy(F.col("days").desc())
+    shortest_first = Window.partitionBy("visa").orderBy("days")
+    return (
+        stays.withColumn("at_risk", F.sum("n").over(longest_first))
+        .where(F.col("departed") > 0)
+        .withColumn("still_present", F.product(1 - F.col("departed") / F.col("at_risk")).over(shortest_first))
+        .select("visa", F.col("days").cast("int").alias("days"), "at_risk", "departed", "still_present")
+    )

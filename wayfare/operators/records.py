@@ -1,19 +1,20 @@
-"""Record-level maintenance of raw arrivals: removing re-delivered copies and
-keeping only the latest version of each record id.
+"""Record-level maintenance of raw arrivals: removing re-delivered copies,
+keeping the latest version of each record id, and listing all its versions.
 
-Both are aggregations, not windows: a record id or a repeated row that holds
-a large share of the data is combined inside each task before the shuffle,
-so no task ever receives all copies of a hot key.
+Copies and older versions are removed by aggregations: a record id or a
+repeated row that holds a large share of the data is combined inside each task
+before the shuffle, so no task ever receives all copies of a hot key. Only the
+history needs a window, over the distinct versions of an id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wayfare.functions import as_number
-from wayfare.session import checkpoint_root, is_missing_path
+from wayfare.session import checkpoint_root
+from wayfare.sources.blocks import ID_BLOCK_SIZE, BlockTables
 
 
 def _rows() -> Column:
@@ -21,7 +22,7 @@ def _rows() -> Column:
     return F.count(F.lit(1))
 
 
-# Raw columns kept in the current-version table of each record id.
+# Raw columns that reports on the current version of each record id return.
 CURRENT_COLUMNS = [
     "cicid",
     "i94yr",
@@ -36,6 +37,8 @@ CURRENT_COLUMNS = [
     "airline",
     "dtadfile",
 ]
+# Columns that the version history adds.
+VERSION_COLUMNS = ["version", "valid_from", "valid_to", "is_current", "changed"]
 
 
 def distinct_with_counts(raw: DataFrame, count_name: str = "occurrences") -> DataFrame:
@@ -44,6 +47,20 @@ def distinct_with_counts(raw: DataFrame, count_name: str = "occurrences") -> Dat
     return raw.groupBy(*raw.columns).agg(_rows().alias(count_name))
 
 
+def repeat_rows(counted: DataFrame, count_name: str, number_name: str | None = None, step: int = 100_000) -> DataFrame:
+    """Turn each row into as many rows as its count says, numbered from 1 if asked.
+
+    Counts are cut into steps first, so that no array is longer than ``step``.
+    """
+    n, first = F.col(count_name), F.col("_first")
+    return (
+        counted.withColumn("_first", F.explode(F.sequence(F.lit(1).cast("bigint"), n, F.lit(step).cast("bigint"))))
+        .withColumn("_number", F.explode(F.sequence(first, F.least(first + step - 1, n))))
+        .withColumns({number_name: F.col("_number")} if number_name else {})
+        .drop(count_name, "_first", "_number")
+    )
+
+
 def repeated_record_report(distinct_rows: DataFrame, count_name: str = "occurrences") -> DataFrame:
     """Per record id seen in more than one row: rows, distinct rows and copies.
 
@@ -57,95 +74,90 @@ def repeated_record_report(distinct_rows: DataFrame, count_name: str = "occurren
     )
 
 
-def _version_key(df: DataFrame, columns: list[str]) -> Column:
-    """Ordering of versions of one record: latest filing date, then latest
-    departure, then latest arrival (null and NaN lowest), then the remaining
-    columns so that the pick never depends on input order."""
-    lead = [
-        F.col("dtadfile").alias("_k1"),
-        as_number("depdate").alias("_k2"),
-        as_number("arrdate").alias("_k3"),
-    ]
-    types = {f.name: f.dataType for f in df.schema.fields}
-    rest = [
-        (as_number(c) if isinstance(types[c], T.DoubleType) else F.col(c)).alias(f"_r{i}")
-        for i, c in enumerate(columns)
-    ]
-    return F.struct(*lead, *rest, F.struct(*[F.col(c) for c in columns]).alias("_row"))
-
-
-def latest_versions(records: DataFrame, columns: list[str] = CURRENT_COLUMNS) -> DataFrame:
+def version_fields(records: DataFrame) -> list[Column]:
+    """Ordering of the versions of one record, ascending: filing date, then
+    departure, then arrival, then every remaining column in table order, so
+    that the pick never depends on input order. Null ranks lowest, then NaN.
+
+    Each number gives two fields, its value and whether it is NaN, from which
+    the value can be restored.
+    """
+    lead = ["dtadfile", "depdate", "arrdate"]
+    types = dict(records.dtypes)
+    fields = []
+    for c in lead + [c for c in records.columns if c not in lead]:
+        if types[c] == "double":
+            fields += [as_number(c).alias(c), F.isnan(c).alias(f"{c}_nan")]
+        else:
+            fields.append(F.col(c))
+    return fields
+
+
+def latest_versions(records: DataFrame) -> DataFrame:
     """One row per non-null record id: its latest version, columns unchanged.
 
-    The pick is a ``max`` over a version key, an associative aggregate, so
+    The pick is a ``max`` over the version fields, an associative aggregate, so
     merging rows in any order or in several batches gives the same table, and
     merging a batch again changes nothing.
     """
+    def restored(name: str, kind: str) -> Column:
+        value = F.col(f"_v.{name}")
+        return F.when(F.col(f"_v.{name}_nan"), F.lit(float("nan"))).otherwise(value) if kind == "double" else value
+
     return (
         records.where(F.col("cicid").isNotNull())
-        .groupBy("cicid")
-        .agg(F.max(_version_key(records, columns)).alias("_v"))
-        .select(*[F.col(f"_v._row.{c}").alias(c) for c in columns])
+        .groupBy(F.col("cicid").alias("_id"))
+        .agg(F.max(F.struct(*version_fields(records))).alias("_v"))
+        .select(*[restored(name, kind).alias(name) for name, kind in records.dtypes])
     )
 
 
-# Record ids per block of the stored current table: a merge reads and
-# rewrites only the blocks its batch touches.
-ID_BLOCK_SIZE = 1_000_000
-BLOCK_COLUMN = "cicid_block"
+def version_history(records: DataFrame) -> DataFrame:
+    """Every distinct version of each record id, numbered from oldest to latest.
 
+    A version is valid from its filing date up to, not including, the next
+    version's. ``changed`` names the columns that differ from the version
+    before. Rows without a record id are left out.
+    """
+    columns = records.columns
+    versions = records.where(F.col("cicid").isNotNull()).distinct()
+    order = Window.partitionBy("cicid").orderBy(*version_fields(versions))
+    filed = F.when(F.col("dtadfile").rlike("^[0-9]{8}$"), F.try_to_date("dtadfile", "yyyyMMdd"))
+    numbered = versions.select(
+        "*",
+        F.row_number().over(order).alias("version"),
+        filed.alias("valid_from"),
+        F.lead(filed).over(order).alias("valid_to"),
+        F.lead(F.lit(False), 1, True).over(order).alias("is_current"),
+        F.lag(F.struct(*columns)).over(order).alias("_before"),
+    )
+    changes = [F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in columns]
+    changed = F.when(F.col("version") > 1, F.concat_ws(",", *changes)).otherwise(F.lit(""))
+    return numbered.withColumn("changed", changed).drop("_before")
 
-def _block(c: str = "cicid", size: int = ID_BLOCK_SIZE) -> Column:
-    return F.floor(F.col(c) / F.lit(float(size))).cast("long")
 
+def merge_batch(store: BlockTables, batch: DataFrame, table: str = "current") -> DataFrame:
+    """The latest version of every record id in ``batch``, stored versions included.
 
-def read_current(spark: SparkSession, table_path: str, columns: list[str] = CURRENT_COLUMNS) -> DataFrame:
-    """The stored current-version table, without its block column."""
-    return spark.read.parquet(table_path).select(*columns)
+    Checkpointed, since the tables built from it replace what it reads.
+    """
+    incoming = batch.where(F.col("cicid").isNotNull())
+    stored = store.read_touched(table, incoming.schema, incoming)
+    if stored is not None:
+        incoming = incoming.unionByName(stored.join(incoming.select("cicid").distinct(), "cicid", "left_semi"))
+    checkpoint_root(batch.sparkSession)
+    return latest_versions(incoming).checkpoint(eager=True)
 
 
 def upsert_latest(
-    spark: SparkSession,
-    table_path: str,
-    batch: DataFrame,
-    columns: list[str] = CURRENT_COLUMNS,
-    block_size: int = ID_BLOCK_SIZE,
+    spark: SparkSession, table_path: str, batch: DataFrame, block_size: int = ID_BLOCK_SIZE
 ) -> DataFrame:
-    """Merge a batch of raw records into the stored current-version table.
+    """Merge a batch of raw records into the stored table of latest versions.
 
-    The table is partitioned by blocks of record ids. Only the blocks the
-    batch touches are read, merged and replaced (dynamic partition
-    overwrite); all others stay as they are. The merged blocks are
-    checkpointed to the session's checkpoint folder first, so the overwrite
-    never reads the files it replaces. Returns the stored table as read back.
+    Only the blocks of record ids that the batch touches are read and written
+    anew; a stopped merge leaves the table as it was. Returns the stored table.
     """
-    incoming = batch.select(*columns).where(F.col("cicid").isNotNull())
-    schema = T.StructType(
-        [f for f in batch.select(*columns).schema.fields] + [T.StructField(BLOCK_COLUMN, T.LongType())]
-    )
-    try:
-        current = spark.read.schema(schema).parquet(table_path)
-    except Exception as e:  # no table stored yet: the batch is the whole input
-        if not is_missing_path(e):
-            raise
-        current = None
-    if current is None:
-        merged_input = incoming
-    else:
-        # Only the stored blocks that the batch touches take part.
-        touched = incoming.select(_block(size=block_size).alias(BLOCK_COLUMN)).distinct()
-        current = current.join(touched, BLOCK_COLUMN, "left_semi")
-        merged_input = current.select(*columns).unionByName(incoming)
-    checkpoint_root(spark)
-    merged = (
-        latest_versions(merged_input, columns)
-        .withColumn(BLOCK_COLUMN, _block(size=block_size))
-        .checkpoint(eager=True)
-    )
-    (
-        merged.hint("rebalance", BLOCK_COLUMN).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BLOCK_COLUMN)
-        .parquet(table_path)
-    )
-    return read_current(spark, table_path, columns)
+    store = BlockTables(spark, table_path, block_size)
+    latest = merge_batch(store, batch)
+    store.merge(latest, {"current": latest})
+    return store.read("current", latest.schema)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare import schemas
-from wayfare.operators import analytics, learning, quality, records, sketches, trends
+from wayfare.operators import analytics, forecast, learning, quality, records, release, sketches, trends
 from wayfare.operators.cleaning import clean_arrivals_with_period, keep_clean, reject_arrivals, to_fact_columns
 from wayfare.operators.enrich import baseline_rows, fetch_baseline
 from wayfare.operators.star import Star, build_happiness_dim, name_key
@@ -72,6 +72,13 @@ def publish_search_documents(spark: SparkSession, folder: str, target: str | Non
     return jobs.publish_search_documents(spark, m.star(), target or run_folder(spark, "documents"))
 
 
+def publish_index_bulk(
+    spark: SparkSession, folder: str, index: str = "immigration-", target: str | None = None
+) -> DataFrame:
+    """Write the search documents in the index's bulk format and read them back."""
+    return jobs.publish_index_bulk(spark, _docs(spark, folder), target or run_folder(spark, "bulk"), index)
+
+
 def load_lookup_tables(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load the four lookups into typed tables and report rows per table."""
     wh = Warehouse(spark, f"{target or run_folder(spark, 'lookups')}/warehouse")
@@ -324,7 +331,53 @@ def write_fact_by_period(spark: SparkSession, folder: str, target: str | None =
 def upsert_latest_records(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge the raw arrivals into a current table of the latest record versions."""
     out = target or run_folder(spark, "current")
-    return records.upsert_latest(spark, out, Sources.from_folder(spark, folder).arrivals)
+    current = records.upsert_latest(spark, out, Sources.from_folder(spark, folder).arrivals)
+    return current.select(*records.CURRENT_COLUMNS)
+
+
+def record_version_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store every version of each record with its dates and changes."""
+    out = target or run_folder(spark, "versions")
+    records.version_history(Sources.from_folder(spark, folder).arrivals).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select(*records.CURRENT_COLUMNS, *records.VERSION_COLUMNS)
+
+
+def refresh_corrected_warehouse(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Deliver the filing periods one after another; return the documents stored at the end."""
+    s = Sources.from_folder(spark, folder)
+    periods = s.arrivals.select("i94yr", "i94mon").distinct().orderBy("i94yr", "i94mon").collect()
+    files = (
+        s.arrivals.where(F.col("i94yr").eqNullSafe(p["i94yr"]) & F.col("i94mon").eqNullSafe(p["i94mon"])) for p in periods
+    )
+    return jobs.refresh_warehouse(spark, s, target or run_folder(spark, "refreshed"), files)
+
+
+def _latest_model(spark: SparkSession, folder: str) -> ArrivalModel:
+    """The arrival model over the latest version of each record."""
+    s = Sources.from_folder(spark, folder)
+    latest = records.latest_versions(s.arrivals)
+    return ArrivalModel(Sources(latest, s.country_codes, s.happiness_report, s.travel_modes, s.visa_purposes))
+
+
+def release_anonymous_extract(spark: SparkSession, folder: str, k: int = 10, target: str | None = None) -> DataFrame:
+    """Store an extract in which every traveller looks like at least k - 1 others,
+    and beside it how many rows each level released or suppressed (level null)."""
+    root = target or run_folder(spark, "extract")
+    levels = release.anonymity_levels(_latest_model(spark, folder).result(), k)
+    levels.write.mode("overwrite").parquet(f"{root}/groups")
+    levels = spark.read.parquet(f"{root}/groups")
+    release.release_rows(levels).write.mode("overwrite").parquet(f"{root}/extract")
+    report = levels.groupBy("level").agg(F.sum("n").alias("rows"))
+    report.write.mode("overwrite").parquet(f"{root}/report")
+    suppressed = spark.read.parquet(f"{root}/report").where("level IS NULL").first()
+    log.info("suppressed rows: %s", suppressed["rows"] if suppressed else 0)
+    return spark.read.parquet(f"{root}/extract")
+
+
+def stay_survival_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of travellers still present after each number of days, per purpose."""
+    s = Sources.from_folder(spark, folder)
+    return analytics.stay_survival_curve(records.latest_versions(s.arrivals), s.visa_purposes)
 
 
 def dedupe_raw_arrivals(spark: SparkSession, folder: str) -> DataFrame:
@@ -508,6 +561,17 @@ def classify_visit_purpose(spark: SparkSession, folder: str, target: str | None
     return fitted.rows
 
 
+def forecast_port_arrivals(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Forecast of the last four weeks per port beside what came; the model, its
+    errors and a forecast for the four weeks ahead are stored."""
+    root = target or run_folder(spark, "port_forecast")
+    found = forecast.forecast_port_arrivals(Sources.from_folder(spark, folder).arrivals, f"{root}/model")
+    if found.metrics:
+        _store_metrics(spark, found.metrics, f"{root}/metrics")
+    found.ahead.write.mode("overwrite").parquet(f"{root}/ahead")
+    return found.withheld
+
+
 def traveler_segments(spark: SparkSession, folder: str, k: int = 6, target: str | None = None) -> DataFrame:
     """Segments of arrivals by age and stay; each arrival's segment is stored
     beside the result table."""

@@ -10,6 +10,15 @@ values are truncated first), and ``DATE + INTEGER`` adds days.
 
 from __future__ import annotations
 
+# The columns of the raw arrivals in table order, and whether they are numbers.
+_RAW_COLUMNS = {
+    "cicid": True, "i94yr": True, "i94mon": True, "i94cit": True, "i94res": True, "i94port": False,
+    "arrdate": True, "i94mode": True, "i94addr": False, "depdate": True, "i94bir": True, "i94visa": True,
+    "count": True, "dtadfile": False, "visapost": False, "occup": False, "entdepa": False, "entdepd": False,
+    "entdepu": False, "matflag": False, "biryear": True, "dtaddto": False, "gender": False, "insnum": False,
+    "airline": False, "admnum": True, "fltno": False, "visatype": False,
+}
+
 # Raw rows that pass every cleaning rule (NaN counts as null).
 _CLEAN = """
     arrdate IS NOT NULL AND NOT isnan(arrdate)
@@ -336,31 +345,100 @@ FROM arrivals WHERE {_CLEAN} GROUP BY 1, 2"""
 # Latest version per record id: greatest filing date (null oldest); among
 # different rows with that date the greatest departure (null and NaN lowest),
 # then the greatest arrival, then the remaining columns (null lowest).
-LATEST_RECORDS_SQL = """
-WITH versions AS (
-  SELECT DISTINCT cicid, i94yr, i94mon, i94res, arrdate, depdate, i94bir, gender, i94visa,
-         i94mode, airline, dtadfile
-  FROM arrivals WHERE cicid IS NOT NULL
-),
+def _newest_first(column: str) -> str:
+    """Descending order of one column: numbers and text, then NaN, then null."""
+    if not _RAW_COLUMNS[column]:
+        return f'"{column}" DESC NULLS LAST'
+    return f'CASE WHEN isnan("{column}") THEN 1 WHEN "{column}" IS NULL THEN 2 ELSE 0 END, "{column}" DESC'
+
+
+#: Rank 1 is the latest version of a record; copies of a row count once.
+_RANKED_VERSIONS = f"""
 ranked AS (
-  SELECT *, row_number() OVER (
-    PARTITION BY cicid
-    ORDER BY dtadfile DESC NULLS LAST,
-             CASE WHEN isnan(depdate) THEN NULL ELSE depdate END DESC NULLS LAST,
-             CASE WHEN isnan(arrdate) THEN NULL ELSE arrdate END DESC NULLS LAST,
-             i94yr DESC NULLS LAST, i94mon DESC NULLS LAST,
-             CASE WHEN isnan(i94res) THEN NULL ELSE i94res END DESC NULLS LAST,
-             CASE WHEN isnan(i94bir) THEN NULL ELSE i94bir END DESC NULLS LAST,
-             gender DESC NULLS LAST,
-             CASE WHEN isnan(i94visa) THEN NULL ELSE i94visa END DESC NULLS LAST,
-             CASE WHEN isnan(i94mode) THEN NULL ELSE i94mode END DESC NULLS LAST,
-             airline DESC NULLS LAST) AS rn
-  FROM versions
-)
+  SELECT *, row_number() OVER (PARTITION BY cicid ORDER BY
+    {", ".join(_newest_first(c) for c in ["dtadfile", "depdate", "arrdate", *_RAW_COLUMNS])}) AS rn
+  FROM (SELECT DISTINCT * FROM arrivals WHERE cicid IS NOT NULL)
+)"""
+
+LATEST_RECORDS_SQL = f"""
+WITH {_RANKED_VERSIONS}
 SELECT cicid, i94yr, i94mon, i94res, arrdate, depdate, i94bir, gender, i94visa, i94mode,
        airline, dtadfile
 FROM ranked WHERE rn = 1"""
 
+#: The common table expressions over the latest version of each record instead of all arrivals.
+_LATEST_BASE = _BASE.replace("FROM arrivals WHERE", "FROM ranked WHERE rn = 1 AND").replace(
+    "WITH fact", f"WITH {_RANKED_VERSIONS},\nfact"
+)
+
+LATEST_DOCUMENTS_SQL = _LATEST_BASE + "SELECT * FROM documents"
+
+# Country, lowest and highest age in a released row, from most to least detail.
+_AGE_BAND = "CAST(floor(age / 10) * 10 AS INTEGER)"
+_DETAIL = [
+    ("country", "age", "age"),
+    ("country", _AGE_BAND, f"{_AGE_BAND} + 9"),
+    ("NULL", _AGE_BAND, f"{_AGE_BAND} + 9"),
+    ("NULL", "NULL", "NULL"),
+]
+
+#: Groups of at least ten, level by level; each level sees the rows that the one before left.
+ANONYMOUS_EXTRACT_SQL = _LATEST_BASE + """,
+left_0 AS (SELECT *, CAST(date_trunc('month', arrival_date) AS DATE) AS month, 0 AS alike FROM result)""" + "".join(
+    f""",
+left_{level} AS (
+  SELECT * REPLACE (count(*) OVER (PARTITION BY month, {country}, region, {low}, gender, visa, mode) AS alike)
+  FROM left_{level - 1} WHERE alike < 10
+)"""
+    for level, (country, low, _) in enumerate(_DETAIL, 1)
+) + "\nUNION ALL".join(
+    f"""
+SELECT month, {country} AS country, region, {low} AS age_from, {high} AS age_to, gender, visa, mode,
+  {level} AS level, duration FROM left_{level} WHERE alike >= 10"""
+    for level, (country, low, high) in enumerate(_DETAIL, 1)
+)
+
+VERSION_HISTORY_SQL = f"""
+WITH versions AS (SELECT DISTINCT * FROM arrivals WHERE cicid IS NOT NULL),
+numbered AS (
+  SELECT *, CAST(row_number() OVER oldest_first AS INTEGER) AS version,
+    CASE WHEN regexp_full_match(dtadfile, '[0-9]{{8}}')
+         THEN CAST(try_strptime(dtadfile, '%Y%m%d') AS DATE) END AS valid_from,
+    {", ".join(f'lag("{c}") OVER oldest_first AS "before_{c}"' for c in _RAW_COLUMNS)}
+  FROM (SELECT *, {", ".join(f'CASE WHEN "{c}" IS NULL THEN 0 {f'WHEN isnan("{c}") THEN 1' if num else ""} ELSE 2 END AS "rank_{c}"'
+                             for c, num in _RAW_COLUMNS.items())} FROM versions)
+  WINDOW oldest_first AS (PARTITION BY cicid ORDER BY
+    {", ".join(f'"rank_{c}", "{c}"' for c in ["dtadfile", "depdate", "arrdate", *_RAW_COLUMNS])})
+)
+SELECT cicid, i94yr, i94mon, i94res, arrdate, depdate, i94bir, gender, i94visa, i94mode, airline, dtadfile,
+  version, valid_from, lead(valid_from) OVER later AS valid_to,
+  lead(version) OVER later IS NULL AS is_current,
+  CASE WHEN version = 1 THEN '' ELSE concat_ws(',',
+    {", ".join(f"""CASE WHEN "{c}" IS DISTINCT FROM "before_{c}" THEN '{c}' END""" for c in _RAW_COLUMNS)}) END AS changed
+FROM numbered WINDOW later AS (PARTITION BY cicid ORDER BY version)"""
+
+STAY_SURVIVAL_SQL = f"""
+WITH {_RANKED_VERSIONS},
+known AS (
+  SELECT visa, floor(arrdate) AS arrived, CASE WHEN NOT isnan(depdate) THEN floor(depdate) END AS gone,
+    CASE WHEN regexp_full_match(dtadfile, '[0-9]{{8}}')
+         THEN CAST(try_strptime(dtadfile, '%Y%m%d') AS DATE) - DATE '1960-01-01' END AS filed
+  FROM ranked JOIN visa_purposes ON i94visa = id WHERE rn = 1 AND arrdate IS NOT NULL AND NOT isnan(arrdate)
+),
+stays AS (
+  SELECT visa, coalesce(gone <= last, false) AS has_left, CASE WHEN gone <= last THEN gone ELSE last END - arrived AS days
+  FROM known, (SELECT max(filed) AS last FROM known)
+),
+per_day AS (
+  SELECT visa, days, count(*) AS n, count(*) FILTER (has_left) AS departed FROM stays WHERE days >= 0 GROUP BY ALL
+),
+risks AS (
+  SELECT *, sum(n) OVER (PARTITION BY visa ORDER BY days DESC) AS at_risk FROM per_day
+)
+SELECT visa, CAST(days AS INTEGER) AS days, CAST(at_risk AS BIGINT) AS at_risk, departed,
+  product(1 - departed / at_risk) OVER (PARTITION BY visa ORDER BY days) AS still_present
+FROM risks WHERE departed > 0"""
+
 REPEATED_RECORDS_SQL = """
 WITH distinct_rows AS (
   SELECT cicid, count(*) AS k FROM arrivals GROUP BY ALL
@@ -466,16 +544,6 @@ SELECT filed_year, filed_month, arrival_year, arrival_month, count(*) AS rows FR
 WHERE arrival_year * 12 + arrival_month < filed_year * 12 + filed_month
 GROUP BY 1, 2, 3, 4"""
 
-RAW_NULL_PROFILE_COLUMNS = [
-    ("cicid", True), ("i94yr", True), ("i94mon", True), ("i94cit", True), ("i94res", True),
-    ("i94port", False), ("arrdate", True), ("i94mode", True), ("i94addr", False),
-    ("depdate", True), ("i94bir", True), ("i94visa", True), ("count", True),
-    ("dtadfile", False), ("visapost", False), ("occup", False), ("entdepa", False),
-    ("entdepd", False), ("entdepu", False), ("matflag", False), ("biryear", True),
-    ("dtaddto", False), ("gender", False), ("insnum", False), ("airline", False),
-    ("admnum", True), ("fltno", False), ("visatype", False),
-]
-
 RAW_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{c}' AS column_name, count(*) AS rows,
        CAST(count(*) - count("{c}") AS BIGINT) AS nulls,
@@ -483,7 +551,7 @@ RAW_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
        CAST({'0' if num else f"sum(CASE WHEN rtrim(\"{c}\") = '' THEN 1 ELSE 0 END)"} AS BIGINT) AS blanks,
        count(DISTINCT "{c}") AS distinct_values
 FROM arrivals"""
-    for c, num in RAW_NULL_PROFILE_COLUMNS
+    for c, num in _RAW_COLUMNS.items()
 )
 
 LOOKUP_ROW_COUNTS_SQL = """

@@ -1,0 +1,92 @@
+"""Tables cut into blocks of record ids, changed block by block.
+
+A merge writes new versions of the blocks it touches beside the old ones and
+then records them in one small file, which switches all tables of the store at
+once. A merge that stops earlier leaves files that no reader looks at, and the
+store as it was. Old versions stay on disk; one merge may run at a time.
+"""
+
+from __future__ import annotations
+
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from wayfare.session import checkpoint_root, is_missing_path
+
+# Record ids per block: small enough to rewrite, large enough for few files.
+ID_BLOCK_SIZE = 1_000_000
+PLACE = T.StructType([T.StructField("version", T.StringType()), T.StructField("cicid_block", T.LongType())])
+
+
+class BlockTables:
+    """Tables with a ``cicid`` column under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str, block_size: int = ID_BLOCK_SIZE):
+        self.spark, self.root, self.block_size = spark, root.rstrip("/"), block_size
+
+    def _block(self) -> Column:
+        return F.floor(F.col("cicid") / F.lit(float(self.block_size))).cast("long").alias("cicid_block")
+
+    def _switched(self) -> DataFrame | None:
+        """One row per merge and block it wrote; None before the first merge."""
+        try:
+            return self.spark.read.schema(PLACE).parquet(f"{self.root}/versions")
+        except Exception as error:
+            if is_missing_path(error):
+                return None
+            raise
+
+    def _live(self) -> DataFrame | None:
+        """The version that counts of each block."""
+        switched = self._switched()
+        return None if switched is None else switched.groupBy("cicid_block").agg(F.max("version").alias("version"))
+
+    def _rows(self, table: str, schema: T.StructType, places: DataFrame) -> DataFrame:
+        files = self.spark.read.schema(T.StructType(schema.fields + PLACE.fields)).parquet(f"{self.root}/{table}")
+        return files.join(places, PLACE.names, "left_semi").select(*schema.names)
+
+    def read(self, table: str, schema: T.StructType) -> DataFrame:
+        """All rows of a table as of the last finished merge."""
+        live = self._live()
+        return self.spark.createDataFrame([], schema) if live is None else self._rows(table, schema, live)
+
+    def read_touched(self, table: str, schema: T.StructType, records: DataFrame) -> DataFrame | None:
+        """The rows in the blocks that ``records`` fall into; None before the first merge."""
+        live = self._live()
+        if live is None:
+            return None
+        return self._rows(table, schema, live.join(records.select(self._block()).distinct(), "cicid_block", "left_semi"))
+
+    def merge(self, records: DataFrame, tables: dict[str, DataFrame]) -> None:
+        """In each table, replace the rows of the ids in ``records`` by the given ones.
+
+        ``records`` has one row per id. An id without given rows loses its rows;
+        those of other ids stay.
+        """
+        live = self._live()
+        last = None if live is None else live.agg(F.max("version")).first()[0]
+        version = f"{int(last.split('-')[0]) + 1 if last else 1:012d}-{uuid.uuid4().hex}"
+        checkpoint_root(self.spark)
+        touched = records.select(self._block()).distinct().checkpoint(eager=True)
+        # Small, and read once per table.
+        places = None if live is None else live.join(touched, "cicid_block", "left_semi").checkpoint(eager=True)
+
+        def write(table: str, rows: DataFrame) -> None:
+            if places is not None:
+                kept = self._rows(table, rows.schema, places)
+                rows = kept.join(records.select("cicid"), "cicid", "left_anti").unionByName(rows)
+            (
+                rows.select("*", F.lit(version).alias("version"), self._block())
+                .hint("rebalance", "cicid_block")
+                .write.mode("append").partitionBy(*PLACE.names).parquet(f"{self.root}/{table}")
+            )
+
+        with ThreadPoolExecutor(len(tables)) as pool:
+            list(pool.map(write, tables.keys(), tables.values()))
+        # One file, so that the switch is seen as a whole or not at all.
+        switch = touched.select(F.lit(version).alias("version"), "cicid_block").coalesce(1)
+        switch.write.mode("append").parquet(f"{self.root}/versions")
