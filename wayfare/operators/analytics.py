@@ -213,39 +213,45 @@ def visitors_present_per_day(result: DataFrame) -> DataFrame:
     """Daily arrivals, departures and visitors present, over the whole period.
 
     A visitor is present from the arrival day up to the day before departure;
-    a same-day visitor is present on the arrival day. Each row becomes three
-    dated events (arrive, depart, leave), summed per day and accumulated over
-    the calendar from the first arrival to the last departure.
+    a same-day visitor is present on the arrival day. Rows are counted per pair
+    of days first; only those counts become dated events (arrive, depart,
+    leave). Days without events repeat the number present from the day before.
     """
+    pairs = result.groupBy("arrival_date", "departure_date").agg(_rows().alias("n"))
     same_day = F.col("departure_date") <= F.col("arrival_date")
     leave = F.when(same_day, F.date_add("arrival_date", 1)).otherwise(F.col("departure_date"))
-    ev = F.array(
-        F.struct(F.col("arrival_date").alias("d"), F.lit(1).alias("a"), F.lit(0).alias("p"), F.lit(1).alias("x")),
-        F.struct(F.col("departure_date").alias("d"), F.lit(0).alias("a"), F.lit(1).alias("p"), F.lit(0).alias("x")),
-        F.struct(leave.alias("d"), F.lit(0).alias("a"), F.lit(0).alias("p"), F.lit(-1).alias("x")),
-    )
-    daily = (
-        result.select(F.explode(ev).alias("e"))
-        .groupBy(F.col("e.d").alias("day"))
-        .agg(
-            F.sum("e.a").cast("bigint").alias("arrivals"),
-            F.sum("e.p").cast("bigint").alias("departures"),
-            F.sum("e.x").cast("bigint").alias("delta"),
+    n, none = F.col("n"), F.lit(0).cast("bigint")
+
+    def event(day: Column, arrivals: Column, departures: Column, change: Column) -> Column:
+        return F.struct(
+            day.alias("day"), arrivals.alias("arrivals"), departures.alias("departures"), change.alias("change")
         )
+
+    events = F.array(
+        event(F.col("arrival_date"), n, none, n),
+        event(F.col("departure_date"), none, n, none),
+        event(leave, none, none, -n),
     )
-    bounds = result.agg(F.min("arrival_date").alias("lo"), F.max("departure_date").alias("hi"))
-    days = _calendar(bounds, "lo", "hi")
-    w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        days.join(daily, "day", "left")
-        .select(
-            "day",
-            F.coalesce("arrivals", F.lit(0)).alias("arrivals"),
-            F.coalesce("departures", F.lit(0)).alias("departures"),
-            F.coalesce("delta", F.lit(0)).alias("delta"),
-        )
-        .withColumn("present", F.sum("delta").over(w).cast("bigint"))
-        .drop("delta")
+    daily = (
+        pairs.select(F.explode(events).alias("e")).select("e.*")
+        .groupBy("day").agg(*[F.sum(c).alias(c) for c in ("arrivals", "departures", "change")])
+    )
+    in_order = Window.orderBy("day")
+    last = F.max(F.when(F.col("departures") > 0, F.col("day"))).over(Window.partitionBy())
+    until = F.least(F.date_sub(F.lead("day").over(in_order), 1), F.col("last"))
+    filled = (
+        daily.withColumn("present", F.sum("change").over(in_order))
+        .withColumn("last", last)
+        .withColumn("until", until)
+        .where(F.col("day") <= F.col("last"))
+        .withColumn("each", F.explode(F.sequence("day", "until")))
+    )
+    first = F.col("each") == F.col("day")
+    return filled.select(
+        F.col("each").alias("day"),
+        F.when(first, F.col("arrivals")).otherwise(none).alias("arrivals"),
+        F.when(first, F.col("departures")).otherwise(none).alias("departures"),
+        "present",
     )
 
 
