@@ -203,10 +203,15 @@ def duration_quantiles_by_purpose(docs: DataFrame) -> DataFrame:
     )
 
 
-def _calendar(bounds: DataFrame, start: str, end: str, step: str = "day", *keys: str) -> DataFrame:
-    """Every day (or month) from ``start`` to ``end`` for each key row of ``bounds``."""
-    interval = F.expr("INTERVAL 1 MONTH") if step == "month" else F.expr("INTERVAL 1 DAY")
-    return bounds.select(*keys, F.explode(F.sequence(F.col(start), F.col(end), interval)).alias("day"))
+def _without_gaps(counts: DataFrame, key: str, date: str, step: str) -> DataFrame:
+    """Add the missing days (or months) between each key's first and last, with n = 0."""
+    interval = F.expr(f"INTERVAL 1 {step}")
+    following = F.lead(date).over(Window.partitionBy(key).orderBy(date))
+    return (
+        counts.withColumn("_until", F.coalesce((following - interval).cast("date"), F.col(date)))
+        .withColumn("_each", F.explode(F.sequence(F.col(date), F.col("_until"), interval)))
+        .select(key, F.col("_each").alias(date), F.when(F.col("_each") == F.col(date), F.col("n")).otherwise(0).alias("n"))
+    )
 
 
 def visitors_present_per_day(result: DataFrame) -> DataFrame:
@@ -258,12 +263,9 @@ def visitors_present_per_day(result: DataFrame) -> DataFrame:
 def daily_arrivals_rolling_week(result: DataFrame) -> DataFrame:
     """Daily arrivals per mode, gaps filled with 0, with trailing 7-day total and mean."""
     daily = result.groupBy("mode", F.col("arrival_date").alias("day")).agg(_rows().alias("n"))
-    bounds = daily.groupBy("mode").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    days = _calendar(bounds, "lo", "hi", "day", "mode")
     w = Window.partitionBy("mode").orderBy("day").rowsBetween(-6, 0)
     return (
-        days.join(daily, ["mode", "day"], "left")
-        .select("mode", "day", F.coalesce("n", F.lit(0)).alias("n"))
+        _without_gaps(daily, "mode", "day", "DAY")
         .withColumn("week_total", F.sum("n").over(w).cast("bigint"))
         .withColumn("week_avg", (F.col("week_total") / F.lit(7)).cast("double"))
     )
@@ -276,12 +278,8 @@ def monthly_arrivals_change(result: DataFrame) -> DataFrame:
     filled with 0 so the previous month is always the calendar one.
     """
     monthly = result.groupBy("country", F.trunc("arrival_date", "month").alias("month")).agg(_rows().alias("n"))
-    bounds = monthly.groupBy("country").agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    months = _calendar(bounds, "lo", "hi", "month", "country").withColumnRenamed("day", "month")
     w = Window.partitionBy("country").orderBy("month")
-    filled = months.join(monthly, ["country", "month"], "left").select(
-        "country", "month", F.coalesce("n", F.lit(0)).alias("n")
-    )
+    filled = _without_gaps(monthly, "country", "month", "MONTH")
     prev = F.lag("n").over(w)
     return (
         filled.withColumn("prev_n", prev)
