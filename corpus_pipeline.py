@@ -27,7 +27,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group that shares at least 80 percent of its five-word shingles."""
     return near_dedup.drop_near_duplicates(docs)
 
 

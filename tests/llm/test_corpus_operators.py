@@ -41,12 +41,13 @@ def shingles(text: str | None) -> frozenset:
     return frozenset(zip(*(words[i:] for i in range(5)))) if len(words) >= 5 else frozenset([tuple(words)] if words else [])
 
 
-def test_near_duplicates_equal_brute_force(spark, copies):
-    found = near_dedup.group_near_duplicates(spark.createDataFrame(copies, "doc_id long, text string")).collect()
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_equal_brute_force(spark, copies, percent):
+    found = near_dedup.group_near_duplicates(spark.createDataFrame(copies, "doc_id long, text string"), percent).collect()
     sets = {i: shingles(text) for i, text in copies}
     smallest = {i: i for i in sets}
     links = [(a, b) for a, b in combinations(sets, 2)
-             if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+             if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     for _ in sets:
         for a, b in links:
             smallest[a] = smallest[b] = min(smallest[a], smallest[b])
@@ -63,7 +64,9 @@ def test_large_buckets_are_tiled_without_loss(spark, copies, monkeypatch):
     assert sorted(near_dedup.group_near_duplicates(docs).collect()) == whole
 
 
-def test_equal_texts_equal_brute_force(spark, copies):
+@pytest.mark.parametrize("task_texts", [1, 1000])
+def test_equal_texts_equal_brute_force(spark, copies, monkeypatch, task_texts):
+    monkeypatch.setattr(exact_dedup, "TASK_TEXTS", task_texts)  # 1 deals every group out to several tasks
     rows = [*copies, copies[3], (None, "one\ttwo   "), (None, None)]
     found = exact_dedup.group_equal_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     groups: dict[str, list] = {}
