@@ -47,7 +47,8 @@ def _join_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFra
     copied = groups.select("*", place).join(parts, "place", "left").withColumn(
         "part", F.explode(F.sequence(F.lit(0), all_parts - 1))
     )
-    return dealt.drop("place", "parts").join(copied.drop("place", "parts"), [*keys, "part"], "left")
+    # Groups grow with the texts, so they are never broadcast, however few they are now.
+    return dealt.drop("place", "parts").join(copied.drop("place", "parts").hint("merge"), [*keys, "part"], "left")
 
 
 def group_equal_texts(
