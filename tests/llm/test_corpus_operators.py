@@ -92,11 +92,30 @@ def test_shared_passages_are_found_at_any_offset(spark):
     rows += [(i, " ".join(prose(draw, i) + passage + prose(draw, 80))) for i in range(30, 40)]
     rows += [(40, None), (41, ""), (42, "z" * 5000)]
     found = passages.find_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted(r["doc_id"] for r in found) == list(range(30, 40))
-    texts, whole = dict(rows), " ".join(passage)
+    texts, whole = dict(rows), set(passage)
+    pieces: dict[int, list] = {}
     for r in found:
-        shared = texts[r["doc_id"]].encode()[r["start"] : r["stop"]].decode()
-        assert len(set(shared.split()) & set(whole.split())) >= 25 and r["kept"] == (r["doc_id"] == 30)
+        pieces.setdefault(r["doc_id"], []).append(r)
+    assert sorted(pieces) == list(range(30, 40))
+    for i, parts in pieces.items():
+        largest = max(parts, key=lambda r: r["n_words"])  # a word beside the passage may be shared by other documents
+        shared = texts[i].encode()[largest["start"] : largest["stop"]].decode()
+        assert len(set(shared.split()) & whole) >= 25 and largest["kept"] == (i == 30)
+
+
+def test_dropping_repeated_passages_loses_no_text(spark):
+    draw = random.Random(4)
+    passage = [f"passage{i}" for i in range(80)]
+    rows = [(1, prose(draw, 50) + passage[30:45] + prose(draw, 50))]  # holds a small part of the passage
+    rows += [(i, prose(draw, 40 + i) + passage + prose(draw, 60)) for i in (2, 3)]
+    rows = [(i, " ".join(words)) for i, words in rows]
+    left = {i: text.encode() for i, text in rows}
+    found = passages.find_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    for r in sorted(found, key=lambda r: -r["start"]):
+        if not r["kept"]:
+            left[r["doc_id"]] = left[r["doc_id"]][: r["start"]] + b" " + left[r["doc_id"]][r["stop"] :]
+    assert set(passage) <= set(b" ".join(left.values()).decode().split())
+    assert len(left[3]) < len(rows[2][1]) - 500
 
 
 @pytest.mark.parametrize("range_records", [7, 100_000])

@@ -81,28 +81,35 @@ def find_repeated_passages(
 ) -> DataFrame:
     """Passages that two or more documents hold, one row per place where one occurs.
 
-    ``start`` and ``stop`` are byte offsets in the UTF-8 text. ``first_id`` is
-    the smallest id of a document that holds part of the passage; ``kept``
-    marks the occurrence that would stay. A passage counts with ``least_words``
-    words in whole shared chunks; a shared passage of 50 words has that many,
-    as its two ends lie in chunks that differ. Null and empty texts have none.
-    Rows that repeat an id count as one document.
+    ``start`` and ``stop`` are byte offsets in the UTF-8 text. ``kept`` marks
+    text that would stay: each shared chunk stays in the smallest document that
+    holds it, and a passage is cut into several rows where that changes.
+    ``first_id`` is the smallest id of a document that holds part of the row. A
+    passage counts with ``least_words`` words in whole shared chunks, before it
+    is cut; a shared passage of 50 words has that many, as its two ends lie in
+    chunks that differ. Null and empty texts have none. Rows that repeat an id
+    count as one document.
     """
     stages = Stages(docs.sparkSession, "passages")
     chunks = stages.write(chunk_table(docs, text_column, id_column), "chunks")
     shared = chunks.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where(
         "first_id < last_id"
     )
-    found = chunks.join(shared.select("digest", "first_id"), "digest")
+    found = chunks.join(shared.select("digest", "first_id"), "digest").withColumn(
+        "kept", F.col("id").eqNullSafe(F.col("first_id"))
+    )
     order = Window.partitionBy("id").orderBy("start", "stop")
-    opens = F.when(F.col("start") <= F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1)), 0).otherwise(1)
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opens = F.col("start") > F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    turns = F.col("kept") != F.lag("kept").over(order)
     return (
-        found.withColumn("opens", opens)
-        .withColumn("passage", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .groupBy("id", "passage")
+        found.select("*", F.coalesce(opens, F.lit(True)).alias("opens"), F.coalesce(turns, F.lit(True)).alias("turns"))
+        .withColumn("passage", F.count_if("opens").over(so_far))
+        .withColumn("piece", F.count_if(F.col("opens") | F.col("turns")).over(so_far))
+        .groupBy("id", "passage", "piece", "kept")
         .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("words").alias("n_words"),
              F.min("first_id").alias("first_id"))
-        .where(F.col("n_words") >= least_words)
-        .select(F.col("id").alias(id_column), "start", "stop", "n_words", "first_id",
-                (F.col("id") == F.col("first_id")).alias("kept"))
+        .withColumn("passage_words", F.sum("n_words").over(Window.partitionBy("id", "passage")))
+        .where(F.col("passage_words") >= least_words)
+        .select(F.col("id").alias(id_column), "start", "stop", "n_words", "first_id", "kept")
     )
