@@ -5,21 +5,24 @@ credential contexts (a login line, a connection string, a bearer header) hold
 placeholders as often as secrets; there a value counts as a secret when an
 attacker would need many guesses. The cost is the cheapest segmentation of
 the value into known words, dates, repeats, keyboard walks and brute-force
-spans, found by dynamic programming.
+spans, found by dynamic programming. Words are ranked by how many documents
+of the corpus use them, so that ordinary prose is cheap in any language.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from functools import lru_cache
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from math import log10
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wayfare.llm.common import map_texts, transform_rows
+from wayfare.llm.common import Stages, arrow_schema, map_texts, ship_package, slices, text_or_empty, transform_rows
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A
@@ -30,10 +33,11 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 #: Words that must occur in the lower-cased text for ASSIGN to match at all.
 ASSIGN_HINTS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
-#: Contexts whose value is judged by its guess cost; group 1 is the value.
+#: Contexts whose value is judged by its guess cost; the group that matched is the value.
+#: In a URL, only what stands between the user and an @ is a password, not a port or a path.
 CONTEXTS = re.compile(
     r"""(?:\b(?:pwd|pass|passphrase|passcode|credentials?|private_?key|client_?key|auth|pin)\b["']?\s{0,3}(?:[:=]|is)\s{0,3}["']?"""
-    r"""|\bbearer\s{1,3}|\b[a-z][a-z0-9+]{1,20}://[^\s:/@]{1,60}:)([^\s"'<>@]{6,})""",
+    r"""|\bbearer\s{1,3})([^\s"'<>@]{6,})|\b[a-z][a-z0-9+]{1,20}://[^\s:/@]{0,60}:([^\s"'<>/]{6,})(?=@)""",
     re.I | re.A,
 )
 CONTEXT_HINTS = ("pwd", "pass", "credential", "private", "client", "auth", "pin", "bearer", "://")
@@ -52,7 +56,13 @@ KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmno
             "1qaz2wsx3edc4rfv5tgb6yhn7ujm")
 DATE = re.compile(r"(?:19|20)\d\d(?:([-/._]?)(?:0\d|1[0-2])\1(?:[0-2]\d|3[01]))?|(?:[0-2]\d|3[01])([-/._]?)(?:0\d|1[0-2])\2(?:19|20)\d\d")
 
-LONGEST_WORD = max(map(len, COMMON_WORDS))
+#: Words of the corpus that can be ranked: runs of letters.
+WORD = re.compile(r"[^\W\d_]{3,}")
+LONGEST_WORD = 30
+
+#: Most words that are ranked and sent to the workers, a few megabytes.
+MOST_WORDS = 200_000
+
 WORD_RANKS = {word: rank for rank, word in reversed(list(enumerate(COMMON_WORDS, 1)))}
 
 
@@ -63,8 +73,49 @@ def _brute_force(char: str) -> float:
     return log10(26) if char.isalpha() and char.isascii() else log10(33)
 
 
-@lru_cache(maxsize=100_000)
-def log10_guesses(value: str) -> float:
+def count_words(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """In how many documents each word occurs outside credential contexts.
+
+    Values in such contexts are left out, so that copies of a document do not
+    make its secrets known words.
+    """
+    ship_package(docs.sparkSession)
+    schema = "word string, n long"
+    arrow = arrow_schema(schema)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 0):
+                counts: Counter[str] = Counter()
+                for text in part.column(0).to_pylist():
+                    if any(hint in text.lower() for hint in ASSIGN_HINTS + CONTEXT_HINTS):
+                        text = CONTEXTS.sub(" ", ASSIGN.sub(" ", text))
+                    counts.update({word for word in WORD.findall(text.lower()) if len(word) <= LONGEST_WORD})
+                arrays = [pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())]
+                yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
+
+    rows = docs.select(text_or_empty(text_column).alias("text")).mapInArrow(count, schema)
+    return rows.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def rank_words(docs: DataFrame, text_column: str = "text") -> dict[str, int]:
+    """Ranks of the words that two or more documents use, the most frequent first.
+
+    At most MOST_WORDS words are fetched: the least count is chosen by how many words have each count.
+    """
+    counts = Stages(docs.sparkSession, "secret-words").write(count_words(docs, text_column).where("n > 1"), "counts")
+    least, total = None, 0
+    for n, words in counts.groupBy(F.least("n", F.lit(MOST_WORDS)).alias("n")).count().orderBy(F.desc("n")).collect():
+        total += words
+        if total > MOST_WORDS:
+            break
+        least = n
+    frequent = counts.where(F.col("n") >= least).collect() if least else []
+    ranks = {row["word"]: rank for rank, row in enumerate(sorted(frequent, key=lambda r: (-r["n"], r["word"])), 1)}
+    return ranks | {word: min(rank, ranks.get(word, rank)) for word, rank in WORD_RANKS.items()}
+
+
+def log10_guesses(value: str, ranks: Mapping[str, int] = WORD_RANKS) -> float:
     """log10 of the guesses that the cheapest segmentation of ``value`` needs.
 
     Time is linear in the length: words, dates and walks have a longest form,
@@ -84,8 +135,8 @@ def log10_guesses(value: str) -> float:
     for start in range(n):
         offer(start, start + 1, _brute_force(value[start]))
         for end in range(start + 3, min(n, start + LONGEST_WORD) + 1):
-            if rank := WORD_RANKS.get(plain[start:end]):
-                changed = lower[start:end] != plain[start:end]
+            if rank := ranks.get(lower[start:end]) or ranks.get(plain[start:end]):
+                changed = lower[start:end] not in ranks
                 cased = value[start:end] != lower[start:end]
                 offer(start, end, log10(rank * (1 + changed) * (1 + cased) + 1))
         if found := DATE.match(value, start):
@@ -129,15 +180,16 @@ def base_spans(text: str) -> list[Span]:
     return [Span(kinds[kind], start, end) for start, kind, end in sorted(found)]
 
 
-def guessed_spans(text: str, taken: list[Span], threshold: float = SECRET_LOG10_GUESSES) -> list[Span]:
+def guessed_spans(text: str, taken: list[Span], ranks: Mapping[str, int] = WORD_RANKS) -> list[Span]:
     """Values in other credential contexts that cost at least the threshold to guess."""
     lower = text.lower()
     if not any(hint in lower for hint in CONTEXT_HINTS):
         return []
     return [
-        Span("guess", *m.span(1))
+        Span("guess", *m.span(m.lastindex))
         for m in CONTEXTS.finditer(text)
-        if log10_guesses(m[1]) >= threshold and not any(s.start < m.end(1) and m.start(1) < s.end for s in taken)
+        if log10_guesses(m[m.lastindex], ranks) >= SECRET_LOG10_GUESSES
+        and not any(s.start < m.end(m.lastindex) and m.start(m.lastindex) < s.end for s in taken)
     ]
 
 
@@ -145,9 +197,9 @@ def join_spans(spans: list[Span]) -> str:
     return ",".join(f"{s.kind}:{s.start}:{s.end}" for s in spans)
 
 
-def scan_text(text: str) -> tuple[int, int, int, str, str, int, float]:
+def scan_text(text: str, ranks: Mapping[str, int] = WORD_RANKS) -> tuple[int, int, int, str, str, int, float]:
     base = base_spans(text)
-    guessed = guessed_spans(text, base)
+    guessed = guessed_spans(text, base, ranks)
     spans = sorted(base + guessed, key=lambda s: s.start)  # stable: base kinds keep their order
     values = [ASSIGN.match(text, s.start)[2] for s in base if s.kind == "assign"]
     values += [text[s.start : s.end] for s in guessed]
@@ -155,7 +207,7 @@ def scan_text(text: str) -> tuple[int, int, int, str, str, int, float]:
     return (
         kinds.count("assign"), kinds.count("access"), kinds.count("hex"),
         hashlib.sha256(join_spans(base).encode()).hexdigest(), join_spans(spans),
-        len(guessed), max(map(log10_guesses, values), default=0.0),
+        len(guessed), max((log10_guesses(value, ranks) for value in values), default=0.0),
     )
 
 
@@ -166,19 +218,20 @@ def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     counts the spans found by guess cost and ``log10_guesses`` is the cost of
     the strongest credential value. A null or empty text has no secrets.
     """
+    ranks = docs.sparkSession.sparkContext.broadcast(rank_words(docs, text_column))
     return map_texts(
-        docs, lambda texts: list(zip(*map(scan_text, texts))),
+        docs, lambda texts: list(zip(*(scan_text(text, ranks.value) for text in texts))),
         "n_assign long, n_access long, n_hex long, base_sha256 string, spans string, "
         "n_guess long, log10_guesses double",
         id_column, text_column,
     )
 
 
-def redact(text: str) -> str:
+def redact(text: str, ranks: Mapping[str, int] = WORD_RANKS) -> str:
     """The text with each secret replaced by its kind in brackets; overlapping ones become one."""
     base = base_spans(text)
     parts, done = [], 0
-    for kind, start, end in sorted(base + guessed_spans(text, base), key=lambda s: s.start):
+    for kind, start, end in sorted(base + guessed_spans(text, base, ranks), key=lambda s: s.start):
         if start >= done:
             parts += [text[done:start], f"[{kind}]"]
         done = max(done, end)
@@ -188,10 +241,11 @@ def redact(text: str) -> str:
 def redact_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """``docs`` with the secrets in its texts replaced; null texts stay null."""
     place = docs.columns.index(text_column)
+    ranks = docs.sparkSession.sparkContext.broadcast(rank_words(docs, text_column))
 
     def clean(rows: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
         known = rows.column(place).is_valid().to_pylist()
-        cleaned = [redact(text) if ok else None for text, ok in zip(texts, known)]
+        cleaned = [redact(text, ranks.value) if ok else None for text, ok in zip(texts, known)]
         return rows.set_column(place, rows.schema.field(place), pa.array(cleaned, rows.schema.field(place).type))
 
     return transform_rows(docs, clean, text_column)
