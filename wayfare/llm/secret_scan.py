@@ -1,9 +1,10 @@
 """Secret scan: fixed patterns, then guess cost of values in credential contexts.
 
-Patterns find assignments, access keys and long hexadecimal runs. Other
-credential contexts (a login line, a connection string, a bearer header) hold
-placeholders as often as secrets; there a value counts as a secret when an
-attacker would need many guesses. The cost is the cheapest segmentation of
+Patterns find assignments, access keys and long hexadecimal runs. They stop at
+special characters and know few names, so every credential context (also a
+login line, a connection string, a bearer header) is searched again. These
+hold placeholders as often as secrets; there a value counts as a secret when
+an attacker would need many guesses. The cost is the cheapest segmentation of
 the value into known words, dates, repeats, keyboard walks and brute-force
 spans, found by dynamic programming. Words are ranked by how many documents
 of the corpus use them, so that ordinary prose is cheap in any language.
@@ -35,12 +36,21 @@ ASSIGN_HINTS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
 #: Contexts whose value is judged by its guess cost; the group that matched is the value.
 #: In a URL, only what stands between the user and an @ is a password, not a port or a path.
+#: A value reaches to white space, a quote, a markup tag or the next parameter of a list. Names may have prefixes
+#: (DB_PASS); a value that is itself a name before a colon is left to that name.
 CONTEXTS = re.compile(
-    r"""(?:\b(?:pwd|pass|passphrase|passcode|credentials?|private_?key|client_?key|auth|pin)\b["']?\s{0,3}(?:[:=]|is)\s{0,3}["']?"""
-    r"""|\bbearer\s{1,3})([^\s"'<>@]{6,})|\b[a-z][a-z0-9+]{1,20}://[^\s:/@]{0,60}:([^\s"'<>/]{6,})(?=@)""",
+    r"""(?:(?:password|passwd|secret|token|api[_-]?key|access_?key"""
+    r"""|(?<![a-z0-9])(?:pwd|pass|passphrase|passcode|credentials?|private_?key|client_?key|auth|pin))"""
+    r"""(?:["']?\s{0,3}[:=]{1,2}>?\s{0,3}["']?|\s{1,3}is\s{1,3}["']?)|\bbearer\s{1,3})(?!\w{1,40}:\s)"""
+    r"""((?:[^\s"'<&;,]|<(?!/?[a-z][a-z0-9]{0,15}[\s/>])|[&;,](?!\s?[\w.-]{1,40}=)){6,})"""
+    r"""|\b[a-z][a-z0-9+]{1,20}://[^\s:/@]{0,60}:([^\s"'<>/]{6,})(?=@)""",
     re.I | re.A,
 )
-CONTEXT_HINTS = ("pwd", "pass", "credential", "private", "client", "auth", "pin", "bearer", "://")
+CONTEXT_HINTS = ("pwd", "pass", "secret", "token", "api", "access", "credential", "private", "client", "auth", "pin",
+                 "bearer", "://")
+
+#: Signs behind a value that belong to the sentence or code around it.
+CLOSING = ".,;:)]}"
 
 #: Values that cost at least 10 to this power of guesses are secrets.
 SECRET_LOG10_GUESSES = 9.0
@@ -88,7 +98,7 @@ def count_words(docs: DataFrame, text_column: str = "text") -> DataFrame:
             for part in slices(batch, 0):
                 counts: Counter[str] = Counter()
                 for text in part.column(0).to_pylist():
-                    if any(hint in text.lower() for hint in ASSIGN_HINTS + CONTEXT_HINTS):
+                    if any(hint in text.lower() for hint in CONTEXT_HINTS):
                         text = CONTEXTS.sub(" ", ASSIGN.sub(" ", text))
                     counts.update({word for word in WORD.findall(text.lower()) if len(word) <= LONGEST_WORD})
                 arrays = [pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())]
@@ -181,16 +191,24 @@ def base_spans(text: str) -> list[Span]:
 
 
 def guessed_spans(text: str, taken: list[Span], ranks: Mapping[str, int] = WORD_RANKS) -> list[Span]:
-    """Values in other credential contexts that cost at least the threshold to guess."""
+    """Values in credential contexts that cost at least the threshold to guess, without what is ``taken``.
+
+    Where a pattern found only part of such a value, the rest is a span of its own.
+    """
     lower = text.lower()
     if not any(hint in lower for hint in CONTEXT_HINTS):
         return []
-    return [
-        Span("guess", *m.span(m.lastindex))
-        for m in CONTEXTS.finditer(text)
-        if log10_guesses(m[m.lastindex], ranks) >= SECRET_LOG10_GUESSES
-        and not any(s.start < m.end(m.lastindex) and m.start(m.lastindex) < s.end for s in taken)
-    ]
+    found = []
+    for match in CONTEXTS.finditer(text):
+        start, end = match.span(match.lastindex)
+        if log10_guesses(text[start:end], ranks) < SECRET_LOG10_GUESSES:
+            continue
+        inside = [s for s in taken if s.start < end and start < s.end]
+        for span in [*inside, Span("", end, end)]:
+            if text[start : span.start].strip(CLOSING):
+                found.append(Span("guess", start, span.start))
+            start = max(start, span.end)
+    return found
 
 
 def join_spans(spans: list[Span]) -> str:
