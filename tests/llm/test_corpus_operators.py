@@ -103,6 +103,29 @@ def test_shared_passages_are_found_at_any_offset(spark):
         assert len(set(shared.split()) & whole) >= 25 and largest["kept"] == (i == 30)
 
 
+def test_passages_are_exactly_the_stretches_that_one_other_document_holds(spark):
+    draw = random.Random(8)
+    numbers = [[str(draw.randrange(100)) for _ in range(51)] for _ in range(20)]  # short words
+    phrases = [[f"p{i}x{k}" for k in range(12)] for i in range(6)]
+    texts = [prose(draw, 70 + i % 7) + passage + prose(draw, 30) for i, passage in enumerate(numbers * 2)]
+    texts += [sum(phrases, []), *(prose(draw, 30) + phrase + prose(draw, 30) for phrase in phrases)]  # each part elsewhere
+    texts += [prose(draw, 9) + ["la"] * 60 + prose(draw, 9) for _ in range(2)]
+    texts += [texts[0][:90] + prose(draw, 5) + texts[1][20:], texts[2][5:54]]
+    windows = [{tuple(t[i : i + 50]): i for i in range(len(t) - 49)} for t in texts]
+    expected = {}
+    for i, text in enumerate(texts):
+        others = set().union(*(w for k, w in enumerate(windows) if k != i))
+        covered = {j + k for j in range(len(text) - 49) if tuple(text[j : j + 50]) in others for k in range(50)}
+        if covered:
+            expected[i] = len(covered)
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts)]
+    found = Counter()
+    for r in passages.find_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found[r["doc_id"]] += r["n_words"]
+        assert len(rows[r["doc_id"]][1][r["start"] : r["stop"]].split()) == r["n_words"]
+    assert found == expected and len(expected) == 43
+
+
 def test_dropping_repeated_passages_loses_no_text(spark):
     draw = random.Random(4)
     passage = [f"passage{i}" for i in range(80)]

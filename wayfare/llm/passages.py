@@ -1,115 +1,151 @@
-"""Passages that repeat across documents, by content-defined chunks.
-
-A gear hash rolls over the bytes of a text; a chunk ends where the hash is
-smallest among its neighbours. Where a chunk ends thus depends on the text
-nearby alone, so the same passage gives the same chunks in any document and at
-any offset, and an insertion changes only the chunks around it. Chunks are
-compared by digest, and neighbouring chunks that other documents hold too are
-joined to passages.
+"""Passages that repeat across documents, word for word.
+
+A stretch of text is repeated when another document holds it whole. To find
+all such stretches of a given length without a row for every word, each window
+of that length is filed under the smallest digest of the half as long spans in
+it. Equal windows are thus filed alike, in any document and at any offset, and
+neighbouring windows mostly share a file, which makes them one row. Where all
+rows of a file are equal, so are their windows; only where they differ, which
+is near the ends of passages, single windows are compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.llm.common import Stages, arrow_schema, ship_package, slices, text_or_empty
 from wayfare.llm.shingles import byte_digests, word_starts
 
-#: Doublings of the gear window: the hash covers the last 16 bytes.
-WINDOW_BITS = 4
+PLACE = "start int, stop int, word int, last_word int"
 
-#: Doublings of the neighbourhood: a chunk ends at the smallest hash within 16 bytes on either side.
-NEAR_BITS = 4
 
-_GEAR = np.random.RandomState(23).randint(0, 1 << 32, 256, np.uint64).astype(np.uint32)
+def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of some bytes start and end."""
+    return word_starts(data), len(data) - word_starts(data[::-1])[::-1]
 
 
-def _smallest_after(values: np.ndarray) -> np.ndarray:
-    """The smallest of the 2 ** NEAR_BITS values that follow each place."""
-    result = np.append(values[1:], np.uint32(0xFFFFFFFF))
-    for bit in range(NEAR_BITS):
-        step = 1 << bit
-        result[:-step] = np.minimum(result[:-step], result[step:])
-    return result
+def filed_windows(data: np.ndarray, width: int) -> list[np.ndarray]:
+    """Runs of windows of ``width`` words under one file: place, file and digest of the whole run."""
+    starts, ends = word_bounds(data)
+    count, half = len(starts) - width + 1, (width + 1) // 2
+    if count < 1:
+        return [np.zeros(0, np.int64)] * 6
+    spans = byte_digests(data, starts[: len(starts) - half + 1], ends[half - 1 :])
+    smallest = np.lib.stride_tricks.sliding_window_view(spans, width - half + 1).argmin(axis=1) + np.arange(count)
+    first = np.append(0, np.flatnonzero(np.diff(smallest)) + 1)
+    last = np.append(first[1:], count) + width - 2
+    runs = byte_digests(data, starts[first], ends[last])
+    return [starts[first], ends[last], first, last, spans[smallest[first]].view(np.int64), runs.view(np.int64)]
 
 
-def chunk_ends(data: np.ndarray) -> np.ndarray:
-    """Where the chunks of some bytes end, the last one at the end of the data."""
-    rolled = _GEAR[data]
-    for bit in range(WINDOW_BITS):
-        step = 1 << bit
-        rolled[step:] = rolled[step:] + (rolled[:-step] << np.uint32(step))
-    after = _smallest_after(rolled)
-    before = _smallest_after(rolled[::-1])[::-1]
-    inner = np.flatnonzero((rolled < before) & (rolled <= after)) + 1
-    return np.append(inner[inner < len(data)], len(data))
+def single_windows(data: np.ndarray, width: int, first: list[int], last: list[int]) -> list[np.ndarray]:
+    """Place and digest of each window that lies between a first and a last word."""
+    starts, ends = word_bounds(data)
+    places = np.unique(np.concatenate([np.arange(a, b - width + 2) for a, b in zip(first, last)]))
+    places = places[places <= len(starts) - width]
+    begin, end = starts[places], ends[places + width - 1]
+    return [begin, end, places, places + width - 1, byte_digests(data, begin, end).view(np.int64)]
 
 
-def chunk_table(docs: DataFrame, text_column: str = "text", id_column: str = "doc_id") -> DataFrame:
-    """Every chunk of every text: id, first and last byte (exclusive), digest and words that start in it."""
-    ship_package(docs.sparkSession)
-    schema = f"id {docs.schema[id_column].dataType.simpleString()}, start long, stop long, digest long, words int"
+def _rows_of_texts(rows: DataFrame, make: Callable[..., list[np.ndarray]], columns: str) -> DataFrame:
+    """The rows that ``make`` gives for each text and the columns behind it, after the text's id."""
+    ship_package(rows.sparkSession)
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, {columns}"
     arrow = arrow_schema(schema)
 
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                counts, columns = [], []
-                for text in part.column(1).to_pylist():
-                    data = np.frombuffer(text.encode(), np.uint8)
-                    stops = chunk_ends(data) if len(data) else np.zeros(0, np.int64)
-                    starts = np.append(0, stops[:-1]) if len(data) else stops
-                    words = np.searchsorted(word_starts(data), np.append(starts, len(data)))
-                    columns.append((starts, stops, byte_digests(data, starts, stops), np.diff(words)))
-                    counts.append(len(stops))
-                owners = part.column(0).take(pa.array(np.repeat(np.arange(len(counts)), counts)))
-                starts, stops, digests, words = map(np.concatenate, zip(*columns))
-                arrays = [owners, starts, stops, digests.view(np.int64), words.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(a, f.type) for a, f in zip(arrays, arrow)], schema=arrow)
-
-    rows = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
-    return rows.mapInArrow(chunks, schema)
+                found = [make(np.frombuffer(text.encode(), np.uint8), *more)
+                         for text, *more in zip(*(column.to_pylist() for column in part.columns[1:]))]
+                owners = part.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found])))
+                arrays = [owners, *map(np.concatenate, zip(*found))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(a).cast(f.type) for a, f in zip(arrays, arrow)], schema=arrow
+                )
+
+    return rows.mapInArrow(convert, schema)
+
+
+def _held_elsewhere(rows: DataFrame, key: str, *more) -> DataFrame:
+    """Rows whose key two or more documents have, with the smallest id among these."""
+    groups = rows.groupBy(key).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), *more)
+    return rows.join(groups.where("first_id < last_id").drop("last_id"), key)
+
+
+def _joined(places: list[list]) -> list[list]:
+    """Overlapping places, in order of their start, made one."""
+    result: list[list] = []
+    for start, stop, word, last_word, first_id in places:
+        if result and start <= result[-1][1]:
+            whole = result[-1]
+            whole[1], whole[3], whole[4] = max(whole[1], stop), max(whole[3], last_word), min(whole[4], first_id)
+        else:
+            result.append([start, stop, word, last_word, first_id])
+    return result
+
+
+def cut_passages(places: list[list], owner) -> list[tuple]:
+    """Passages of one document, cut where text that an earlier document holds begins or ends."""
+    places = sorted(places, key=lambda p: p[:2])
+    gone = _joined([p for p in places if p[4] != owner])
+    result, at = [], 0
+    for start, stop, word, last_word, _ in _joined(places):
+        while at < len(gone) and gone[at][0] < stop:
+            g, at = gone[at], at + 1
+            if g[0] > start:
+                result.append((start, g[0], g[2] - word, owner, True))
+            result.append((g[0], g[1], g[3] - g[2] + 1, g[4], False))
+            start, word = g[1], g[3] + 1
+        if start < stop:
+            result.append((start, stop, last_word - word + 1, owner, True))
+    return result
 
 
 def find_repeated_passages(
-    docs: DataFrame, least_words: int = 25, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, least_words: int = 50, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Passages that two or more documents hold, one row per place where one occurs.
-
-    ``start`` and ``stop`` are byte offsets in the UTF-8 text. ``kept`` marks
-    text that would stay: each shared chunk stays in the smallest document that
-    holds it, and a passage is cut into several rows where that changes.
-    ``first_id`` is the smallest id of a document that holds part of the row. A
-    passage counts with ``least_words`` words in whole shared chunks, before it
-    is cut; a shared passage of 50 words has that many, as its two ends lie in
-    chunks that differ. Null and empty texts have none. Rows that repeat an id
-    count as one document.
+    """Passages of which another document holds every ``least_words`` words in a row.
+
+    One row per place where one occurs; ``start`` and ``stop`` are byte offsets
+    in the UTF-8 text. ``kept`` marks text that would stay: a word goes only
+    where a document with a smaller id holds it in the same stretch, and a
+    passage is cut into several rows where that changes. ``first_id`` is the
+    smallest id of a document that holds part of the row. Null and empty texts
+    have none. Rows that repeat an id count as one document.
     """
     stages = Stages(docs.sparkSession, "passages")
-    chunks = stages.write(chunk_table(docs, text_column, id_column), "chunks")
-    shared = chunks.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where(
-        "first_id < last_id"
+    texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
+    runs = stages.write(
+        _rows_of_texts(texts, lambda data: filed_windows(data, least_words), f"{PLACE}, file long, run long"), "runs"
     )
-    found = chunks.join(shared.select("digest", "first_id"), "digest").withColumn(
-        "kept", F.col("id").eqNullSafe(F.col("first_id"))
+    differ = (F.min("run") != F.max("run")).alias("differ")
+    shared = stages.write(_held_elsewhere(runs, "file", differ).drop("file", "run"), "shared")
+    open_runs = shared.where("differ").groupBy(F.col("id").alias("owner")).agg(
+        F.collect_list(F.struct("word", "last_word")).alias("open")
     )
-    order = Window.partitionBy("id").orderBy("start", "stop")
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    opens = F.col("start") > F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    turns = F.col("kept") != F.lag("kept").over(order)
-    return (
-        found.select("*", F.coalesce(opens, F.lit(True)).alias("opens"), F.coalesce(turns, F.lit(True)).alias("turns"))
-        .withColumn("passage", F.count_if("opens").over(so_far))
-        .withColumn("piece", F.count_if(F.col("opens") | F.col("turns")).over(so_far))
-        .groupBy("id", "passage", "piece", "kept")
-        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("words").alias("n_words"),
-             F.min("first_id").alias("first_id"))
-        .withColumn("passage_words", F.sum("n_words").over(Window.partitionBy("id", "passage")))
-        .where(F.col("passage_words") >= least_words)
-        .select(F.col("id").alias(id_column), "start", "stop", "n_words", "first_id", "kept")
+    open_texts = texts.join(open_runs, F.col("id").eqNullSafe(F.col("owner"))).select(
+        "id", "text", "open.word", "open.last_word"
     )
+    windows = stages.write(
+        _rows_of_texts(open_texts, lambda data, a, b: single_windows(data, least_words, a, b), f"{PLACE}, window long"),
+        "windows",
+    )
+    places = shared.where("not differ").drop("differ").unionByName(_held_elsewhere(windows, "window").drop("window"))
+    id_type = docs.schema[id_column].dataType.simpleString()
+    schema = f"{id_column} {id_type}, start long, stop long, n_words long, first_id {id_type}, kept boolean"
+    arrow = arrow_schema(schema)
+
+    def cut(table: pa.Table) -> pa.Table:
+        owner = table["id"][0].as_py()
+        names = ("start", "stop", "word", "last_word", "first_id")
+        rows = cut_passages([list(p) for p in zip(*(table[name].to_pylist() for name in names))], owner)
+        columns = zip(*((owner, *row) for row in rows))
+        return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
+
+    return places.groupBy("id").applyInArrow(cut, schema)
