@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.llm import (
-    byte_bpe, exact_dedup, language_id, near_dedup, packing, passages, quality_rules, secret_scan, sharding, token_counts,
+    byte_bpe, exact_dedup, language_id, license_scan, near_dedup, packing, passages, quality_rules, secret_scan, sharding, token_counts,
 )
 
 
@@ -87,3 +87,8 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def find_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that repeat across documents, one row per place where one occurs."""
     return passages.find_repeated_passages(read_documents(spark, folder))
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences named, tagged or quoted in every text."""
+    return license_scan.summarize_licenses(license_scan.find_licenses(read_documents(spark, folder)))
