@@ -10,7 +10,7 @@ before it. Tiles are solved independently, in any task. The fragments are then
 shuffled by text and period and joined where they touch.
 
 Most text has no such runs: a tile is made only where, over three periods,
-every word returns soon enough.
+every three words in a row return soon enough.
 """
 
 from __future__ import annotations
@@ -63,9 +63,14 @@ def cut_tiles(words: list[str]) -> list[dict]:
         return []
     numbers: dict[str, int] = {}
     codes = np.array([numbers.setdefault(word, len(numbers)) for word in words], dtype=np.int32)
-    order = np.argsort(codes, kind="stable")
-    again = codes[order[1:]] == codes[order[:-1]]
-    returns_in = np.full(n, n)
+    # Two triples may get one number by chance; that only gives a tile without a run.
+    wide = codes.astype(np.int64)
+    triples = (wide[:-2] * 1_000_003 + wide[1:-1]) * 1_000_003 + wide[2:]
+    order = np.argsort(triples, kind="stable")
+    again = triples[order[1:]] == triples[order[:-1]]
+    if not again.any():
+        return []
+    returns_in = np.full(len(triples), n)
     returns_in[order[:-1][again]] = np.diff(order)[again]
 
     tiles, octave = [], 0
@@ -74,7 +79,7 @@ def cut_tiles(words: list[str]) -> list[dict]:
         soon = np.concatenate(([False], returns_in < spacing, [False]))
         edges = np.flatnonzero(soon[1:] != soon[:-1])
         least = max((MIN_PERIODS - 1) << octave, MIN_WORDS - 1 if octave == 0 else 0)
-        for begin, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
+        for begin, end in zip(edges[::2].tolist(), (edges[1::2] + 2).tolist()):
             if end - begin < least:
                 continue
             reach = max(TILE_WORDS, spacing)
