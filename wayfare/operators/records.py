@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfare.functions import as_number
-from wayfare.session import checkpoint_root
-from wayfare.sources.blocks import ID_BLOCK_SIZE, BlockTables
+from wayfare.sources import deliveries
 
 
 def _rows() -> Column:
@@ -93,6 +92,15 @@ def version_fields(records: DataFrame) -> list[Column]:
     return fields
 
 
+def _restored(version: str, records: DataFrame) -> list[Column]:
+    """The columns of ``records`` from a struct of version fields."""
+    return [
+        (F.when(F.col(f"{version}.{name}_nan"), F.lit(float("nan"))).otherwise(F.col(f"{version}.{name}"))
+         if kind == "double" else F.col(f"{version}.{name}")).alias(name)
+        for name, kind in records.dtypes
+    ]
+
+
 def latest_versions(records: DataFrame) -> DataFrame:
     """One row per non-null record id: its latest version, columns unchanged.
 
@@ -100,15 +108,33 @@ def latest_versions(records: DataFrame) -> DataFrame:
     merging rows in any order or in several batches gives the same table, and
     merging a batch again changes nothing.
     """
-    def restored(name: str, kind: str) -> Column:
-        value = F.col(f"_v.{name}")
-        return F.when(F.col(f"_v.{name}_nan"), F.lit(float("nan"))).otherwise(value) if kind == "double" else value
-
     return (
         records.where(F.col("cicid").isNotNull())
         .groupBy(F.col("cicid").alias("_id"))
         .agg(F.max(F.struct(*version_fields(records))).alias("_v"))
-        .select(*[restored(name, kind).alias(name) for name, kind in records.dtypes])
+        .select(*_restored("_v", records))
+    )
+
+
+def changed_versions(records: DataFrame, number: int) -> DataFrame:
+    """What delivery ``number`` changed: records as they were (``change`` -1) and as they are now (1).
+
+    ``records`` holds all deliveries up to this one, numbered in the column
+    ``delivery``. Only record ids that it delivers are looked at, and ids whose
+    latest version stays the same give no rows.
+    """
+    raw = records.drop(deliveries.NUMBER)
+    delivered = records.where(F.col(deliveries.NUMBER) == number).select("cicid").distinct()
+    version = F.struct(*version_fields(raw))
+    both = records.join(delivered, "cicid", "left_semi").groupBy(F.col("cicid").alias("_id")).agg(
+        F.max(F.when(F.col(deliveries.NUMBER) < number, version)).alias("_before"), F.max(version).alias("_after")
+    )
+    states = F.array(
+        F.struct(F.lit(-1).alias("change"), F.col("_before").alias("_v")), F.struct(F.lit(1).alias("change"), F.col("_after").alias("_v"))
+    )
+    return (
+        both.where(~F.col("_before").eqNullSafe(F.col("_after"))).select(F.explode(states).alias("_state"))
+        .select("_state.*").where(F.col("_v").isNotNull()).select(*_restored("_v", raw), "change")
     )
 
 
@@ -136,28 +162,45 @@ def version_history(records: DataFrame) -> DataFrame:
     return numbered.withColumn("changed", changed).drop("_before")
 
 
-def merge_batch(store: BlockTables, batch: DataFrame, table: str = "current") -> DataFrame:
-    """The latest version of every record id in ``batch``, stored versions included.
+def records_as_of(history: DataFrame, questions: DataFrame) -> DataFrame:
+    """What each record said on a given day, one row per distinct question (cicid, as_of).
+
+    ``history`` comes from ``version_history``. The answer is the highest
+    version filed by that day; all of its columns are null where there is none.
+    Versions and questions are first reduced to one per record and day, so a
+    record with very many of both still gives a short sequence.
+    """
+    answer = F.struct("version", "dtadfile", "depdate", "gender")
+    filed = history.where("cicid IS NOT NULL AND valid_from IS NOT NULL").groupBy("cicid", F.col("valid_from").alias("as_of")).agg(
+        F.max(answer).alias("answer")
+    )
+    asked = questions.select("cicid", "as_of").distinct().withColumn("asked", F.lit(True))
+    so_far = Window.partitionBy("cicid").orderBy("as_of").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    # Versions have numbers in order of their dates, so the greatest so far is the latest.
+    found = filed.unionByName(asked, allowMissingColumns=True).withColumn("answer", F.max("answer").over(so_far))
+    return found.where("asked").select("cicid", "as_of", "answer.*")
+
+
+def store_latest(spark: SparkSession, root: str, batch: DataFrame, block_size: int = deliveries.ID_BLOCK_SIZE) -> DataFrame:
+    """Keep a delivery and bring the table ``current`` under ``root`` up to date with it.
 
-    Checkpointed, since the tables built from it replace what it reads.
+    Returns the blocks of record ids that were rewritten; the others were not read.
     """
-    incoming = batch.where(F.col("cicid").isNotNull())
-    stored = store.read_touched(table, incoming.schema, incoming)
-    if stored is not None:
-        incoming = incoming.unionByName(stored.join(incoming.select("cicid").distinct(), "cicid", "left_semi"))
-    checkpoint_root(batch.sparkSession)
-    return latest_versions(incoming).checkpoint(eager=True)
+    number = deliveries.last_delivery(spark, f"{root}/records") + 1
+    deliveries.store_delivery(batch, root, number, block_size)
+    touched = deliveries.touched_blocks(spark, root, number)
+    latest = latest_versions(deliveries.records_in_reach(spark, root, number, batch.schema).drop(deliveries.NUMBER))
+    deliveries.replace_blocks(latest, touched, f"{root}/current", block_size)
+    return touched
 
 
 def upsert_latest(
-    spark: SparkSession, table_path: str, batch: DataFrame, block_size: int = ID_BLOCK_SIZE
+    spark: SparkSession, table_path: str, batch: DataFrame, block_size: int = deliveries.ID_BLOCK_SIZE
 ) -> DataFrame:
-    """Merge a batch of raw records into the stored table of latest versions.
+    """Merge a batch of raw records into the stored table of latest versions, which is returned.
 
     Only the blocks of record ids that the batch touches are read and written
-    anew; a stopped merge leaves the table as it was. Returns the stored table.
+    anew. A merge that stopped is put right by repeating it.
     """
-    store = BlockTables(spark, table_path, block_size)
-    latest = merge_batch(store, batch)
-    store.merge(latest, {"current": latest})
-    return store.read("current", latest.schema)
+    store_latest(spark, table_path, batch, block_size)
+    return deliveries.read_blocks(spark, f"{table_path}/current", batch.schema).select(*batch.columns)

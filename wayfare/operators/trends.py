@@ -78,25 +78,25 @@ def trend_purpose_share(docs: DataFrame) -> DataFrame:
     return count_by(docs, "visa").withColumn("share", share_of_total())
 
 
-def trend_dashboard_all(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """All eight trends from one aggregation, as (trend, bucket, n, share, avg_duration).
+def trend_totals(docs: DataFrame, by: tuple[str, ...] = (), weight: Column | None = None) -> DataFrame:
+    """Documents (``n``) and days stayed (``days``) per trend and bucket, from one aggregation.
 
     One grouping-sets aggregation over the six grouped columns reads the
     documents once; the purpose, purpose-share and average-stay trends share
     the purpose grouping. ``bucket`` is the group value as text. With ``by``
-    (for example the filing period), every trend is computed within each
-    value of those columns, which lead the output.
+    (for example the filing period), every trend is computed within each value
+    of those columns, which lead the output. ``weight`` says how much each
+    document counts, 1 by default and -1 for one that is taken back.
     """
     group_cols = ["gender", "visa", "day", "airline", "is_better_economy", "is_more_happy"]
     sets = [[*[F.col(b) for b in by], F.col(c)] for c in group_cols]
+    one = F.lit(1) if weight is None else weight
     # Aggregate by the full combination first: the grouping sets then expand
     # a few hundred thousand combination rows instead of every document.
-    combos = docs.groupBy(*by, *group_cols).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("duration").alias("_d")
-    )
+    combos = docs.groupBy(*by, *group_cols).agg(F.sum(one).alias("_n"), F.sum(one * F.col("duration")).alias("_d"))
     agg = combos.groupingSets(sets, *by, *group_cols).agg(
         F.sum("_n").alias("n"),
-        F.sum("_d").alias("_dur"),
+        F.sum("_d").alias("days"),
         F.grouping_id().alias("_gid"),
     )
     # grouping_id sets bit (n - 1 - i) for each column i that is NOT grouped,
@@ -113,21 +113,32 @@ def trend_dashboard_all(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         val = F.col(col).cast("string")
         names = F.when(hit, arr) if names is None else names.when(hit, arr)
         bucket = F.when(hit, val) if bucket is None else bucket.when(hit, val)
+    return agg.select(*by, F.explode(names).alias("trend"), bucket.alias("bucket"), "n", "days")
+
+
+def trend_table(totals: DataFrame, by: tuple[str, ...] = (), with_days: bool = False) -> DataFrame:
+    """The dashboard's table (trend, bucket, n, share, avg_duration) from ``trend_totals``.
+
+    ``with_days`` keeps the days stayed too, so that the table can be added to later.
+    """
     with_share = [t for t, (_, s, _) in DASHBOARD_TRENDS.items() if s]
     with_avg = [t for t, (_, _, a) in DASHBOARD_TRENDS.items() if a]
-    long = agg.select(*by, F.explode(names).alias("trend"), bucket.alias("bucket"), "n", "_dur")
-    return long.select(
+    return totals.select(
         *by,
         "trend",
         "bucket",
         "n",
         F.when(F.col("trend").isin(*with_share), share_of_total("n", "trend", *by)).alias("share"),
-        F.when(F.col("trend").isin(*with_avg), (F.col("_dur") / F.col("n")).cast("double")).alias(
-            "avg_duration"
-        ),
+        F.when(F.col("trend").isin(*with_avg), (F.col("days") / F.col("n")).cast("double")).alias("avg_duration"),
+        *(["days"] if with_days else []),
     )
 
 
+def trend_dashboard_all(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """All eight trends as one table, optionally within each value of the columns ``by``."""
+    return trend_table(trend_totals(docs, by), by)
+
+
 def arrivals_cube(docs: DataFrame) -> DataFrame:
     """Counts over every subset of {gender, visa, mode}, with subtotals.
 

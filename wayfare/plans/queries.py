@@ -11,22 +11,27 @@ checkpoint root. They return what they stored, read back.
 
 from __future__ import annotations
 
+import hashlib
 import logging
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare import schemas
-from wayfare.operators import analytics, forecast, learning, quality, records, release, sketches, trends
+from wayfare.functions import sas_days_to_date, truncate_to_int
+from wayfare.operators import (
+    analytics, copies, forecast, learning, levels, privacy, quality, records, release, sketches, summaries, trends, weighting,
+)
 from wayfare.operators.cleaning import clean_arrivals_with_period, keep_clean, reject_arrivals, to_fact_columns
 from wayfare.operators.enrich import baseline_rows, fetch_baseline
 from wayfare.operators.star import Star, build_happiness_dim, name_key
 from wayfare.plans import jobs
 from wayfare.plans.model import ArrivalModel
 from wayfare.plans.warehouse import Warehouse
-from wayfare.session import run_folder
+from wayfare.session import checkpoint_root, is_missing_path, run_folder
 from wayfare.sources.delimited import export_query, read_delimited, write_delimited
-from wayfare.sources.periods import write_by_period
+from wayfare.sources.periods import PERIOD_COLUMNS, read_period, write_by_period
 from wayfare.sources.tables import Sources
 from wayfare.streaming import arrivals as streams
 
@@ -342,16 +347,95 @@ def record_version_history(spark: SparkSession, folder: str, target: str | None
     return spark.read.parquet(out).select(*records.CURRENT_COLUMNS, *records.VERSION_COLUMNS)
 
 
+def _deliveries(spark: SparkSession, folder: str) -> tuple[Sources, Iterator[DataFrame]]:
+    """The sources, and the arrivals of one filing period after another, cut apart in one pass."""
+    s = Sources.from_folder(spark, folder)
+    path, raw = run_folder(spark, "deliveries"), s.arrivals
+    periods = [truncate_to_int(raw_name).alias(name) for raw_name, name in zip(("i94yr", "i94mon"), PERIOD_COLUMNS)]
+    write_by_period(raw.select("*", *periods), path)
+    return s, (read_period(spark, path, *period).select(raw.columns) for period in jobs.present_periods(raw))
+
+
 def refresh_corrected_warehouse(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Deliver the filing periods one after another; return the documents stored at the end."""
-    s = Sources.from_folder(spark, folder)
-    periods = s.arrivals.select("i94yr", "i94mon").distinct().orderBy("i94yr", "i94mon").collect()
-    files = (
-        s.arrivals.where(F.col("i94yr").eqNullSafe(p["i94yr"]) & F.col("i94mon").eqNullSafe(p["i94mon"])) for p in periods
-    )
+    s, files = _deliveries(spark, folder)
     return jobs.refresh_warehouse(spark, s, target or run_folder(spark, "refreshed"), files)
 
 
+def maintain_trends(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Deliver the filing periods one after another; return the dashboard trends kept up to date with them."""
+    s, files = _deliveries(spark, folder)
+    return jobs.maintain_trends(spark, s, target or run_folder(spark, "maintained"), files)
+
+
+def records_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """What was on file about each traveller on the day of departure."""
+    raw = Sources.from_folder(spark, folder).arrivals
+    left = raw.select("cicid", sas_days_to_date("depdate").alias("as_of")).where("cicid IS NOT NULL AND as_of IS NOT NULL")
+    return records.records_as_of(records.version_history(raw), left)
+
+
+def compare_table_copies(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Records that the latest filing period added to or changed in the table of current records."""
+    root, raw = target or run_folder(spark, "copies"), Sources.from_folder(spark, folder).arrivals
+    last = raw.agg(F.max(F.struct("i94yr", "i94mon"))).first()[0] or {"i94yr": None, "i94mon": None}
+    earlier = raw.where(~(F.col("i94yr").eqNullSafe(last["i94yr"]) & F.col("i94mon").eqNullSafe(last["i94mon"])))
+    for name, table in (("old", earlier), ("new", raw)):
+        copies.store_copy(records.latest_versions(table).select(records.CURRENT_COLUMNS), "cicid", f"{root}/{name}")
+    return copies.compare_copies(spark, f"{root}/old", f"{root}/new", "cicid")
+
+
+def summarize_periods(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store a summary of each filing period and answer every span of periods from the stored ones.
+
+    A second call with the same target replaces the summaries of the periods delivered again.
+    """
+    out = target or run_folder(spark, "period_summaries")
+    write_by_period(summaries.summarize_by_period(clean_arrivals_with_period(Sources.from_folder(spark, folder).arrivals)), out)
+    return summaries.answer_spans(read_period(spark, out))
+
+
+def reweight_trends(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The dashboard trends corrected for arrivals that have no document; the weights are stored."""
+    m, out = _model(spark, folder), target or run_folder(spark, "weights")
+    s, docs = m.sources, m.documents()
+    cells = [tuple(row) for row in weighting.document_cells(docs).collect()]
+    totals = [tuple(row) for row in weighting.raw_totals(s.arrivals, s.visa_purposes, s.travel_modes).collect()]
+    weights = spark.createDataFrame(weighting.rake(cells, totals), "month int, visa string, mode string, weight double")
+    weights.coalesce(1).write.mode("overwrite").parquet(out)
+    weighted = weighting.with_month(docs).join(F.broadcast(spark.read.parquet(out)), list(weighting.MARGINS))
+    return trends.trend_table(trends.trend_totals(weighted, weight=F.col("weight")))
+
+
+def port_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Levels of weekly traffic at each port of entry, with the day each one began."""
+    return levels.port_levels(Sources.from_folder(spark, folder).arrivals)
+
+
+def release_private_trends(spark: SparkSession, folder: str, epsilon: float = 1.0, target: str | None = None) -> DataFrame:
+    """Noisy trend counts of all travellers, stored with the privacy budget they spend.
+
+    New noise for the same travellers would spend more, so a release is kept
+    under a digest of the counted data and returned when they are unchanged.
+    By default all releases share a folder under the checkpoint root.
+    """
+    s = Sources.from_folder(spark, folder)
+    fact = to_fact_columns(keep_clean(records.latest_versions(s.arrivals)))
+    digest = fact.agg(F.count(F.lit(1)), *[F.bit_xor(F.xxhash64(F.lit(seed), *fact.columns)) for seed in (1, 2)]).first()
+    name = hashlib.sha256(repr((*digest, epsilon)).encode()).hexdigest()[:32]
+    out = f"{target or checkpoint_root(spark) + '/private_trends'}/{name}"
+    schema = "trend string, bucket string, n bigint, epsilon double"
+    try:
+        released = spark.read.schema(schema).parquet(out)
+    except Exception as error:
+        if not is_missing_path(error):
+            raise
+        noisy = privacy.add_noise(privacy.trend_counts(fact, s.visa_purposes), epsilon)
+        spark.createDataFrame([(*row, epsilon) for row in noisy], schema).coalesce(1).write.parquet(out)
+        released = spark.read.schema(schema).parquet(out)
+    return released.drop("epsilon")
+
+
 def _latest_model(spark: SparkSession, folder: str) -> ArrivalModel:
     """The arrival model over the latest version of each record."""
     s = Sources.from_folder(spark, folder)
