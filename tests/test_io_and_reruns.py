@@ -201,8 +201,8 @@ def test_upsert_rewrites_only_touched_blocks(spark):
     upsert_latest(spark, table, spark.createDataFrame(first, schemas.RAW_ARRIVALS))
     newer = [raw_row(2.0, 20545.0, 20560.0, 101.0, 30.0, "F", 2.0, 1.0, "A1", dtadfile="20160405")]
     stored = upsert_latest(spark, table, spark.createDataFrame(newer, schemas.RAW_ARRIVALS))
-    versions = sorted(glob(os.path.join(table, "current", "version=*")))
-    assert [sorted(os.listdir(v)) for v in versions] == [["cicid_block=0", "cicid_block=1"], ["cicid_block=0"]]
+    blocks = [sorted(glob(os.path.join(table, "records", f"delivery={n}", "cicid_block=*"))) for n in (1, 2)]
+    assert [[os.path.basename(b) for b in found] for found in blocks] == [["cicid_block=0", "cicid_block=1"], ["cicid_block=0"]]
     deps = {r["cicid"]: r["depdate"] for r in stored.collect()}
     assert deps == {1.0: 20550.0, 2.0: 20560.0, 1_500_000.0: 20550.0}
 

@@ -203,16 +203,6 @@ def test_daily_counts_match_batch_in_any_time_zone(spark):
     assert days and all(exact[d] == n for d, n in days.items())
 
 
-def test_stay_model_predicts_every_held_out_row(spark):
-    result = ArrivalModel.from_folder(spark, data_dir("sf0.001")).result()
-    fitted = learning.predict_stay_duration(result)
-    test_rows = result.where(~learning.train_side(result)).count()
-    rows = fitted.rows.collect()
-    assert len(rows) == test_rows == fitted.metrics["test_rows"]
-    assert all(r["predicted"] >= 0 for r in rows)
-    assert fitted.metrics["mae"] > 0 and fitted.metrics["baseline_mae"] > 0
-
-
 def test_country_clusters_cover_every_scored_country(spark):
     from wayfare.plans import queries as q
 

@@ -14,10 +14,11 @@ from wayfare import schemas
 from wayfare.operators.analytics import stay_survival_curve
 from wayfare.operators.forecast import forecast_port_arrivals
 from wayfare.operators.quality import CheckFailed
-from wayfare.operators.records import repeat_rows, upsert_latest, version_history
+from wayfare.operators.records import latest_versions, repeat_rows, upsert_latest, version_history
+from wayfare.operators.trends import trend_dashboard_all
 from wayfare.plans import jobs
 from wayfare.plans.model import ArrivalModel
-from wayfare.sources.blocks import BlockTables
+from wayfare.sources import deliveries
 
 
 def row(cicid, depdate=20550.0, gender="F", dtadfile="20160401", **more):
@@ -49,15 +50,53 @@ def test_deliveries_in_any_order_and_again(spark, tmp_path):
         assert sorted((r["id"], r["duration"]) for r in docs.collect()) == [(1, 15), (3, 5)]
 
 
-def test_a_stopped_merge_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
-    path = f"{tmp_path}/current"
-    before = sorted(upsert_latest(spark, path, frame(spark, [row(1.0), row(2.0)])).collect())
-    store = BlockTables(spark, path)
-    changed = frame(spark, [row(1.0, 20570.0)])
-    broken = changed.selectExpr("*", "raise_error('stopped') AS more")
-    with pytest.raises(Exception, match="stopped"):
-        store.merge(changed, {"current": changed, "other": broken})
-    assert sorted(store.read("current", changed.schema).collect()) == before
+def test_repeating_a_stopped_merge_puts_it_right(spark, tmp_path, monkeypatch):
+    path, changed = f"{tmp_path}/current", frame(spark, [row(1.0, 20570.0)])
+    upsert_latest(spark, path, frame(spark, [row(1.0), row(2.0)]))
+    monkeypatch.setattr(deliveries, "replace_blocks", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        upsert_latest(spark, path, changed)
+    monkeypatch.undo()
+    found = upsert_latest(spark, path, changed)
+    assert sorted((r["cicid"], r["depdate"]) for r in found.collect()) == [(1.0, 20570.0), (2.0, 20550.0)]
+
+
+def spoil(files):
+    """Make files unreadable, to show that nothing reads them."""
+    for file in files:
+        file.write_text("spoilt")
+
+
+def test_trends_follow_every_delivery(spark, tmp_path):
+    rng = random.Random(7)
+    s = sources(spark)
+    batches = []
+    for month in range(1, 5):
+        ids = [float(rng.randrange(1, 40)) for _ in range(30)]
+        batches.append([
+            row(i, rng.choice([20550.0, 20560.0, None]), rng.choice("FMX"), f"2016{month:02}{rng.randrange(1, 29):02}", mon=float(month)) for i in ids
+        ])
+
+    def found(table):
+        return sorted((r["trend"], r["bucket"], r["n"], round(r["share"] or 0, 9), round(r["avg_duration"] or 0, 9)) for r in table.collect())
+
+    root = f"{tmp_path}/a"
+    for i, batch in enumerate(batches):
+        latest = latest_versions(frame(spark, [one for part in batches[: i + 1] for one in part]))
+        whole = trend_dashboard_all(ArrivalModel(sources(spark, [tuple(one) for one in latest.collect()])).documents())
+        if i == 2:  # a run that stopped after its records were stored
+            deliveries.store_delivery(frame(spark, batch[:9]), root, i + 1)
+        assert found(jobs.maintain_trends(spark, s, root, [frame(spark, batch)])) == found(whole)
+    assert found(jobs.maintain_trends(spark, s, root, [frame(spark, batches[1])])) == found(whole)
+    assert found(jobs.maintain_trends(spark, s, f"{tmp_path}/b", [frame(spark, batch) for batch in batches[::-1]])) == found(whole)
+
+
+def test_counting_reads_no_other_records(spark, tmp_path):
+    s, root = sources(spark), f"{tmp_path}/trends"
+    jobs.maintain_trends(spark, s, root, [frame(spark, [row(1.0), row(2.0), row(5_000_000.0)])])
+    spoil(Path(root).glob("records/delivery=1/cicid_block=5/*.parquet"))
+    trends = jobs.maintain_trends(spark, s, root, [frame(spark, [row(2.0, gender="M", dtadfile="20160501")])])
+    assert {r["bucket"]: r["n"] for r in trends.where("trend = 'gender'").collect()} == {"F": 2, "M": 1}
 
 
 def test_bulk_files_keep_ids_and_equal_documents(spark, tmp_path):

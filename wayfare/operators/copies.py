@@ -76,8 +76,8 @@ def compare_copies(spark: SparkSession, old: str, new: str, key: str) -> DataFra
     sides = []
     for path in (old, new):
         rows = spark.read.parquet(f"{path}/rows")
-        # By part first, which leaves whole files unread.
-        rows = rows.join(parts, "part", "left_semi").withColumn("range", _range(key, RANGE_KEYS[-1]))
+        # By part first: partition pruning then leaves whole files unread. There is one part for a million keys.
+        rows = rows.join(F.broadcast(parts), "part", "left_semi").withColumn("range", _range(key, RANGE_KEYS[-1]))
         sides.append(rows.join(ranges, "range", "left_semi").drop("range", "part").withColumn("there", F.lit(True)))
     others = [c for c in sides[0].columns if c not in (key, "there")]
     changes = [F.when(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), F.lit(c)) for c in others]

@@ -124,54 +124,26 @@ def raw_null_profile(raw: DataFrame) -> DataFrame:
     Per column: rows, nulls, NaNs (numbers only), blanks (text that is empty or
     only blanks) and distinct non-null values, NaN counted as one value.
 
-    Counts of missing values come from one single-row aggregate. Distinct
-    values come from unpivoting the table into (column, value) pairs, one
-    stream for numbers and one for text, and counting the groups: the
-    grouping key is always two columns wide, and each task de-duplicates its
-    own pairs before the shuffle.
+    One scan turns the table into (column, number, text) and counts each value;
+    everything else follows from those counts. Each task counts its own values
+    before the shuffle, so frequent values cost nothing.
     """
-    fields = raw.schema.fields
-    numeric = [f.name for f in fields if isinstance(f.dataType, T.NumericType)]
-    text = [f.name for f in fields if not isinstance(f.dataType, T.NumericType)]
-    aggs: list[Column] = [_rows().alias("rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f.name)
-        aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
-        aggs.append(F.count_if(F.isnan(c)).alias(f"x{i}") if f.name in numeric else F.lit(0).alias(f"x{i}"))
-        aggs.append(F.lit(0).alias(f"b{i}") if f.name in numeric else F.count_if(F.rtrim(c) == "").alias(f"b{i}"))
-    missing = raw.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.col("rows").alias("rows"),
-            F.col(f"n{i}").cast("bigint").alias("nulls"),
-            F.col(f"x{i}").cast("bigint").alias("nans"),
-            F.col(f"b{i}").cast("bigint").alias("blanks"),
-        )
-        for i, f in enumerate(fields)
-    ]
-    missing_long = missing.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
-
-    def distinct_counts(cols: list[str]) -> DataFrame:
-        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])
-        return (
-            raw.select(F.explode(pairs).alias("p"))
-            .where(F.col("p.value").isNotNull())
-            .groupBy("p.column_name", "p.value")
-            .agg(F.lit(1).alias("_one"))
-            .groupBy("column_name")
-            .agg(_rows().alias("distinct_values"))
-        )
-
-    parts = [distinct_counts(c) for c in (numeric, text) if c]
-    distinct = _union(parts)
-    return missing_long.join(distinct, "column_name", "left").select(
-        "column_name",
-        "rows",
-        "nulls",
-        "nans",
-        "blanks",
-        F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
+    no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
+    cells = []
+    for field in raw.schema.fields:
+        numeric = isinstance(field.dataType, T.NumericType)
+        number, text = (F.col(field.name).cast("double"), no_text) if numeric else (no_number, F.col(field.name).cast("string"))
+        cells.append(F.struct(F.lit(field.name).alias("column_name"), number.alias("number"), text.alias("text")))
+    values = raw.select(F.explode(F.array(*cells)).alias("cell")).groupBy("cell.column_name", "cell.number", "cell.text").agg(_rows().alias("n"))
+    number, text, n = F.col("number"), F.col("text"), F.col("n")
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, n).otherwise(0)).cast("bigint")
+
+    missing = number.isNull() & text.isNull()
+    return values.groupBy("column_name").agg(
+        F.sum(n).alias("rows"), total(missing).alias("nulls"), total(F.isnan(number)).alias("nans"),
+        total(F.rtrim(text) == "").alias("blanks"), F.count_if(~missing).alias("distinct_values"),
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wayfare import schemas
 from wayfare.functions import sas_days_to_date, truncate_to_int
 from wayfare.operators import (
-    analytics, copies, forecast, learning, levels, privacy, quality, records, release, sketches, summaries, trends, weighting,
+    analytics, copies, forecast, learning, levels, linkage, privacy, quality, records, release, sketches, summaries, trends, weighting,
 )
 from wayfare.operators.cleaning import clean_arrivals_with_period, keep_clean, reject_arrivals, to_fact_columns
 from wayfare.operators.enrich import baseline_rows, fetch_baseline
@@ -32,7 +32,7 @@ from wayfare.plans.warehouse import Warehouse
 from wayfare.session import checkpoint_root, is_missing_path, run_folder
 from wayfare.sources.delimited import export_query, read_delimited, write_delimited
 from wayfare.sources.periods import PERIOD_COLUMNS, read_period, write_by_period
-from wayfare.sources.tables import Sources
+from wayfare.sources.tables import Sources, read_table
 from wayfare.streaming import arrivals as streams
 
 log = logging.getLogger(__name__)
@@ -100,18 +100,18 @@ def export_result_csv(spark: SparkSession, folder: str, target: str | None = Non
 def export_query_delimited(spark: SparkSession, folder: str, query: str | None = None, sep: str = "|", target: str | None = None) -> DataFrame:
     """Export a query over the star tables as delimited text, read back.
 
-    The star tables are visible to ``query`` as the temporary views
-    ``immigration_fact``, ``happiness_dim``, ``mode_dim``, ``visa_dim`` and
-    ``result``; the default query selects every result row.
+    ``query`` names the star tables in braces: ``{immigration_fact}``,
+    ``{happiness_dim}``, ``{mode_dim}``, ``{visa_dim}`` and ``{result}``. It may
+    use the session's own tables and views too, and leaves them as they are.
+    The default query selects every result row.
     """
-    m = _model(spark, folder)
-    star = m.star()
-    star.fact.createOrReplaceTempView("immigration_fact")
-    star.happiness_dim.createOrReplaceTempView("happiness_dim")
-    star.mode_dim.createOrReplaceTempView("mode_dim")
-    star.visa_dim.createOrReplaceTempView("visa_dim")
-    star.result().createOrReplaceTempView("result")
-    return export_query(spark, query or "SELECT * FROM result", target or run_folder(spark, "export_query"), sep=sep)
+    star = _model(spark, folder).star()
+    tables = {
+        "immigration_fact": star.fact, "happiness_dim": star.happiness_dim, "mode_dim": star.mode_dim,
+        "visa_dim": star.visa_dim, "result": star.result(),
+    }
+    rows = spark.sql(query or "SELECT * FROM {result}", **tables)
+    return export_query(spark, rows, target or run_folder(spark, "export_query"), sep=sep)
 
 
 def check_table_counts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -436,6 +436,24 @@ def release_private_trends(spark: SparkSession, folder: str, epsilon: float = 1.
     return released.drop("epsilon")
 
 
+def link_repeat_travellers(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The traveller behind every passenger entry.
+
+    The learnt weights of evidence and every linked pair with its probability
+    are stored, and recall and precision by travel documents, which the linkage
+    never sees.
+    """
+    root = target or run_folder(spark, "travellers")
+    lists = read_table(spark, folder, "passenger_lists")
+    linked = linkage.link_travellers(lists)
+    weights = spark.createDataFrame(linked.weights, "evidence string, agreement string, one_person double, strangers double")
+    for name, table in {"weights": weights.coalesce(1), "links": linked.links, "travellers": linked.travellers}.items():
+        table.write.mode("overwrite").parquet(f"{root}/{name}")
+    found = spark.read.schema("passenger_id bigint, traveller bigint").parquet(f"{root}/travellers")
+    _store_metrics(spark, linkage.measure_links(found, lists), f"{root}/metrics")
+    return found
+
+
 def _latest_model(spark: SparkSession, folder: str) -> ArrivalModel:
     """The arrival model over the latest version of each record."""
     s = Sources.from_folder(spark, folder)
@@ -629,14 +647,6 @@ def _store_metrics(spark: SparkSession, metrics: dict[str, float], path: str) ->
     spark.createDataFrame([row]).coalesce(1).write.mode("overwrite").json(path)
 
 
-def predict_stay_duration(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Predicted stay of each held-out labelled arrival; the model is saved."""
-    root = target or run_folder(spark, "stay_model")
-    fitted = learning.predict_stay_duration(_model(spark, folder).result(), f"{root}/model")
-    _store_metrics(spark, fitted.metrics, f"{root}/metrics")
-    return fitted.rows
-
-
 def classify_visit_purpose(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Predicted purpose of each held-out labelled arrival; the model is saved."""
     root = target or run_folder(spark, "purpose_model")

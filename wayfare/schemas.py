@@ -76,6 +76,12 @@ HAPPINESS_REPORT = _struct(
 TRAVEL_MODES = _struct([("id", I), ("mode", S)])
 VISA_PURPOSES = _struct([("id", I), ("visa", S)])
 
+# Passengers as carriers report them before arrival, one row per passenger and trip.
+PASSENGER_LISTS = _struct(
+    [("passenger_id", T.LongType()), ("given_name", S), ("family_name", S), ("birth_date", S), ("gender", S)]
+    + [("citizenship", I), ("arrdate", I), ("document_no", S)]
+)
+
 # Cleaned arrival fact: ten columns, one row per raw row passing the rules.
 FACT = _struct(
     [

@@ -19,6 +19,7 @@ TABLE_SCHEMAS = {
     "happiness_report": schemas.HAPPINESS_REPORT,
     "travel_modes": schemas.TRAVEL_MODES,
     "visa_purposes": schemas.VISA_PURPOSES,
+    "passenger_lists": schemas.PASSENGER_LISTS,
 }
 
 
@@ -35,7 +36,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     try:
         return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
     except Exception as error:
-        if name == "arrivals" or not is_missing_path(error):
+        if name in ("arrivals", "passenger_lists") or not is_missing_path(error):
             raise
         return load_delimited(spark, f"{folder.rstrip('/')}/{name}.csv", TABLE_SCHEMAS[name])
 
