@@ -19,6 +19,7 @@ from wayfare import schemas
 from wayfare.operators import copies, levels, linkage, privacy, summaries, weighting
 from wayfare.operators.records import records_as_of, version_history
 from wayfare.plans import queries as q
+from wayfare.sources import layout
 
 
 def compared(spark, old, new):
@@ -176,3 +177,18 @@ def test_the_null_profile_reads_its_table_once(spark, capsys):
     assert capsys.readouterr().out.count("FileScan") == 1
 
 
+
+
+def test_filters_on_day_or_country_read_few_files(spark, tmp_path):
+    files = q.cluster_fact_layout(spark, data_dir("sf0.01"), target=f"{tmp_path}/fact").collect()
+    fact = q.clean_arrivals(spark, data_dir("sf0.01")).collect()
+    assert len(files) == len({f["file"] for f in files}) == 64 and sum(f["rows"] for f in files) == len(fact)
+    assert max(f["rows"] for f in files) <= 2 * len(fact) / 64
+    for value, low, high in (("arrival_date", "first_day", "last_day"), ("arrival_country", "low_country", "high_country")):
+        values = {row[value] for row in fact}
+        read = sum(f[low] <= v <= f[high] for f in files for v in values)
+        assert read / len(values) <= 0.25 * 64
+    assert sorted(map(str, layout.read_clustered(spark, f"{tmp_path}/fact").collect())) == sorted(map(str, fact))
+    day, country = fact[0]["arrival_date"], fact[0]["arrival_country"]
+    found = layout.read_clustered(spark, f"{tmp_path}/fact", day, country).count()
+    assert found == sum(row["arrival_date"] == day and row["arrival_country"] == country for row in fact) > 0

@@ -30,6 +30,7 @@ from wayfare.plans import jobs
 from wayfare.plans.model import ArrivalModel
 from wayfare.plans.warehouse import Warehouse
 from wayfare.session import checkpoint_root, is_missing_path, run_folder
+from wayfare.sources import layout
 from wayfare.sources.delimited import export_query, read_delimited, write_delimited
 from wayfare.sources.periods import PERIOD_COLUMNS, read_period, write_by_period
 from wayfare.sources.tables import Sources, read_table
@@ -333,6 +334,13 @@ def write_fact_by_period(spark: SparkSession, folder: str, target: str | None =
     return jobs.period_fact_summary(spark, out)
 
 
+def cluster_fact_layout(spark: SparkSession, folder: str, files: int = 64, target: str | None = None) -> DataFrame:
+    """Store the fact by arrival day and country; return what each file holds."""
+    out = target or run_folder(spark, "clustered_fact")
+    layout.write_clustered(to_fact_columns(keep_clean(Sources.from_folder(spark, folder).arrivals)), out, files)
+    return layout.file_ranges(spark, out)
+
+
 def upsert_latest_records(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge the raw arrivals into a current table of the latest record versions."""
     out = target or run_folder(spark, "current")
