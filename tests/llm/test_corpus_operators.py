@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tests.conftest import data_dir
@@ -126,6 +127,25 @@ def test_passages_are_exactly_the_stretches_that_one_other_document_holds(spark)
     assert found == expected and len(expected) == 43
 
 
+def test_an_insertion_changes_only_the_chunks_around_it():
+    draw = random.Random(6)
+    words = prose(draw, 3000)
+    changed = words[:1500] + ["inserted"] + words[1500:]
+    before, after = (
+        set(passages.cut_chunks(np.frombuffer(" ".join(text).encode(), np.uint8), 50)[5].tolist()) for text in (words, changed)
+    )
+    assert len(before) > 100 and len(before - after) <= 8 and len(after - before) <= 8
+
+
+def test_the_rolling_hash_equals_its_definition():
+    data = np.frombuffer(b"any bytes that are a little longer than the hash looks back", np.uint8)
+    rolled, expected = 0, []
+    for byte in data:
+        rolled = ((rolled << 1) + int(passages.GEAR[byte])) % (1 << 32)
+        expected.append(rolled)
+    assert passages.gear_hashes(data).tolist() == expected
+
+
 def test_dropping_repeated_passages_loses_no_text(spark):
     draw = random.Random(4)
     passage = [f"passage{i}" for i in range(80)]
@@ -141,7 +161,7 @@ def test_dropping_repeated_passages_loses_no_text(spark):
     assert len(left[3]) < len(rows[2][1]) - 500
 
 
-@pytest.mark.parametrize("range_records", [7, 100_000])
+@pytest.mark.parametrize("range_records", [2, 100_000])
 def test_shards_have_near_equal_bytes(spark, copies, monkeypatch, range_records):
     monkeypatch.setattr(sharding, "RANGE_RECORDS", range_records)
     rows = [*copies, *[(5, "again")] * 80, (None, "no id")]  # one id holds many records

@@ -165,11 +165,16 @@ def identify_languages(
                      id_column, text_column)
 
 
+#: Texts with fewer letters may score low by chance in their own language.
+JUDGED_LETTERS = 60
+
+
 def keep_identified(docs: DataFrame, profiles: Profiles, least_score: float = 0.1, text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text has letters and resembles a known language.
 
-    Running text scores far above ``least_score`` even when it is short.
-    Without any profile nothing can be told apart and all rows stay.
+    Running text scores far above ``least_score``. One with fewer than
+    JUDGED_LETTERS letters is too short to judge and stays. Without any profile
+    nothing can be told apart and all rows stay.
     """
     if not profiles.languages:
         return docs
@@ -177,6 +182,10 @@ def keep_identified(docs: DataFrame, profiles: Profiles, least_score: float = 0.
 
     def keep(rows: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
         languages, scores = shared.value.identify(texts)
-        return rows.filter(pa.array([n != "und" and s >= least_score for n, s in zip(languages, scores)], pa.bool_()))
+        stays = [
+            name != "und" and (score >= least_score or sum(map(str.isalpha, text)) < JUDGED_LETTERS)
+            for name, score, text in zip(languages, scores, texts)
+        ]
+        return rows.filter(pa.array(stays, pa.bool_()))
 
     return transform_rows(docs, keep, text_column)

@@ -1,12 +1,15 @@
 """Passages that repeat across documents, word for word.
 
-A stretch of text is repeated when another document holds it whole. To find
-all such stretches of a given length without a row for every word, each window
-of that length is filed under the smallest digest of the half as long spans in
-it. Equal windows are thus filed alike, in any document and at any offset, and
-neighbouring windows mostly share a file, which makes them one row. Where all
-rows of a file are equal, so are their windows; only where they differ, which
-is near the ends of passages, single windows are compared.
+Texts are cut into chunks where their content says so, not at fixed places. A
+gear hash rolls over the bytes, and every window of words is cut at the place
+where that hash is least. Neighbouring windows mostly share their cut, and
+together they are a chunk, which overlaps the next one so that no window falls
+between the two. An insertion changes only the chunks around it, so equal
+stretches give equal chunks in any document and at any offset.
+
+Chunks are then de-duplicated by digest. Where all chunks with the same cut are
+equal, so are their windows. Only where they differ, which is near the ends of
+passages, single windows are compared.
 """
 
 from __future__ import annotations
@@ -23,24 +26,47 @@ from wayfare.llm.shingles import byte_digests, word_starts
 
 PLACE = "start int, stop int, word int, last_word int"
 
+#: Bytes that the rolling hash looks back on, and its random number for each byte value.
+GEAR_BYTES = 32
+GEAR = np.random.RandomState(11).randint(0, 1 << 32, 256, dtype=np.uint32)
+
 
 def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the words of some bytes start and end."""
     return word_starts(data), len(data) - word_starts(data[::-1])[::-1]
 
 
-def filed_windows(data: np.ndarray, width: int) -> list[np.ndarray]:
-    """Runs of windows of ``width`` words under one file: place, file and digest of the whole run."""
+def gear_hashes(data: np.ndarray) -> np.ndarray:
+    """The rolling hash after each byte: shifted left by one bit, plus the number of the new byte.
+
+    Bytes leave the 32-bit hash after as many steps. Instead of one step at a
+    time, the hashes of twice as many bytes are built from those of half.
+    """
+    hashes, width = GEAR[data], 1
+    while width < GEAR_BYTES:
+        hashes[width:] = hashes[width:] + (hashes[:-width] << np.uint32(width))
+        width *= 2
+    return hashes
+
+
+def cut_chunks(data: np.ndarray, width: int) -> list[np.ndarray]:
+    """The chunks of a text: place, digest of the words before the cut, and digest of the whole chunk.
+
+    A chunk is a run of windows of ``width`` words with the same cut. The cut
+    lies behind half a window at least, so that the hash sees nothing before
+    the window, even if each word is one letter.
+    """
     starts, ends = word_bounds(data)
     count, half = len(starts) - width + 1, (width + 1) // 2
     if count < 1:
         return [np.zeros(0, np.int64)] * 6
-    spans = byte_digests(data, starts[: len(starts) - half + 1], ends[half - 1 :])
-    smallest = np.lib.stride_tricks.sliding_window_view(spans, width - half + 1).argmin(axis=1) + np.arange(count)
-    first = np.append(0, np.flatnonzero(np.diff(smallest)) + 1)
+    hashes = gear_hashes(data)[ends[half - 1 :] - 1]
+    cuts = np.lib.stride_tricks.sliding_window_view(hashes, width - half + 1).argmin(axis=1) + np.arange(count)
+    first = np.append(0, np.flatnonzero(np.diff(cuts)) + 1)
     last = np.append(first[1:], count) + width - 2
-    runs = byte_digests(data, starts[first], ends[last])
-    return [starts[first], ends[last], first, last, spans[smallest[first]].view(np.int64), runs.view(np.int64)]
+    before_cut = byte_digests(data, starts[cuts[first]], ends[cuts[first] + half - 1])
+    chunks = byte_digests(data, starts[first], ends[last])
+    return [starts[first], ends[last], first, last, before_cut.view(np.int64), chunks.view(np.int64)]
 
 
 def single_windows(data: np.ndarray, width: int, first: list[int], last: list[int]) -> list[np.ndarray]:
@@ -72,10 +98,14 @@ def _rows_of_texts(rows: DataFrame, make: Callable[..., list[np.ndarray]], colum
     return rows.mapInArrow(convert, schema)
 
 
-def _held_elsewhere(rows: DataFrame, key: str, *more) -> DataFrame:
-    """Rows whose key two or more documents have, with the smallest id among these."""
+def _held_elsewhere(stages: Stages, rows: DataFrame, key: str, *more) -> DataFrame:
+    """Rows whose key two or more documents have, with the smallest id among these.
+
+    The groups are stored first: Spark can then split the rows of a very common key among tasks.
+    """
     groups = rows.groupBy(key).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), *more)
-    return rows.join(groups.where("first_id < last_id").drop("last_id"), key)
+    groups = stages.write(groups.where("first_id < last_id").drop("last_id"), f"{key}-groups")
+    return rows.join(groups.hint("merge"), key)
 
 
 def _joined(places: list[list]) -> list[list]:
@@ -119,24 +149,26 @@ def find_repeated_passages(
     smallest id of a document that holds part of the row. Null and empty texts
     have none. Rows that repeat an id count as one document.
     """
+    if least_words <= GEAR_BYTES:
+        raise ValueError(f"passages need more than {GEAR_BYTES} words")
     stages = Stages(docs.sparkSession, "passages")
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
-    runs = stages.write(
-        _rows_of_texts(texts, lambda data: filed_windows(data, least_words), f"{PLACE}, file long, run long"), "runs"
+    chunks = stages.write(
+        _rows_of_texts(texts, lambda data: cut_chunks(data, least_words), f"{PLACE}, cut long, chunk long"), "chunks"
     )
-    differ = (F.min("run") != F.max("run")).alias("differ")
-    shared = stages.write(_held_elsewhere(runs, "file", differ).drop("file", "run"), "shared")
-    open_runs = shared.where("differ").groupBy(F.col("id").alias("owner")).agg(
+    differ = (F.min("chunk") != F.max("chunk")).alias("differ")
+    shared = stages.write(_held_elsewhere(stages, chunks, "cut", differ).drop("cut", "chunk"), "shared")
+    open_chunks = shared.where("differ").groupBy(F.col("id").alias("owner")).agg(
         F.collect_list(F.struct("word", "last_word")).alias("open")
     )
-    open_texts = texts.join(open_runs, F.col("id").eqNullSafe(F.col("owner"))).select(
+    open_texts = texts.join(open_chunks, F.col("id").eqNullSafe(F.col("owner"))).select(
         "id", "text", "open.word", "open.last_word"
     )
     windows = stages.write(
         _rows_of_texts(open_texts, lambda data, a, b: single_windows(data, least_words, a, b), f"{PLACE}, window long"),
         "windows",
     )
-    places = shared.where("not differ").drop("differ").unionByName(_held_elsewhere(windows, "window").drop("window"))
+    places = shared.where("not differ").drop("differ").unionByName(_held_elsewhere(stages, windows, "window").drop("window"))
     id_type = docs.schema[id_column].dataType.simpleString()
     schema = f"{id_column} {id_type}, start long, stop long, n_words long, first_id {id_type}, kept boolean"
     arrow = arrow_schema(schema)

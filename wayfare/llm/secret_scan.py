@@ -111,16 +111,20 @@ def count_words(docs: DataFrame, text_column: str = "text") -> DataFrame:
 def rank_words(docs: DataFrame, text_column: str = "text") -> dict[str, int]:
     """Ranks of the words that two or more documents use, the most frequent first.
 
-    At most MOST_WORDS words are fetched: the least count is chosen by how many words have each count.
+    At most about MOST_WORDS words are fetched, whatever the size of the corpus.
+    They are chosen by steps of frequency, a tenth apart; of the step in which
+    the limit falls, an even part is taken.
     """
     counts = Stages(docs.sparkSession, "secret-words").write(count_words(docs, text_column).where("n > 1"), "counts")
-    least, total = None, 0
-    for n, words in counts.groupBy(F.least("n", F.lit(MOST_WORDS)).alias("n")).count().orderBy(F.desc("n")).collect():
-        total += words
-        if total > MOST_WORDS:
+    step = F.floor(F.log("n") * 10)
+    chosen, room = F.lit(False), MOST_WORDS
+    for row in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        part = F.pmod(F.xxhash64("word"), F.lit(row["count"])) < room
+        chosen = F.when(step == row["step"], part).otherwise(chosen) if row["count"] > room else chosen | (step == row["step"])
+        room -= row["count"]
+        if room <= 0:
             break
-        least = n
-    frequent = counts.where(F.col("n") >= least).collect() if least else []
+    frequent = counts.where(chosen).collect()
     ranks = {row["word"]: rank for rank, row in enumerate(sorted(frequent, key=lambda r: (-r["n"], r["word"])), 1)}
     return ranks | {word: min(rank, ranks.get(word, rank)) for word, rank in WORD_RANKS.items()}
 

@@ -19,6 +19,9 @@ from wayfare.llm.common import Stages
 RANGE_RECORDS = 100_000
 MOST_RANGES = 20_000
 
+#: Ranges for each shard at least, however small the table is.
+SHARD_RANGES = 4
+
 #: Sampled keys per range on average.
 SAMPLES_PER_RANGE = 50
 
@@ -49,9 +52,10 @@ def shard_by_size(
 ) -> DataFrame:
     """``shard`` (from 0) and ``slot`` (gapless from 0 in its shard) for every row of ``docs``.
 
-    Records stay in id order across shards. A null text has no bytes; repeated
-    ids and rows are records of their own, and a range that one id overfills
-    is split by record. An empty table gives an empty result.
+    Records stay in id order across shards, except inside a range that holds
+    over twice its records (one id may fill it alone): that one is dealt out by
+    record. A null text has no bytes; repeated ids and rows are records of
+    their own. An empty table gives an empty result.
     """
     stages = Stages(docs.sparkSession, "shards")
     text = F.col(text_column)
@@ -65,7 +69,7 @@ def shard_by_size(
         "records",
     )
     count, total = records.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    ranges = min(MOST_RANGES, 1 + count // RANGE_RECORDS)
+    ranges = min(MOST_RANGES, max(SHARD_RANGES * shards, count // RANGE_RECORDS))
     splitters = F.lit(_splitters(records, ranges, total)).cast(f"array<{records.schema['key'].dataType.simpleString()}>")
 
     ranged = records.withColumn("range", _range_of(F.col("key"), splitters))
