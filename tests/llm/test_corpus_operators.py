@@ -86,6 +86,25 @@ def test_dropping_copies_keeps_all_columns(spark, copies):
     assert near_dedup.drop_near_duplicates(kept).count() < kept.count()
 
 
+def test_a_large_group_of_near_copies_costs_in_proportion(spark, monkeypatch):
+    """Counts what the tiles get, as groups grow beyond a tile."""
+    draw = random.Random(12)
+    monkeypatch.setattr(near_dedup, "TILE", 25)
+    base, tiled, repartition = prose(draw, 200), [], type(spark.range(1)).repartition
+
+    def counted(frame, *keys):
+        if keys == ("key", "low", "high"):
+            tiled.append(frame.count())
+        return repartition(frame, *keys)
+
+    monkeypatch.setattr(type(spark.range(1)), "repartition", counted)
+    for count in (100, 200):
+        rows = [(i, " ".join(base[:i % 190] + [f"x{i}"] + base[i % 190 + 1 :])) for i in range(count)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS stay", "2 AS id", "3 AS kept")
+        assert near_dedup.drop_near_duplicates(docs).collect()[0]["doc_id"] == 0
+    assert len(tiled) == 4 and sum(tiled[2:]) <= 2.6 * sum(tiled[:2])
+
+
 def test_shared_passages_are_found_at_any_offset(spark):
     draw = random.Random(9)
     passage = prose(draw, 60)
