@@ -14,8 +14,8 @@ is written as Parquet (or ``--format csv`` / ``json``), replacing the folder.
 ``stream`` runs a streaming job over raw files landing in a folder: ``clean``
 (fact rows), ``publish`` (documents) or ``trends`` (running dashboard
 counts), both needing ``--tables`` for the lookups, ``dedupe`` (distinct raw
-rows) or ``daily`` (watermarked daily counts). It
-runs until stopped, or with ``--once`` processes what has landed and stops.
+rows), ``daily`` (watermarked daily counts) or ``overstays`` (alerts for
+travellers still here after their admitted-until date). It runs until stopped, or with ``--once`` processes what has landed and stops.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from wayfare.plans import jobs, queries
 from wayfare.session import build_session
 from wayfare.sources.tables import Sources
 from wayfare.streaming import arrivals as streams
+from wayfare.streaming import overstays
 
 
 def query_names() -> list[str]:
@@ -62,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
     backfill.add_argument("--root", required=True)
     backfill.add_argument("--periods-per-run", type=int, default=1)
     stream = sub.add_parser("stream", help="run a streaming job over a landing folder")
-    stream.add_argument("job", choices=["clean", "publish", "trends", "dedupe", "daily"])
+    stream.add_argument("job", choices=["clean", "publish", "trends", "dedupe", "daily", "overstays"])
     stream.add_argument("--landing", required=True)
     stream.add_argument("--out", required=True)
     stream.add_argument("--checkpoint", required=True)
@@ -107,6 +108,8 @@ def main(argv: list[str] | None = None) -> int:
                 q = streams.trend_counts_stream(raw, lookups, paths, once=args.once)
         elif args.job == "dedupe":
             q = streams.dedupe_stream(raw, paths, once=args.once)
+        elif args.job == "overstays":
+            q = overstays.overstay_stream(raw, paths, once=args.once)
         else:
             q = streams.daily_counts_stream(raw, paths, args.lateness, once=args.once)
         if not args.once:

@@ -138,6 +138,11 @@ def changed_versions(records: DataFrame, number: int) -> DataFrame:
     )
 
 
+def filing_day() -> Column:
+    """The day a record was filed; null for text that is no real date."""
+    return F.when(F.col("dtadfile").rlike("^[0-9]{8}$"), F.try_to_date("dtadfile", "yyyyMMdd"))
+
+
 def version_history(records: DataFrame) -> DataFrame:
     """Every distinct version of each record id, numbered from oldest to latest.
 
@@ -148,7 +153,7 @@ def version_history(records: DataFrame) -> DataFrame:
     columns = records.columns
     versions = records.where(F.col("cicid").isNotNull()).distinct()
     order = Window.partitionBy("cicid").orderBy(*version_fields(versions))
-    filed = F.when(F.col("dtadfile").rlike("^[0-9]{8}$"), F.try_to_date("dtadfile", "yyyyMMdd"))
+    filed = filing_day()
     numbered = versions.select(
         "*",
         F.row_number().over(order).alias("version"),

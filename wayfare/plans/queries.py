@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wayfare import schemas
 from wayfare.functions import sas_days_to_date, truncate_to_int
 from wayfare.operators import (
-    analytics, copies, forecast, learning, levels, linkage, privacy, quality, records, release, sketches, summaries, trends, weighting,
+    analytics, copies, forecast, learning, levels, linkage, privacy, quality, records, regression, release, sketches, summaries, trends, weighting,
 )
 from wayfare.operators.cleaning import clean_arrivals_with_period, keep_clean, reject_arrivals, to_fact_columns
 from wayfare.operators.enrich import baseline_rows, fetch_baseline
@@ -35,6 +35,7 @@ from wayfare.sources.delimited import export_query, read_delimited, write_delimi
 from wayfare.sources.periods import PERIOD_COLUMNS, read_period, write_by_period
 from wayfare.sources.tables import Sources, read_table
 from wayfare.streaming import arrivals as streams
+from wayfare.streaming import overstays
 
 log = logging.getLogger(__name__)
 
@@ -260,6 +261,11 @@ def gender_share_by_airline(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.gender_share_by_airline(_docs(spark, folder))
 
 
+def explain_stay_length(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each trait of arrivals goes with length of stay, the others held equal."""
+    return regression.explain_stay_length(_docs(spark, folder))
+
+
 def visitors_present_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily arrivals, departures and visitors present over the whole period."""
     return analytics.visitors_present_per_day(_model(spark, folder).result())
@@ -490,16 +496,16 @@ def stay_survival_curve(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.stay_survival_curve(records.latest_versions(s.arrivals), s.visa_purposes)
 
 
-def dedupe_raw_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+def dedupe_raw_arrivals(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the de-duplicated raw table and report repeated record ids."""
-    out = run_folder(spark, "arrivals_distinct")
+    out = target or run_folder(spark, "arrivals_distinct")
     records.distinct_with_counts(Sources.from_folder(spark, folder).arrivals).write.mode("overwrite").parquet(out)
     return records.repeated_record_report(spark.read.parquet(out))
 
 
-def quarantine_rejected_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_rejected_arrivals(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store every rejected raw row with the first rule it fails."""
-    out = run_folder(spark, "quarantine")
+    out = target or run_folder(spark, "quarantine")
     reject_arrivals(Sources.from_folder(spark, folder).arrivals).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -645,6 +651,13 @@ def stream_daily_counts_watermark(spark: SparkSession, folder: str, lateness: st
     return streams.read_stream_output(spark, paths.output)
 
 
+def alert_overstays(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Travellers still here after their admitted-until date, by alerts raised and withdrawn as records land."""
+    paths = _stream_paths(spark, "stream_overstays", target)
+    overstays.overstay_stream(_raw_stream(spark, folder), paths)
+    return overstays.open_alerts(spark, paths.output)
+
+
 # --- learning ------------------------------------------------------------------------
 
 

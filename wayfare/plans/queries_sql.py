@@ -574,6 +574,22 @@ SELECT table_name, row_count, row_count > 0 AS passed FROM (
 PUBLISHED_DOCUMENT_COUNT_SQL = _BASE + """
 SELECT count(*) AS documents, count(*) >= 1 AS passed FROM documents"""
 
+#: Travellers whose latest version shows them here after their due date, on the latest filing day.
+OVERDUE_TRAVELLERS_SQL = f"""
+WITH {_RANKED_VERSIONS},
+clock AS (
+  SELECT max(CAST(try_strptime(dtadfile, '%Y%m%d') AS DATE)) AS today
+  FROM arrivals WHERE regexp_full_match(dtadfile, '[0-9]{{8}}')
+),
+travellers AS (
+  SELECT cicid, DATE '1960-01-01' + TRY_CAST(floor(depdate) AS INTEGER) AS departure,
+         CASE WHEN regexp_full_match(dtaddto, '[0-9]{{8}}')
+              THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) END AS due
+  FROM ranked WHERE rn = 1
+)
+SELECT cicid, due, CASE WHEN departure <= today THEN departure END AS departed
+FROM travellers, clock WHERE due < today AND (departure IS NULL OR departure > due)"""
+
 OVERSTAY_REPORT_SQL = _BASE + f"""
 , limited AS (
   SELECT v.visa,

@@ -72,7 +72,8 @@ def raw_arrival_stream(
     return reader.parquet(landing)
 
 
-def _run(writer, once: bool) -> StreamingQuery:
+def run_stream(writer, once: bool) -> StreamingQuery:
+    """Start a stream; ``once`` works off what has landed and stops."""
     q = (writer.trigger(availableNow=True) if once else writer).start()
     if once:
         q.awaitTermination()
@@ -90,7 +91,7 @@ def clean_stream(raw: DataFrame, paths: StreamPaths, once: bool = True) -> Strea
         .option("checkpointLocation", paths.checkpoint)
         .option("path", paths.output)
     )
-    return _run(w, once)
+    return run_stream(w, once)
 
 
 def document_stream(raw: DataFrame, lookups: Sources, match: str = "rtrim") -> DataFrame:
@@ -110,7 +111,7 @@ def publish_stream(raw: DataFrame, lookups: Sources, paths: StreamPaths, once: b
         .option("checkpointLocation", paths.checkpoint)
         .option("path", paths.output)
     )
-    return _run(w, once)
+    return run_stream(w, once)
 
 
 def trend_count_stream(docs: DataFrame) -> DataFrame:
@@ -146,7 +147,7 @@ def trend_counts_stream(raw: DataFrame, lookups: Sources, paths: StreamPaths, on
         .option("checkpointLocation", paths.checkpoint)
         .foreachBatch(replace_table)
     )
-    return _run(w, once)
+    return run_stream(w, once)
 
 
 def dedupe_stream(raw: DataFrame, paths: StreamPaths, once: bool = True) -> StreamingQuery:
@@ -159,7 +160,7 @@ def dedupe_stream(raw: DataFrame, paths: StreamPaths, once: bool = True) -> Stre
         .option("checkpointLocation", paths.checkpoint)
         .option("path", paths.output)
     )
-    return _run(w, once)
+    return run_stream(w, once)
 
 
 def daily_count_stream(raw: DataFrame, lateness: str = "7 days") -> DataFrame:
@@ -193,7 +194,7 @@ def daily_counts_stream(raw: DataFrame, paths: StreamPaths, lateness: str = "7 d
         .option("checkpointLocation", paths.checkpoint)
         .option("path", paths.output)
     )
-    return _run(w, once)
+    return run_stream(w, once)
 
 
 def read_stream_output(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
