@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from typing import Any
@@ -43,21 +43,33 @@ class Limits:
 
 @dataclass
 class Piece:
-    """Consecutive tokens of one document; the first ``prompt`` of them bear no loss."""
+    """Consecutive tokens of one document.
 
-    doc: Any
+    ``running_loss`` counts the loss-bearing tokens up to each token; None when all of them are.
+    """
+
+    name: tuple[Any, ...]
     start: int
     ids: np.ndarray
-    prompt: int
+    running_loss: np.ndarray | None
     doc_tokens: int
 
     @property
     def loss(self) -> int:
-        return max(0, len(self.ids) - self.prompt)
+        if self.running_loss is None:
+            return len(self.ids)
+        return int(self.running_loss[-1]) if len(self.ids) else 0
+
+    def within_loss(self, most: int) -> int:
+        """How many of the first tokens bear at most so much loss."""
+        return most if self.running_loss is None else int(np.searchsorted(self.running_loss, most, side="right"))
 
     def cut(self, at: int) -> tuple[Piece, Piece]:
-        head = Piece(self.doc, self.start, self.ids[:at], min(self.prompt, at), self.doc_tokens)
-        return head, Piece(self.doc, self.start + at, self.ids[at:], max(0, self.prompt - at), self.doc_tokens)
+        before = after = None
+        if self.running_loss is not None:
+            before, after = self.running_loss[:at], self.running_loss[at:] - self.running_loss[at - 1]
+        head = Piece(self.name, self.start, self.ids[:at], before, self.doc_tokens)
+        return head, Piece(self.name, self.start + at, self.ids[at:], after, self.doc_tokens)
 
 
 @dataclass
@@ -71,8 +83,8 @@ class Sequence:
         """How many of the piece's first tokens fit."""
         if len(self.pieces) >= self.limits.segments:
             return 0
-        free_loss = self.limits.loss_tokens - self.loss
-        return min(len(piece.ids), self.limits.tokens - self.tokens, piece.prompt + free_loss)
+        within_loss = piece.within_loss(self.limits.loss_tokens - self.loss)
+        return min(len(piece.ids), self.limits.tokens - self.tokens, within_loss)
 
     def match(self, piece: Piece) -> float:
         """Dot product of the piece's demand and the free room, relative to the limits."""
@@ -149,6 +161,49 @@ def fast_encoder(tokenizer_file: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("file", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def _loss_after(prompt: int, tokens: int) -> np.ndarray | None:
+    """Running count of loss-bearing tokens when the first ``prompt`` bear none."""
+    return np.maximum(np.arange(1, tokens + 1) - prompt, 0) if prompt > 0 else None
+
+
+def _pack(
+    rows: DataFrame, pieces: Callable[[Iterator[pa.RecordBatch]], Iterator[Piece]], names: str, limits: Limits, with_ids: bool
+) -> DataFrame:
+    """One row per packed piece: its name in the columns ``names``, then its place; every task packs its own rows."""
+    schema = (
+        f"{names}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
+        "loss_tokens long" + ", ids array<int>" * with_ids
+    )
+    arrow = arrow_schema(schema)
+
+    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        packer = Packer(limits)
+        for piece in pieces(batches):
+            yield from packer.add(piece)
+        yield from packer.finish()
+
+    def table(found: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), arrow)], schema=arrow)
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[tuple] = []
+        first_id = TaskContext.get().partitionId() << 33
+        for number, sequence in enumerate(sequences(batches)):
+            offset = 0
+            for p in sequence.pieces:
+                row = (*p.name, p.start, len(p.ids), zlib.crc32(p.ids.tobytes()), p.doc_tokens,
+                       first_id + number, offset, p.loss)
+                found.append((*row, p.ids.tolist()) if with_ids else row)
+                offset += len(p.ids)
+            if len(found) >= 10_000:
+                yield table(found)
+                found = []
+        if found:
+            yield table(found)
+
+    return rows.mapInArrow(convert, schema)
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str,
@@ -169,11 +224,6 @@ def pack_documents(
     ship_package(docs.sparkSession)
     prompt = F.coalesce(F.col(prompt_column).cast("long"), F.lit(0)) if prompt_column else F.lit(0)
     rows = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"), prompt.alias("prompt"))
-    schema = (
-        f"{id_column} {docs.schema[id_column].dataType.simpleString()}, start long, length long, ids_crc32 long, "
-        "doc_tokens long, sequence_id long, offset long, loss_tokens long" + ", ids array<int>" * with_ids
-    )
-    arrow = arrow_schema(schema)
     shared = docs.sparkSession.sparkContext.broadcast(read_bytes(tokenizer_path))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
@@ -182,31 +232,59 @@ def pack_documents(
             for part in slices(batch):
                 for doc, text, prompt_tokens in zip(*(column.to_pylist() for column in part.columns)):
                     ids = np.append(encode(text, allowed_special="all"), end_id).astype("<u4")
-                    yield Piece(doc, 0, ids, max(0, prompt_tokens), len(ids))
+                    yield Piece((doc,), 0, ids, _loss_after(prompt_tokens, len(ids)), len(ids))
 
-    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        packer = Packer(limits)
-        for piece in pieces(batches):
-            yield from packer.add(piece)
-        yield from packer.finish()
+    return _pack(rows, pieces, f"{id_column} {docs.schema[id_column].dataType.simpleString()}", limits, with_ids)
 
-    def table(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), arrow)], schema=arrow)
 
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple] = []
-        first_id = TaskContext.get().partitionId() << 33
-        for number, sequence in enumerate(sequences(batches)):
-            offset = 0
-            for p in sequence.pieces:
-                row = (p.doc, p.start, len(p.ids), zlib.crc32(p.ids.tobytes()), p.doc_tokens,
-                       first_id + number, offset, p.loss)
-                rows.append((*row, p.ids.tolist()) if with_ids else row)
-                offset += len(p.ids)
-            if len(rows) >= 10_000:
-                yield table(rows)
-                rows = []
-        if rows:
-            yield table(rows)
+def pack_conversations(
+    turns: DataFrame,
+    tokenizer_path: str,
+    limits: Limits = Limits(loss_tokens=512),
+    loss_role: str = "assistant",
+    end_id: int = 0,
+    with_ids: bool = False,
+) -> DataFrame:
+    """Conversations (conv_id, turn, role, text) packed for training on the turns of one role.
+
+    A turn is its role, a line feed, its text and ``end_id``; only the text and
+    the end of turns by ``loss_role`` bear loss. Consecutive turns of a
+    conversation form examples of at most ``limits.tokens`` tokens; a longer
+    turn is an example of its own and may be cut. One row per piece, named by
+    the conversation, the example's first turn and its number of turns. Null
+    roles and texts count as empty; repeated turns are packed each time.
+    Turns are dealt out by ranges, so one very long conversation takes many tasks.
+    """
+    ship_package(turns.sparkSession)
+    columns = ["conv_id", "turn", text_or_empty().alias("text"), text_or_empty("role").alias("role")]
+    order = ["conv_id", "turn", "role", "text"]
+    rows = turns.select(*columns).repartitionByRange(*order).sortWithinPartitions(*order).select("conv_id", "text", "turn", "role")
+    shared = turns.sparkSession.sparkContext.broadcast(read_bytes(tokenizer_path))
 
-    return rows.mapInArrow(convert, schema)
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Any, Any, np.ndarray, np.ndarray]]:
+        encode = fast_encoder(shared.value).encode_to_numpy
+        for batch in batches:
+            for part in slices(batch):
+                for conversation, text, turn, role in zip(*(column.to_pylist() for column in part.columns)):
+                    head, body = encode(f"{role}\n", allowed_special="all"), encode(text, allowed_special="all")
+                    ids = np.concatenate([head, body, [end_id]]).astype("<u4")
+                    yield conversation, turn, ids, (np.arange(len(ids)) >= len(head)) & (role == loss_role)
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
+        held: list[tuple] = []
+        tokens = 0
+        for turn in encoded(batches):
+            if held and (turn[0] != held[0][0] or tokens + len(turn[2]) > limits.tokens):
+                yield example(held)
+                held, tokens = [], 0
+            held.append(turn)
+            tokens += len(turn[2])
+        if held:
+            yield example(held)
+
+    def example(held: list[tuple]) -> Piece:
+        ids, bears_loss = (np.concatenate([turn[i] for turn in held]) for i in (2, 3))
+        return Piece((*held[0][:2], len(held)), 0, ids, np.cumsum(bears_loss), len(ids))
+
+    names = ", ".join(f"{new} {turns.schema[old].dataType.simpleString()}" for new, old in (("conv_id", "conv_id"), ("first_turn", "turn")))
+    return _pack(rows, pieces, f"{names}, n_turns long", limits, with_ids)

@@ -91,6 +91,16 @@ def rule_ledger(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     return measured.withColumn("failed_rules", reduce(lambda a, b: a.bitwiseOR(b), bits).cast("long"))
 
 
+def store_ledger(docs: DataFrame, root: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Write the ledger of ``docs`` under ``root`` and the ablation of every policy beside it; return the ledger as stored."""
+    made = rule_ledger(docs, id_column, text_column)
+    made.write.mode("overwrite").parquet(f"{root}/ledger")
+    ledger = docs.sparkSession.read.schema(made.schema).parquet(f"{root}/ledger")
+    effects = [rule_ablation(ledger, policy).withColumn("policy", F.lit(policy.version)) for policy in POLICIES.values()]
+    reduce(DataFrame.unionByName, effects).coalesce(1).write.mode("overwrite").parquet(f"{root}/ablation")
+    return ledger
+
+
 def passes(policy: Policy) -> Column:
     """True where a ledger row fails none of the policy's rules."""
     return F.col("failed_rules").bitwiseAND(F.lit(policy.mask)) == 0

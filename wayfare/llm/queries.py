@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wayfare.llm import (
     byte_bpe, exact_dedup, language_id, license_scan, near_dedup, packing, passages, quality_rules, secret_scan, sharding, token_counts,
 )
+from wayfare.session import run_folder
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,9 +41,14 @@ def find_equal_documents(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.group_equal_texts(read_documents(spark, folder))
 
 
-def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality measurements of every text and the verdict of the current rule policy."""
-    ledger = quality_rules.rule_ledger(read_documents(spark, folder))
+def judge_quality(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Quality measurements of every text and the verdict of the current rule policy.
+
+    Under ``target`` the ledger is stored, from which any later policy can be
+    applied, and beside it what each rule of every policy removes.
+    """
+    root = target or run_folder(spark, "quality")
+    ledger = quality_rules.store_ledger(read_documents(spark, folder), root)
     base_failed = ~quality_rules.passes(quality_rules.POLICIES["v1"])
     return ledger.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -56,6 +62,12 @@ def pack_training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(read_documents(spark, folder), tokenizer_file("byte_bpe_50k.json"))
 
 
+def pack_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """All conversations packed for training on the assistant's turns, which fill at most half of a sequence."""
+    turns = spark.read.parquet(f"{folder}/conversations.parquet")
+    return packing.pack_conversations(turns, tokenizer_file("byte_bpe_50k.json"))
+
+
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-level BPE ids of every text and the bytes they decode to, as digests."""
     return byte_bpe.round_trip(read_documents(spark, folder), tokenizer_file("byte_bpe_50k.tiktoken"))
