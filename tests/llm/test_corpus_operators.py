@@ -65,6 +65,15 @@ def test_large_buckets_are_tiled_without_loss(spark, copies, monkeypatch):
     assert sorted(near_dedup.group_near_duplicates(docs).collect()) == whole
 
 
+def test_near_copies_dealt_to_different_tiles_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TILE", 1)  # two texts that share a bucket are often dealt to different tiles
+    draw = random.Random(5)
+    texts = [prose(draw, 100) for _ in range(20)]
+    rows = [(2 * i + j, " ".join(words[j:])) for i, words in enumerate(texts) for j in (0, 1)]
+    found = near_dedup.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 @pytest.mark.parametrize("task_texts", [1, 1000])
 def test_equal_texts_equal_brute_force(spark, copies, monkeypatch, task_texts):
     monkeypatch.setattr(exact_dedup, "TASK_TEXTS", task_texts)  # 1 deals every group out to several tasks

@@ -48,10 +48,10 @@ BITMAP_BITS = 8 * 4096
 _FACTORS = np.random.RandomState(11).randint(0, 1 << 31, PLACES).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 
 
-def most_differences(places: int, percent: int) -> int:
-    """Differences that sets of this similarity practically never exceed: four standard deviations above the mean."""
+def most_differences(places: int, percent: int, deviations: int = 4) -> int:
+    """Differences that sets of this similarity rarely exceed: some standard deviations above the mean."""
     apart = 1 - percent / 100
-    return ceil(places * apart + 4 * sqrt(places * apart * (1 - apart)))
+    return ceil(places * apart + deviations * sqrt(places * apart * (1 - apart)))
 
 
 def chunk_count(percent: int) -> int:
@@ -146,7 +146,8 @@ def _near_pairs(members: DataFrame, nodes: DataFrame, labels: DataFrame | None,
     all pairs whose labels differ.
     """
     nearest_only = labels is None
-    most, chunks = most_differences(PLACES, percent), chunk_count(percent)
+    # Full sets decide later. One neighbour a node costs little, so the first search goes further afield.
+    most, chunks = most_differences(PLACES, percent, 6 if nearest_only else 4), chunk_count(percent)
     if nearest_only:
         rows = members.withColumn("label", F.col("node"))
     else:
@@ -271,13 +272,23 @@ def group_near_duplicates(
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = stages.write(keys.join(shared, "key"), "buckets")
 
+    def sets_in(pairs: DataFrame, known: DataFrame | None = None) -> DataFrame:
+        """The sets of the nodes in some pairs, added to the known ones."""
+        wanted = pairs.select(F.col("a").alias("node")).distinct().union(pairs.select("b").distinct()).distinct()
+        if known is not None:
+            wanted = wanted.join(known, "node", "left_anti")
+            if wanted.isEmpty():
+                return known
+        read = stages.write(_sets_of(docs, text_column, nodes.select("node", "first", "second").join(wanted, "node")), "sets")
+        return read if known is None else known.unionByName(read)
+
     nearest = stages.write(_near_pairs(members, nodes, None, percent), "nearest")
-    paired = nearest.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = stages.write(_sets_of(docs, text_column, nodes.select("node", "first", "second").join(paired, "node")), "sets")
+    sets = sets_in(nearest)
     links = stages.write(_confirm(nearest, sets, percent), "first-links")
     labels = connected_components(links, stages)
     rest = stages.write(_near_pairs(members, nodes, labels, percent), "across")
-    more = stages.write(_confirm(rest, sets, percent), "more-links")
+    # A node whose only neighbours were dealt to other tiles is met here for the first time.
+    more = stages.write(_confirm(rest, sets_in(rest, sets), percent), "more-links")
     labels = connected_components(links.union(more), stages)
 
     labelled = nodes.select("node", "first", "second", "id").join(labels, "node", "left").withColumn(
