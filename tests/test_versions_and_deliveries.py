@@ -11,6 +11,7 @@ import pytest
 
 from tests.builders import raw_row, sources
 from wayfare import schemas
+from wayfare.operators import records
 from wayfare.operators.analytics import stay_survival_curve
 from wayfare.operators.forecast import forecast_port_arrivals
 from wayfare.operators.quality import CheckFailed
@@ -40,6 +41,26 @@ def test_history_names_changes_and_dates(spark):
     ]
 
 
+@pytest.mark.parametrize("job", ["distinct_with_counts"])
+def test_only_repeated_records_are_combined(spark, monkeypatch, job):
+    rows = frame(spark, [row(float(i)) for i in range(200)] + [row(3.0), row(7.0, 20560.0), row(None)])
+    split, found = records.by_repetition, []
+    monkeypatch.setattr(records, "by_repetition", lambda given: found.append(split(given)) or found[-1])
+    if job == "changed_versions":
+        records.changed_versions(rows.selectExpr("*", "1 AS delivery"), 1)
+    else:
+        getattr(records, job)(rows)
+    (once, others), = found
+    assert {r["cicid"] for r in others.collect()} - {None} == {3.0, 7.0}
+    assert once.count() == 198
+
+
+def test_zero_has_one_sign_in_the_history(spark):
+    rows = frame(spark, [row(1.0, -0.0), row(2.0, -0.0), row(2.0, -0.0)])
+    for table in (version_history(rows), records.distinct_with_counts(rows)):
+        assert [str(r["depdate"]) for r in table.collect()] == ["0.0", "0.0"]
+
+
 def test_deliveries_in_any_order_and_again(spark, tmp_path):
     s = sources(spark)
     first = frame(spark, [row(1.0), row(2.0), row(3.0)])

@@ -1,6 +1,9 @@
 """Record-level maintenance of raw arrivals: removing re-delivered copies,
 keeping the latest version of each record id, and listing all its versions.
 
+Most ids are delivered once. Such rows are told apart first and stay where they
+are; only the others are shuffled.
+
 Copies and older versions are removed by aggregations: a record id or a
 repeated row that holds a large share of the data is combined inside each task
 before the shuffle, so no task ever receives all copies of a hot key. Only the
@@ -36,14 +39,41 @@ CURRENT_COLUMNS = [
     "airline",
     "dtadfile",
 ]
+# Bits of the map that marks repeated record ids: a million words of 64 at most.
+REPEAT_BITS = 1 << 26
 # Columns that the version history adds.
 VERSION_COLUMNS = ["version", "valid_from", "valid_to", "is_current", "changed"]
 
 
+def by_repetition(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose record id occurs once, and the others, with those without an id.
+
+    Only the ids are shuffled to tell. A broadcast bitmap marks the ids that
+    repeat; an id that occurs once may share its bit with one of them, and is
+    then among the others.
+    """
+    place = F.pmod(F.xxhash64("cicid"), F.lit(REPEAT_BITS))
+    word, bit = F.floor(place / 64).cast("int"), (place % 64).cast("int")
+    repeated = records.where(F.col("cicid").isNotNull()).groupBy("cicid").agg(_rows().alias("_n")).where("_n > 1")
+    words = repeated.groupBy(word.alias("_word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_bits")
+    )
+    marked = records.join(F.broadcast(words), word == F.col("_word"), "left")
+    once = F.col("cicid").isNotNull() & (F.coalesce(F.getbit("_bits", bit), F.lit(0)) == 0)
+    return marked.where(once).select(*records.columns), marked.where(~once).select(*records.columns)
+
+
+def _one_zero(rows: DataFrame) -> DataFrame:
+    """The rows with -0.0 as 0.0, as grouping by a column gives it."""
+    return rows.select(*[(F.col(c) + F.lit(0.0)).alias(c) if kind == "double" else F.col(c) for c, kind in rows.dtypes])
+
+
 def distinct_with_counts(raw: DataFrame, count_name: str = "occurrences") -> DataFrame:
     """One row per distinct raw row (null equals null, NaN equals NaN) with
     the number of times it was delivered."""
-    return raw.groupBy(*raw.columns).agg(_rows().alias(count_name))
+    once, others = by_repetition(raw)
+    counted = others.groupBy(*raw.columns).agg(_rows().alias(count_name))
+    return _one_zero(once).withColumn(count_name, F.lit(1).cast("bigint")).unionByName(counted)
 
 
 def repeat_rows(counted: DataFrame, count_name: str, number_name: str | None = None, step: int = 100_000) -> DataFrame:
