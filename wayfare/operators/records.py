@@ -138,9 +138,9 @@ def latest_versions(records: DataFrame) -> DataFrame:
     merging rows in any order or in several batches gives the same table, and
     merging a batch again changes nothing.
     """
-    return (
-        records.where(F.col("cicid").isNotNull())
-        .groupBy(F.col("cicid").alias("_id"))
+    once, others = by_repetition(records.where(F.col("cicid").isNotNull()))
+    return once.unionByName(
+        others.groupBy(F.col("cicid").alias("_id"))
         .agg(F.max(F.struct(*version_fields(records))).alias("_v"))
         .select(*_restored("_v", records))
     )
