@@ -181,7 +181,8 @@ def version_history(records: DataFrame) -> DataFrame:
     before. Rows without a record id are left out.
     """
     columns = records.columns
-    versions = records.where(F.col("cicid").isNotNull()).distinct()
+    once, others = by_repetition(records.where(F.col("cicid").isNotNull()))
+    versions = others.distinct()
     order = Window.partitionBy("cicid").orderBy(*version_fields(versions))
     filed = filing_day()
     numbered = versions.select(
@@ -194,7 +195,11 @@ def version_history(records: DataFrame) -> DataFrame:
     )
     changes = [F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in columns]
     changed = F.when(F.col("version") > 1, F.concat_ws(",", *changes)).otherwise(F.lit(""))
-    return numbered.withColumn("changed", changed).drop("_before")
+    only = _one_zero(once).select(
+        "*", F.lit(1).alias("version"), filed.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"),
+        F.lit(True).alias("is_current"), F.lit("").alias("changed"),
+    )
+    return only.unionByName(numbered.withColumn("changed", changed).drop("_before"))
 
 
 def records_as_of(history: DataFrame, questions: DataFrame) -> DataFrame:
