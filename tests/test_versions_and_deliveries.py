@@ -41,7 +41,7 @@ def test_history_names_changes_and_dates(spark):
     ]
 
 
-@pytest.mark.parametrize("job", ["distinct_with_counts", "latest_versions", "version_history"])
+@pytest.mark.parametrize("job", ["distinct_with_counts", "latest_versions", "version_history", "changed_versions"])
 def test_only_repeated_records_are_combined(spark, monkeypatch, job):
     rows = frame(spark, [row(float(i)) for i in range(200)] + [row(3.0), row(7.0, 20560.0), row(None)])
     split, found = records.by_repetition, []

@@ -154,15 +154,17 @@ def changed_versions(records: DataFrame, number: int) -> DataFrame:
     latest version stays the same give no rows.
     """
     raw = records.drop(deliveries.NUMBER)
-    delivered = records.where(F.col(deliveries.NUMBER) == number).select("cicid").distinct()
+    once, others = by_repetition(records)
+    new = once.where(F.col(deliveries.NUMBER) == number).select(*raw.columns, F.lit(1).alias("change"))
+    delivered = others.where(F.col(deliveries.NUMBER) == number).select("cicid").distinct()
     version = F.struct(*version_fields(raw))
-    both = records.join(delivered, "cicid", "left_semi").groupBy(F.col("cicid").alias("_id")).agg(
+    both = others.join(delivered, "cicid", "left_semi").groupBy(F.col("cicid").alias("_id")).agg(
         F.max(F.when(F.col(deliveries.NUMBER) < number, version)).alias("_before"), F.max(version).alias("_after")
     )
     states = F.array(
         F.struct(F.lit(-1).alias("change"), F.col("_before").alias("_v")), F.struct(F.lit(1).alias("change"), F.col("_after").alias("_v"))
     )
-    return (
+    return new.unionByName(
         both.where(~F.col("_before").eqNullSafe(F.col("_after"))).select(F.explode(states).alias("_state"))
         .select("_state.*").where(F.col("_v").isNotNull()).select(*_restored("_v", raw), "change")
     )
