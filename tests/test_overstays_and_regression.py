@@ -138,3 +138,11 @@ def test_regression_fails_on_dependent_terms(spark):
         explain_stay_length(docs.withColumn("economy", docs["happiness_score"]))
     with pytest.raises(ValueError, match="depend on each other"):
         explain_stay_length(docs.limit(0))
+
+
+def test_the_stream_keeps_no_state_in_memory(spark):
+    root = tempfile.mkdtemp(prefix="wayfare-overstays-")
+    _land(spark, BATCHES[0][0], f"{root}/landing")
+    raw = streams.raw_arrival_stream(spark, f"{root}/landing")
+    query = overstays.overstay_stream(raw, streams.StreamPaths(f"{root}/out", f"{root}/checkpoint"))
+    assert query.lastProgress["stateOperators"] == []

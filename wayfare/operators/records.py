@@ -45,22 +45,29 @@ REPEAT_BITS = 1 << 26
 VERSION_COLUMNS = ["version", "valid_from", "valid_to", "is_current", "changed"]
 
 
-def by_repetition(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose record id occurs once, and the others, with those without an id.
+def split_by_ids(records: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose record id is not among ``ids``, and the others, with those without an id.
 
-    Only the ids are shuffled to tell. A broadcast bitmap marks the ids that
-    repeat; an id that occurs once may share its bit with one of them, and is
-    then among the others.
+    A broadcast bitmap marks the ids. Another id may share its bit with one of
+    them, and is then among the others. No row is shuffled.
     """
     place = F.pmod(F.xxhash64("cicid"), F.lit(REPEAT_BITS))
     word, bit = F.floor(place / 64).cast("int"), (place % 64).cast("int")
-    repeated = records.where(F.col("cicid").isNotNull()).groupBy("cicid").agg(_rows().alias("_n")).where("_n > 1")
-    words = repeated.groupBy(word.alias("_word")).agg(
+    words = ids.groupBy(word.alias("_word")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_bits")
     )
     marked = records.join(F.broadcast(words), word == F.col("_word"), "left")
-    once = F.col("cicid").isNotNull() & (F.coalesce(F.getbit("_bits", bit), F.lit(0)) == 0)
-    return marked.where(once).select(*records.columns), marked.where(~once).select(*records.columns)
+    apart = F.col("cicid").isNotNull() & (F.coalesce(F.getbit("_bits", bit), F.lit(0)) == 0)
+    return marked.where(apart).select(*records.columns), marked.where(~apart).select(*records.columns)
+
+
+def by_repetition(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose record id occurs once, and the others, with those without an id.
+
+    Only the ids are shuffled to tell. A few ids that occur once may be among the others.
+    """
+    repeated = records.where(F.col("cicid").isNotNull()).groupBy("cicid").agg(_rows().alias("_n")).where("_n > 1")
+    return split_by_ids(records, repeated)
 
 
 def _one_zero(rows: DataFrame) -> DataFrame:
@@ -122,7 +129,7 @@ def version_fields(records: DataFrame) -> list[Column]:
     return fields
 
 
-def _restored(version: str, records: DataFrame) -> list[Column]:
+def restored(version: str, records: DataFrame) -> list[Column]:
     """The columns of ``records`` from a struct of version fields."""
     return [
         (F.when(F.col(f"{version}.{name}_nan"), F.lit(float("nan"))).otherwise(F.col(f"{version}.{name}"))
@@ -142,7 +149,7 @@ def latest_versions(records: DataFrame) -> DataFrame:
     return once.unionByName(
         others.groupBy(F.col("cicid").alias("_id"))
         .agg(F.max(F.struct(*version_fields(records))).alias("_v"))
-        .select(*_restored("_v", records))
+        .select(*restored("_v", records))
     )
 
 
@@ -166,10 +173,22 @@ def changed_versions(records: DataFrame, number: int) -> DataFrame:
     )
     return new.unionByName(
         both.where(~F.col("_before").eqNullSafe(F.col("_after"))).select(F.explode(states).alias("_state"))
-        .select("_state.*").where(F.col("_v").isNotNull()).select(*_restored("_v", raw), "change")
+        .select("_state.*").where(F.col("_v").isNotNull()).select(*restored("_v", raw), "change")
     )
 
 
+def current_rows(table: DataFrame, current: DataFrame) -> DataFrame:
+    """The rows of a table that still hold, if every delivery adds rows for the records that it changed.
+
+    ``current`` has one row per delivery and record id that it changed, also
+    where the table got none. Only rows of the last such delivery hold.
+    """
+    changed = current.groupBy("cicid").agg(F.max(deliveries.NUMBER).alias("_last"), _rows().alias("_n")).where("_n > 1").drop("_n")
+    once, others = split_by_ids(table, changed)
+    last = F.coalesce("_last", deliveries.NUMBER) == F.col(deliveries.NUMBER)
+    return once.unionByName(others.join(changed, "cicid", "left").where(last).select(*table.columns))
+
+
 def filing_day() -> Column:
     """The day a record was filed; null for text that is no real date."""
     return F.when(F.col("dtadfile").rlike("^[0-9]{8}$"), F.try_to_date("dtadfile", "yyyyMMdd"))
