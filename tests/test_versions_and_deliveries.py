@@ -71,6 +71,28 @@ def test_deliveries_in_any_order_and_again(spark, tmp_path):
         assert sorted((r["id"], r["duration"]) for r in docs.collect()) == [(1, 15), (3, 5)]
 
 
+def test_a_delivery_rewrites_nothing_stored_before(spark, tmp_path):
+    s, tables = sources(spark), ("current", "fact", "result", "documents")
+    jobs.refresh_warehouse(spark, s, str(tmp_path), [frame(spark, [row(1.0), row(2.0), row(3.0)])])
+    before = {file: file.read_bytes() for name in tables for file in tmp_path.glob(f"{name}/**/*.parquet")}
+    docs = jobs.refresh_warehouse(spark, s, str(tmp_path), [frame(spark, [row(2.0, 20560.0, dtadfile="20160501"), row(3.0, None, dtadfile="20160501")])])
+    assert sorted((r["id"], r["duration"]) for r in docs.collect()) == [(1, 5), (2, 15)]
+    assert before and all(file.exists() and file.read_bytes() == content for file, content in before.items())
+
+
+def test_repeating_a_stopped_refresh_puts_it_right(spark, tmp_path, monkeypatch):
+    s, changed = sources(spark), frame(spark, [row(1.0, 20570.0), row(4.0)])
+    jobs.refresh_warehouse(spark, s, str(tmp_path), [frame(spark, [row(1.0), row(2.0)])])
+    monkeypatch.setattr(jobs, "build_documents", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        jobs.refresh_warehouse(spark, s, str(tmp_path), [changed])
+    monkeypatch.undo()
+    docs = jobs.refresh_warehouse(spark, s, str(tmp_path), [])
+    assert sorted((r["id"], r["duration"]) for r in docs.collect()) == [(1, 5), (2, 5)]
+    docs = jobs.refresh_warehouse(spark, s, str(tmp_path), [changed])
+    assert sorted((r["id"], r["duration"]) for r in docs.collect()) == [(1, 25), (2, 5), (4, 5)]
+
+
 def test_repeating_a_stopped_merge_puts_it_right(spark, tmp_path, monkeypatch):
     path, changed = f"{tmp_path}/current", frame(spark, [row(1.0, 20570.0)])
     upsert_latest(spark, path, frame(spark, [row(1.0), row(2.0)]))
