@@ -225,3 +225,14 @@ def test_stream_publish_restarts_without_loss_or_duplicates(spark):
     streams.publish_stream(streams.raw_arrival_stream(spark, landing), s, paths)
     got = streams.read_stream_output(spark, paths.output, "json", schemas.DOCUMENT)
     assert _rows(got) == _rows(ArrivalModel(s).documents())
+
+
+def test_small_tables_are_replaced_without_gathering_the_work_in_one_task(spark, tmp_path):
+    out = str(tmp_path / "counts")
+    for rows in (5, 80):
+        batch = spark.range(0, rows, numPartitions=5).withColumn("task", F.spark_partition_id())
+        streams.replace_small_table(batch, out)
+    assert [name.endswith(".parquet") for name in os.listdir(out) if name.startswith("part-")] == [True]
+    stored = spark.read.parquet(out)
+    assert stored.count() == 80
+    assert stored.select("task").distinct().count() == 5

@@ -129,6 +129,11 @@ def trend_count_stream(docs: DataFrame) -> DataFrame:
     )
 
 
+def replace_small_table(batch: DataFrame, out: str) -> None:
+    """Replace the table under ``out`` by one file, while the batch is still worked out by as many tasks as it has partitions."""
+    batch.repartition(1).write.mode("overwrite").parquet(out)
+
+
 def trend_counts_stream(raw: DataFrame, lookups: Sources, paths: StreamPaths, once: bool = True) -> StreamingQuery:
     """Keep the stored count table equal to the running totals.
 
@@ -137,15 +142,10 @@ def trend_counts_stream(raw: DataFrame, lookups: Sources, paths: StreamPaths, on
     the stored one, so a replayed batch writes the same table again.
     """
     counts = trend_count_stream(document_stream(raw, lookups))
-    out = paths.output
-
-    def replace_table(batch: DataFrame, _batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(out)
-
     w = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(replace_table)
+        .foreachBatch(lambda batch, _batch_id: replace_small_table(batch, paths.output))
     )
     return run_stream(w, once)
 
