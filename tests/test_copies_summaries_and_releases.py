@@ -12,6 +12,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import NAN, raw_row
 from tests.conftest import data_dir
@@ -192,3 +193,16 @@ def test_filters_on_day_or_country_read_few_files(spark, tmp_path):
     day, country = fact[0]["arrival_date"], fact[0]["arrival_country"]
     found = layout.read_clustered(spark, f"{tmp_path}/fact", day, country).count()
     assert found == sum(row["arrival_date"] == day and row["arrival_country"] == country for row in fact) > 0
+
+
+def test_random_pairs_are_formed_without_shuffling_pairs(spark, capsys):
+    n = 60_000
+    pairs = linkage.random_pairs(spark.range(n).withColumnRenamed("id", "entry"), n)
+    entries = pairs.select(F.col("a.entry").alias("one"), F.col("b.entry").alias("other"))
+    found = entries.count()
+    assert entries.where("one < other").distinct().count() == found
+    assert 0.9 < found / (n * linkage.STRANGERS) < 1.1
+    capsys.readouterr()
+    pairs.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and all("hashpartitioning(key" in line for line in shuffles)

@@ -168,6 +168,20 @@ def lowest_in_group(entries: DataFrame, links: DataFrame) -> DataFrame:
             return entries.join(labels, "entry", "left").select("entry", F.coalesce("lowest", "entry").alias("lowest"))
 
 
+def random_pairs(profiles: DataFrame, count: int) -> DataFrame:
+    """Each of ``count`` profiles as side a or b with about STRANGERS others.
+
+    Profiles meet whole, by one key each, so that the pairs, far more than the
+    profiles, need no shuffle. Comparing them takes long, which many tasks share.
+    """
+    keyed = profiles.withColumn("key", F.pmod(F.xxhash64("entry"), F.lit(1 + count // (2 * STRANGERS))))
+    return _met(keyed.repartition(1 + count // 50_000, "key"))
+
+
+def _met(keyed: DataFrame) -> DataFrame:
+    return keyed.alias("a").join(keyed.alias("b"), "key").where(F.col("a.entry") < F.col("b.entry"))
+
+
 def link_travellers(lists: DataFrame) -> Linked:
     """Find the traveller of every entry: the lowest passenger_id among those judged to be one person.
 
@@ -184,25 +198,22 @@ def link_travellers(lists: DataFrame) -> Linked:
     count, entries = named.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
 
     def compared(pairs: DataFrame) -> DataFrame:
-        sides = [named.alias(side) for side in "ab"]
-        joined = pairs.join(sides[0], F.col("a_entry") == F.col("a.entry")).join(sides[1], F.col("b_entry") == F.col("b.entry"))
-        return joined.select(F.col("a_entry").alias("a"), F.col("b_entry").alias("b"), *[value.alias(name) for name, value in _agreement().items()])
-
-    def pairs_by(keyed: DataFrame, condition: Column) -> DataFrame:
-        met = keyed.alias("a").join(keyed.alias("b"), "key").where((F.col("a.entry") < F.col("b.entry")) & condition)
-        return met.select(F.col("a.entry").alias("a_entry"), F.col("b.entry").alias("b_entry")).distinct()
+        return pairs.select(F.col("a.entry").alias("a"), F.col("b.entry").alias("b"), *[value.alias(name) for name, value in _agreement().items()])
 
     def patterns(pairs: DataFrame, n: Column) -> list[tuple]:
         return [tuple(row) for row in pairs.groupBy(*EVIDENCE).agg(n.alias("n")).orderBy(*EVIDENCE).collect()]
 
     keyed = named.select("entry", F.explode(_blocking_keys()).alias("key"), F.col("birth_date").isNull().alias("undated"))
     dated = ~F.col("key").startswith("u|")
-    candidates = _stored(compared(pairs_by(keyed, dated | F.col("a.undated") | F.col("b.undated"))))
-    at_random = named.select("entry", F.pmod(F.xxhash64("entry"), F.lit(1 + count // (2 * STRANGERS))).alias("key"))
+    pairs = _met(keyed).where(dated | F.col("a.undated") | F.col("b.undated"))
+    pairs = pairs.select(F.col("a.entry").alias("a_entry"), F.col("b.entry").alias("b_entry")).distinct()
+    for side in "ab":
+        pairs = pairs.join(named.alias(side), F.col(f"{side}_entry") == F.col(f"{side}.entry"))
+    candidates = _stored(compared(pairs))
     alike = [F.lit("same").alias("names"), *[F.when(F.col(name).isNotNull(), "same").alias(name) for name in EVIDENCE[1:]]]
     repeats = patterns(named.where("n > 1").select("n", *alike), F.sum(F.col("n") * (F.col("n") - 1) / 2))
     near = patterns(candidates, F.count(F.lit(1))) + repeats
-    strangers = patterns(compared(pairs_by(at_random, F.lit(True))), F.count(F.lit(1)))
+    strangers = patterns(compared(random_pairs(named, count)), F.count(F.lit(1)))
     weights, share = learn_weights(near, strangers, entries * (entries - 1) / 2) if near else ([], 0.5)
     links = candidates.withColumn("probability", _probability(weights, share)).where(F.col("probability") >= LEAST_PROBABILITY)
     groups = lowest_in_group(profiles.select("entry"), links)
