@@ -95,6 +95,15 @@ def test_backfill_skips_periods_finished_before_a_stop(spark, tmp_path, monkeypa
     assert sorted((r["period_month"], r["fact_rows"], r["documents"]) for r in report) == [(1, 1, 1), (2, 1, 1), (3, 1, 1)]
 
 
+def test_backfill_cleans_the_raw_arrivals_once_for_all_periods(spark, tmp_path, monkeypatch):
+    rows = [raw_row(float(m), 20545.0, 20550.0, 101.0, 30.0, "F", 2.0, 1.0, "A1", mon=float(m)) for m in (1, 2)]
+    clean, calls = jobs.clean_arrivals_with_period, []
+    monkeypatch.setattr(jobs, "clean_arrivals_with_period", lambda raw: calls.append(1) or clean(raw))
+    report = jobs.backfill_year(spark, sources(spark, rows), str(tmp_path)).collect()
+    assert len(calls) == 1
+    assert sorted(tuple(r) for r in report) == [(2016, 1, 1, 1, 1), (2016, 2, 1, 1, 1)]
+
+
 def test_periods_get_few_files(spark, tmp_path):
     df = spark.range(0, 1600, 1, 16).selectExpr("id", "2016 AS period_year", "CAST(id % 2 + 1 AS INT) AS period_month")
     write_by_period(df, f"{tmp_path}/periods")
