@@ -7,6 +7,8 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.builders import raw_row
@@ -150,6 +152,31 @@ def test_classifier_beats_majority_share(spark):
     assert row["predicted"] in ("Business", "Pleasure", "Student") and 0 <= row["confidence"] <= 1
 
 
+@pytest.mark.parametrize(("genders", "category_sets"), [("FMUX", False), ("ABCDEFG", True)])
+def test_classifier_tests_category_sets_only_when_categories_are_many(spark, genders, category_sets):
+    # Made-up arrivals whose purpose follows from mode and groups of genders alone.
+    gender = F.element_at(F.array(*map(F.lit, genders)), (F.col("id") % len(genders) + 1).cast("int"))
+    result = spark.range(4000).select(
+        "id",
+        F.date_add(F.lit("2016-04-01").cast("date"), (F.col("id") % 30).cast("int")).alias("arrival_date"),
+        F.lit(101).alias("arrival_country"),
+        F.lit(30).alias("age"),
+        F.lit(7).alias("duration"),
+        gender.alias("gender"),
+        F.when(F.hash("id") % 3 == 0, "Land").otherwise("Air").alias("mode"),
+    ).withColumn(
+        "visa",
+        F.when(F.col("mode") == "Land", "Business")
+        .when(F.col("gender").isin(genders[0], genders[2]), "Student")
+        .otherwise("Pleasure"),
+    )
+    path = os.path.join(scratch(), "model")
+    assert learning.classify_visit_purpose(result, path).metrics["accuracy"] == 1.0
+    forest = next(stage for stage in PipelineModel.load(path).stages if hasattr(stage, "trees"))
+    # "in {...}" is a test of a category set, made for every row, set and level.
+    assert (" in {" in forest.toDebugString) == category_sets
+
+
 def test_daily_counts_drop_records_later_than_the_watermark(spark):
     d0 = 20545.0  # 2016-04-01
     first = [raw_row(float(i), d0 + i, d0 + i + 3, 101.0, 30.0, "F", 2.0, 1.0, "A1") for i in range(21)]
